@@ -1,7 +1,7 @@
--- Every record of every landed file, the header as number 0, read one field and separator at a time.
+-- Every record of every landed file, the header as number 0, read field by field.
 WITH lists AS (
     SELECT file_id, regexp_extract_all(
-        csv_text, '(?s)("([^"]|"")*("|$))?[^,\n]*(,|\n|$)') AS tokens
+        csv_text || chr(10), '(?s)("([^"]|"")*("|$))?[^,\n]*(,|\n|$)') AS tokens
     FROM landing_files
 ), tokens AS (
     SELECT file_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM lists
