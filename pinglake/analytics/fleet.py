@@ -82,10 +82,10 @@ def identity_groups(base: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
     )
     is_code = F.col("id_veiculo").isNotNull()
-    totals = {
-        "group_id": (F.min, F.col("id_veiculo")),
-        "group_codes": (F.sum, is_code.cast("int")),
-        "group_plates": (F.sum, (~is_code).cast("int")),
-    }
+    totals = [
+        F.min("id_veiculo").alias("group_id"),
+        F.count_if(is_code).alias("group_codes"),
+        F.count_if(~is_code).alias("group_plates"),
+    ]
     grouped = with_group_totals(materialize(nodes), ["component"], "node", totals)
-    return grouped.where(is_code).select("id_veiculo", *totals)
+    return grouped.where(is_code).drop("node", "component")

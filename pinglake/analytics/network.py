@@ -59,13 +59,14 @@ def with_nearest_station(pings: DataFrame, stations: DataFrame) -> DataFrame:
 
     def measured(station: Column) -> Column:
         metres = geo.great_circle_m(geo.position(), station)
-        return F.when(metres <= STATION_RADIUS_M, F.struct(metres, station["id"].alias("id")))
+        return F.struct(metres.alias("metres"), station["id"].alias("id"))
 
     located = pings.select("*", *geo.grid_cell(_CELLS_PER_DEGREE))
     entries = stations.count() * _CELLS_PER_STATION
-    return join_lookup(located, by_cell, ["cell_y", "cell_x"], entries, "left").select(
-        *pings.columns, F.array_min(F.transform("nearby", measured))["id"].alias("station_id")
-    )
+    candidates = join_lookup(located, by_cell, ["cell_y", "cell_x"], entries, "left")
+    nearest = with_column_once(candidates, "nearest", F.array_min(F.transform("nearby", measured)))
+    station_id = F.when(F.col("nearest.metres") <= STATION_RADIUS_M, F.col("nearest.id"))
+    return nearest.select(*pings.columns, station_id.alias("station_id"))
 
 
 def visits(pings: DataFrame, stations: DataFrame, *first_values: str) -> DataFrame:

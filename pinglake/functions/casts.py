@@ -4,6 +4,8 @@ Spark's own casts take more than they should ('1.5d', 'NaN', a bare date as a ti
 one is guarded by the exact form that it may accept.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ _OFFSET = r"[+-]((0\d|1[0-7]):[0-5]\d|18:00)"
 
 def is_finite(number: Column) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
-    return F.abs(number) < float("inf")
+    return F.abs(number) < math.inf
 
 
 def finite(number: Column) -> Column:
@@ -43,7 +45,8 @@ def to_bigint(text: Column, allow_zero_fraction: bool = False) -> Column:
 
 def to_double(text: Column) -> Column:
     """A finite number in decimal or exponent notation."""
-    return finite(F.when(text.rlike(_DECIMAL), text).try_cast("double"))
+    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def offset_time_to_utc(text: Column, allow_fraction: bool = False) -> Column:

@@ -20,8 +20,7 @@ def great_circle_m(a: Column, b: Column) -> Column:
     north = F.sin(F.radians(b["latitude"] - a["latitude"]) / 2)
     east = F.sin(F.radians(b["longitude"] - a["longitude"]) / 2)
     shrink = F.cos(F.radians(a["latitude"])) * F.cos(F.radians(b["latitude"]))
-    half_chord = F.sqrt(north * north + shrink * east * east)
-    return F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord)) * (2 * EARTH_RADIUS_M)
+    return F.asin(F.sqrt(north**2 + shrink * east**2)) * (2 * EARTH_RADIUS_M)
 
 
 def _flat_offset_m(origin: Column, point: Column) -> tuple[Column, Column]:
@@ -37,8 +36,7 @@ def distance_to_segment_m(point: Column, start: Column, end: Column) -> Column:
     dx, dy = _flat_offset_m(start, end)
     projection = F.coalesce(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(0.0))
     along = F.least(F.greatest(projection, F.lit(0.0)), F.lit(1.0))
-    east, north = x - along * dx, y - along * dy
-    return F.sqrt(east * east + north * north)
+    return F.sqrt((x - along * dx) ** 2 + (y - along * dy) ** 2)
 
 
 def grid_cell(cells_per_degree: int) -> list[Column]:

@@ -1,26 +1,31 @@
 """Means and percentages to two decimals that do not depend on how the rows are split.
 
 A sum of doubles changes with the order of its terms, which flips the last digit of a mean that
-lies on a half. These functions add decimals and divide integers; halves go away from zero.
+lies on a half. These functions add and divide integers; halves go away from zero.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MILLION = 1_000_000
+
 # Beyond this size a double has no hundredths left to get right.
 _EXACT_LIMIT = 1e15
 
 
 def _two_decimals(numerator: Column, denominator: Column) -> Column:
     hundredths = F.call_function("div", F.abs(numerator) * 200 + denominator, denominator * 2)
-    return F.when(denominator > 0, F.when(numerator < 0, -hundredths).otherwise(hundredths) / 100)
+    return F.when(denominator > 0, hundredths * F.signum(numerator).cast("int") / 100)
 
 
 def rounded_mean(value: Column) -> Column:
     """Aggregate: the exact mean of the values, each taken to six decimals; null without any."""
     number = value.cast("double")
-    exact = _two_decimals(F.sum(value.try_cast("decimal(21,6)")), F.count(value))
-    return F.when(F.max(F.abs(number)) < _EXACT_LIMIT, exact).otherwise(F.round(F.avg(number), 2))
+    units = F.when(F.abs(number) < _EXACT_LIMIT, number.cast("bigint"))
+    millionths = ((number - units) * _MILLION + F.signum(number) / 2).cast("bigint")
+    total = F.try_sum(units).cast("decimal(19,0)") * _MILLION + F.sum(millionths)
+    exact = F.when(F.count(units) == F.count(value), _two_decimals(total, F.count(value) * _MILLION))
+    return F.coalesce(exact, F.round(F.avg(number), 2))
 
 
 def rounded_percentage(part: Column, whole: Column) -> Column:

@@ -60,7 +60,7 @@ def _frequent_moves(pings: DataFrame) -> DataFrame:
             F.array(F.avg("latitude"), F.avg("longitude")).alias("end"),
         )
     )
-    totals = {"route_steps": (F.sum, F.col("steps"))}
+    totals = [F.sum("steps").alias("route_steps")]
     counted = with_group_totals(materialize(moves), _ROUTE, "source", totals)
     return counted.where(F.col("steps") * MOVE_ONE_IN >= F.col("route_steps"))
 

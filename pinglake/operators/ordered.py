@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pinglake.functions.times import window_number
+from pinglake.operators.rows import all_of
 
 SLICE_SECONDS = 3600
 
 
 def time_slice(time: str) -> Column:
     """The slice of a row in a sequence ordered by time."""
-    return window_number(F.col(time), SLICE_SECONDS)
+    return F.coalesce(window_number(F.col(time), SLICE_SECONDS), F.lit(0))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -30,9 +31,12 @@ def _values(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _previous_in_slice(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Ruling out null keys here keeps Catalyst from adding that filter to only one side of the
+    later join, after which the two sides could no longer share this shuffle."""
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
     return (
-        rows.withColumn("_slice", time_slice(time))
+        rows.where(all_of(F.col(key).isNotNull() for key in keys))
+        .withColumn("_slice", time_slice(time))
         .repartition(*keys, "_slice")
         .withColumn("previous", F.lag(_values(rows, keys)).over(in_slice))
     )

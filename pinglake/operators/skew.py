@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.operators.rows import all_of
@@ -10,7 +10,7 @@ from pinglake.operators.rows import all_of
 # Lookups hold a few numbers per entry, so this many take some tens of megabytes.
 BROADCAST_ENTRIES = 500_000
 LOOKUP_COPIES = 64
-GROUP_PIECES = 4096
+GROUP_SALTS = 4096
 
 
 def join_lookup(
@@ -44,21 +44,19 @@ def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
     row_id: str,
-    totals: Mapping[str, tuple[Callable[[Column], Column], Column]],
+    totals: Sequence[Column],
+    having: Column | None = None,
 ) -> DataFrame:
     """Give each row aggregates of its whole group, without gathering the group in one task.
 
-    `totals` maps a new column to a function (`F.sum`, `F.min` or `F.max`) and its argument.
-    Groups are cut into pieces by `row_id`, and only the pieces' subtotals meet.
+    Rows are salted by `row_id`, and a group's totals are copied to just the salts that it uses.
+    With `having`, only the rows of groups whose totals meet it are returned. Null keys are equal.
     """
-    salt = F.pmod(F.xxhash64(row_id), GROUP_PIECES).alias("_salt")
-    pieces = rows.withColumn("_piece", F.struct(*keys, salt))
-    group = Window.partitionBy(*[f"_piece.{key}" for key in keys])
-    overall = (
-        pieces.groupBy("_piece")
-        .agg(*[combine(value).alias(name) for name, (combine, value) in totals.items()])
-        .withColumns(
-            {name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()}
-        )
+    salted = rows.withColumns(
+        {"_salt": F.pmod(F.xxhash64(row_id), GROUP_SALTS), "_group": F.struct(*keys)}
     )
-    return pieces.join(overall, "_piece").drop("_piece")
+    groups = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salts"), *totals)
+    if having is not None:
+        groups = groups.where(having)
+    copies = groups.withColumns({"_salt": F.explode("_salts"), "_group": F.struct(*keys)})
+    return salted.join(copies.drop("_salts", *keys), ["_salt", "_group"]).drop("_salt", "_group")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinglake.operators.rows import all_of
 from pinglake.operators.skew import with_group_totals
 from pinglake.plans import base
 from pinglake.schema import PING_FIELDS, PING_KEY, REQUIRED_FIELDS
@@ -10,16 +11,23 @@ from pinglake.schema import PING_FIELDS, PING_KEY, REQUIRED_FIELDS
 
 def rejected_records(staged: DataFrame) -> DataFrame:
     """Each record that the base layer drops, with `reason`, `kept_record_id` and `copies`."""
-    records = staged.groupBy(*staged.columns).agg(F.count("*").alias("copies"))
-    # A null field sorts first in a struct, so a version without a capture time loses.
-    version = F.when(base.is_complete(), F.struct("etl_update_date", "record_id"))
     gap = F.coalesce(*[F.when(base.is_missing(n), f"missing_{n}") for n in REQUIRED_FIELDS])
+    incomplete = staged.where(~base.is_complete()).withColumn("reason", gap)
+    # A null field sorts first in a struct, so a version without a capture time loses.
+    winner = F.max(F.struct("etl_update_date", "record_id"))["record_id"]
+    contested = with_group_totals(
+        staged.where(base.is_complete()),
+        PING_KEY,
+        "record_id",
+        [winner.alias("kept_record_id"), F.count("*").alias("rivals")],
+        having=F.col("rivals") > 1,
+    )
+    superseded = contested.where("record_id <> kept_record_id")
     return (
-        with_group_totals(records, PING_KEY, "record_id", {"best": (F.max, version)})
-        .where(gap.isNotNull() | (F.col("record_id") != F.col("best.record_id")))
-        .withColumn("reason", F.coalesce(gap, F.lit("superseded")))
-        .withColumn("kept_record_id", F.when(gap.isNull(), F.col("best.record_id")))
-        .drop("best")
+        superseded.withColumn("reason", F.lit("superseded"))
+        .unionByName(incomplete, allowMissingColumns=True)
+        .groupBy(*staged.columns, "reason", "kept_record_id")
+        .agg(F.count("*").alias("copies"))
     )
 
 
@@ -52,8 +60,12 @@ def reconcile(staged: DataFrame) -> DataFrame:
 def repeated_keys(staged: DataFrame) -> DataFrame:
     """Each vehicle and instant with several rows; `versions` above 1 marks a conflict."""
     content = F.struct(*[name for name in PING_FIELDS if name not in PING_KEY])
+    keyed = staged.where(all_of(F.col(name).isNotNull() for name in PING_KEY))
+    repeated = with_group_totals(
+        keyed, PING_KEY, "record_id", [F.count("*").alias("rows")], having=F.col("rows") > 1
+    )
     return (
-        base.with_finite_numbers(staged.dropna(subset=list(PING_KEY)))
+        base.with_finite_numbers(repeated)
         .groupBy(*PING_KEY)
         .agg(
             F.count("*").alias("copies"),
@@ -63,5 +75,4 @@ def repeated_keys(staged: DataFrame) -> DataFrame:
             F.min("etl_update_date").alias("first_capture"),
             F.max("etl_update_date").alias("last_capture"),
         )
-        .where("copies > 1")
     )

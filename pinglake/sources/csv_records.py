@@ -15,11 +15,11 @@ from pinglake.schema import LANDING_COLUMNS
 BAD_RECORD_BUDGET = 10_000
 HEADER = ",".join(LANDING_COLUMNS)
 
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_ANY_FIELD = rf'(?:{_OPEN_QUOTE}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_ANY_RECORD = rf"({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
-_GOOD_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!")[^,]*+)'
-_GOOD_RECORD = rf"\A{_GOOD_FIELD}(?:,{_GOOD_FIELD})*+\z"
+# A quoted field up to its closing quote. Only a quote at the start of a field opens one.
+_QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+'
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}"?|"|\r(?!\n))++'
+_WELL_QUOTED = rf'\A(?:[^"]++|{_QUOTED}"(?=,|\r?\n|\z)|(?<=[^,\n])")*+\z'
+_FIELD_AND_COMMA = rf'({_QUOTED}"|[^,]*+),'
 
 _WRITE_OPTIONS = {
     "escape": '"',
@@ -71,7 +71,7 @@ def bad_record_count() -> Column:
     """Records of a file with text after a closing quote or with a quote that never closes."""
     text = F.col("csv_text")
     bad = F.filter(_records(text), lambda record, index: (index > 0) & ~_is_good(record))
-    return F.when(text.contains('"'), F.size(bad)).otherwise(0).cast("bigint")
+    return F.when(_is_good(text), 0).otherwise(F.size(bad)).cast("bigint")
 
 
 def budget_report(files: DataFrame, budget: int = BAD_RECORD_BUDGET) -> DataFrame:
@@ -113,7 +113,7 @@ def _folder() -> Column:
 
 
 def _records(text: Column) -> Column:
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_ANY_RECORD), 1), "")
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def _with_records(files: DataFrame) -> DataFrame:
@@ -130,13 +130,14 @@ def _good_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _is_good(record: Column) -> Column:
-    return ~record.contains('"') | record.rlike(_GOOD_RECORD)
+def _is_good(text: Column) -> Column:
+    """Whether all quoting in a record, or in a whole file, is sound."""
+    return ~text.contains('"') | text.rlike(_WELL_QUOTED)
 
 
 def _fields(record: Column) -> Column:
     """The fields of a good record, still with their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_GOOD_FIELD}),"), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
