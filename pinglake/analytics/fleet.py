@@ -87,5 +87,5 @@ def identity_groups(base: DataFrame) -> DataFrame:
         F.count_if(is_code).alias("group_codes"),
         F.count_if(~is_code).alias("group_plates"),
     ]
-    grouped = with_group_totals(materialize(nodes), ["component"], "node", totals)
+    grouped = with_group_totals(materialize(nodes), ["component"], totals)
     return grouped.where(is_code).drop("node", "component")

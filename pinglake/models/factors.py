@@ -20,6 +20,9 @@ _SLOT_PRIOR = 5
 
 _MEDIAN_ACCURACY = 1000
 
+# The hours of a weekday and of a weekend day.
+_SLOTS = 48
+
 
 def model_table(name: str, description: str) -> Table:
     """The table that stores one such model."""
@@ -35,21 +38,22 @@ def fit(samples: DataFrame, value: Column, group: Column, time: Column) -> DataF
     """The model of a positive value; it has no rows if there are no samples."""
     logs = samples.select(group.alias("group"), _slot(time).alias("slot"), F.log(value).alias("y"))
     logs = logs.where(is_finite(F.col("y")))
-    level = logs.agg(F.percentile_approx("y", 0.5, _MEDIAN_ACCURACY).alias("effect"))
-    centred = logs.withColumn("y", F.col("y") - level.scalar())
+    level = materialize(logs.agg(F.percentile_approx("y", 0.5, _MEDIAN_ACCURACY).alias("effect")))
+    centred = logs.withColumn("y", F.col("y") - F.lit(level.first().effect))
 
     rough_groups = materialize(_effects(centred, "group", _GROUP_PRIOR))
-    slots = materialize(_effects(_without(centred, rough_groups, "group"), "slot", _SLOT_PRIOR))
-    groups = _effects(_without(centred, slots, "slot"), "group", _GROUP_PRIOR)
+    without_groups = _shifted(centred, rough_groups, rough_groups.count(), "group", sign=-1)
+    slots = materialize(_effects(without_groups, "slot", _SLOT_PRIOR))
+    groups = _effects(_shifted(centred, slots, _SLOTS, "slot", sign=-1), "group", _GROUP_PRIOR)
     level = level.dropna().withColumns({"term": F.lit("level"), "key": F.lit("")})
     return union_all([groups, slots, level])
 
 
 def predict(rows: DataFrame, model: DataFrame, group: Column, time: Column) -> DataFrame:
     """Add `prediction`. Unseen groups and hours have a factor of 1; an empty model gives null."""
-    level = model.where(F.col("term") == "level").agg(F.max("effect")).scalar()
-    scored = rows.withColumns({"group": group, "slot": _slot(time), "y": level})
-    entries = model.count()
+    level_effect = F.max(F.when(F.col("term") == "level", F.col("effect")))
+    level, entries = model.agg(level_effect, F.count("*")).first()
+    scored = rows.withColumns({"group": group, "slot": _slot(time), "y": F.lit(level)})
     for term in ("group", "slot"):
         scored = _shifted(scored, model, entries, term, sign=1)
     return scored.select(*rows.columns, F.exp("y").alias("prediction"))
@@ -66,10 +70,6 @@ def _effects(residuals: DataFrame, term: str, prior: int) -> DataFrame:
     return by_key.agg(effect.alias("effect"))
 
 
-def _without(rows: DataFrame, effects: DataFrame, term: str) -> DataFrame:
-    return _shifted(rows, effects, effects.count(), term, sign=-1)
-
-
 def _shifted(rows: DataFrame, model: DataFrame, entries: int, term: str, sign: int) -> DataFrame:
     effects = model.where(F.col("term") == term).select(F.col("key").alias(term), "effect")
     joined = join_lookup(rows, effects, [term], entries, "left")

@@ -61,7 +61,7 @@ def _frequent_moves(pings: DataFrame) -> DataFrame:
         )
     )
     totals = [F.sum("steps").alias("route_steps")]
-    counted = with_group_totals(materialize(moves), _ROUTE, "source", totals)
+    counted = with_group_totals(materialize(moves), _ROUTE, totals)
     return counted.where(F.col("steps") * MOVE_ONE_IN >= F.col("route_steps"))
 
 

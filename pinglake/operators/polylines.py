@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 # Tasks get this module's helpers with their code, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A zigzag can put the farthest point at the edge of a span in pass after pass. Halving the spans
+# that are still open after this many passes keeps the work from growing with the square.
+_PASSES_PER_HALVING = 32
+
 
 def kept_points(xs: Column, ys: Column, tolerance: float) -> Column:
     """For a non-empty polyline given as coordinate arrays, which points thinning keeps.
@@ -32,16 +36,22 @@ def _thin(points: np.ndarray, offsets: np.ndarray, tolerance: float) -> np.ndarr
     kept = np.zeros(len(points), dtype=bool)
     kept[offsets[:-1]] = kept[offsets[1:] - 1] = True
     undecided = np.flatnonzero(~kept)
+    passes = 0
     while len(undecided):
+        passes += 1
         anchors = np.flatnonzero(kept)
         span = np.searchsorted(anchors, undecided)
-        distance = _distances(points[undecided], points[anchors[span - 1]], points[anchors[span]])
+        start, end = anchors[span - 1], anchors[span]
+        distance = _distances(points[undecided], points[start], points[end])
         worst = np.zeros(len(anchors))
         np.maximum.at(worst, span, distance)
         too_far = worst[span] > tolerance
-        farthest = np.flatnonzero(too_far & (distance == worst[span]))
-        _, first_of_span = np.unique(span[farthest], return_index=True)
-        kept[undecided[farthest[first_of_span]]] = True
+        if passes % _PASSES_PER_HALVING:
+            splits = np.flatnonzero(too_far & (distance == worst[span]))
+        else:
+            splits = np.flatnonzero(too_far & (undecided == (start + end) // 2))
+        _, first_of_span = np.unique(span[splits], return_index=True)
+        kept[undecided[splits[first_of_span]]] = True
         undecided = undecided[too_far & ~kept[undecided]]
     return kept
 

@@ -60,4 +60,4 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies an ordinary column's expression into every filter that uses it. It cannot do
     so through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.operators.rows import all_of
+from pinglake.session import materialize
 
 # Lookups hold a few numbers per entry, so this many take some tens of megabytes.
 BROADCAST_ENTRIES = 500_000
 LOOKUP_COPIES = 64
-GROUP_SALTS = 4096
+
+# A group is hot if it has more than HOT_ROWS rows and more than one in MAX_HOT_GROUPS of all rows,
+# which fewer than MAX_HOT_GROUPS groups can have.
+HOT_ROWS = 10_000
+MAX_HOT_GROUPS = 100_000
 
 
 def join_lookup(
@@ -43,20 +48,28 @@ def join_lookup(
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    row_id: str,
-    totals: Sequence[Column],
-    having: Column | None = None,
+    totals: Sequence[Column] = (),
+    min_rows: int = 1,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
-    """Give each row aggregates of its whole group, without gathering the group in one task.
+    """The rows of groups with at least `min_rows`, each with aggregates of its whole group.
 
-    Rows are salted by `row_id`, and a group's totals are copied to just the salts that it uses.
-    With `having`, only the rows of groups whose totals meet it are returned. Null keys are equal.
+    The totals of hot groups are broadcast, so their rows are never shuffled. Null keys are equal.
     """
-    salted = rows.withColumns(
-        {"_salt": F.pmod(F.xxhash64(row_id), GROUP_SALTS), "_group": F.struct(*keys)}
+    keyed = rows.withColumn("_group", F.struct(*keys))
+    groups = materialize(
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"), *totals)
+        .where(F.col("_rows") >= min_rows)
+        .withColumn("_group", F.struct(*keys))
+        .drop(*keys)
     )
-    groups = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salts"), *totals)
-    if having is not None:
-        groups = groups.where(having)
-    copies = groups.withColumns({"_salt": F.explode("_salts"), "_group": F.struct(*keys)})
-    return salted.join(copies.drop("_salts", *keys), ["_salt", "_group"]).drop("_salt", "_group")
+    all_rows, largest = groups.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
+    limit = max(hot_rows, all_rows // MAX_HOT_GROUPS)
+    if largest <= limit:
+        return keyed.join(groups, "_group").drop("_group", "_rows")
+
+    is_hot = F.col("_rows") > limit
+    hot = F.broadcast(groups.where(is_hot))
+    others = keyed.join(hot, "_group", "left_anti").join(groups.where(~is_hot), "_group")
+    return keyed.join(hot, "_group").unionByName(others).drop("_group", "_rows")

@@ -1,6 +1,7 @@
 """Base: one complete, enriched row per vehicle and instant."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pinglake.functions.casts import finite, is_finite
 from pinglake.functions.times import to_zone, whole_seconds_between
 from pinglake.operators.rows import all_of, keep_first
 from pinglake.plans.tables import BASE
-from pinglake.schema import PING_KEY, PING_TYPES, REQUIRED_FIELDS
+from pinglake.schema import PING_TYPES, REQUIRED_FIELDS
 
 # The service area in degrees, edges included.
 LATITUDE_RANGE = (-23.1, -22.7)
@@ -23,6 +24,8 @@ MODERATE_LIMIT = 60
 MORNING_PEAK = (6, 9)
 EVENING_PEAK = (17, 20)
 
+WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
 # What decides between versions of a ping that were captured at the same time; highest wins.
 BY_RECORD_ID = ("record_id",)
 BY_PLACE_IN_FILES = ("file_id", "record_no")
@@ -31,9 +34,12 @@ BY_PLACE_IN_FILES = ("file_id", "record_no")
 def is_missing(name: str) -> Column:
     """Whether a staged column is null or, being a number, not finite."""
     value = F.col(name)
-    return value.isNull() | ~is_finite(value) if PING_TYPES.get(name) == "double" else value.isNull()
+    if PING_TYPES.get(name) == "double":
+        return value.isNull() | ~is_finite(value)
+    return value.isNull()
 
 
+@cache
 def is_complete() -> Column:
     """Whether a staged row has all the required fields."""
     return all_of(~is_missing(name) for name in REQUIRED_FIELDS)
@@ -81,38 +87,43 @@ def preference(tie_break: Sequence[str] = BY_RECORD_ID) -> list[Column]:
     return [F.desc_nulls_last(name) for name in ("etl_update_date", *tie_break)]
 
 
+def one_per_ping(versions: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Each ping's first version in an order. Time leads the key, as it is the quicker to sort."""
+    return keep_first(versions, ["timestamp_gps", "id_veiculo"], order)
+
+
 def latest_versions(staged: DataFrame, tie_break: Sequence[str] = BY_RECORD_ID) -> DataFrame:
     """The best complete version of each ping."""
-    return keep_first(complete_pings(staged), PING_KEY, preference(tie_break))
+    return one_per_ping(complete_pings(staged), preference(tie_break))
 
 
-def with_calendar(pings: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Set each ping's date, hour, weekday and day period as seen in a time zone."""
+@cache
+def calendar_columns(zone: str = "UTC") -> dict[str, Column]:
+    """A ping's date, hour, weekday and day period as seen in a time zone."""
     time = to_zone(F.col("timestamp_gps"), zone)
     day = time.cast("date")
-    return pings.withColumns(
-        {
-            "data_gps": day,
-            "hora_gps": F.hour(time).cast("bigint"),
-            "dia_semana": F.dayofweek(day).cast("bigint"),
-            "nome_dia_semana": F.date_format(day, "EEEE"),
-            "periodo_dia": day_period(time),
-        }
-    )
+    return {
+        "data_gps": day,
+        "hora_gps": F.hour(time).cast("bigint"),
+        "dia_semana": F.dayofweek(day).cast("bigint"),
+        "nome_dia_semana": F.element_at(F.lit(list(WEEKDAYS)), F.dayofweek(day)),
+        "periodo_dia": day_period(time),
+    }
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
+    return calendar_columns() | {
+        "coordenadas_validas": in_service_area(),
+        "delay_segundos": whole_seconds_between(F.col("timestamp_gps"), F.col("etl_update_date")),
+        "capacidade_total": F.try_add("capacidade_pe", "capacidade_sentado"),
+        "categoria_velocidade": speed_category(F.col("velocidade")),
+    }
 
 
 def enrich(pings: DataFrame) -> DataFrame:
     """Add the base layer's derived columns to complete pings."""
-    return with_calendar(pings).withColumns(
-        {
-            "coordenadas_validas": in_service_area(),
-            "delay_segundos": whole_seconds_between(
-                F.col("timestamp_gps"), F.col("etl_update_date")
-            ),
-            "capacidade_total": F.try_add("capacidade_pe", "capacidade_sentado"),
-            "categoria_velocidade": speed_category(F.col("velocidade")),
-        }
-    )
+    return pings.withColumns(_derived_columns())
 
 
 def build_base(staged: DataFrame, tie_break: Sequence[str] = BY_RECORD_ID) -> DataFrame:

@@ -1,14 +1,15 @@
 """Collection: feed polls to batches of ten, landed as one CSV file each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.functions.times import compact_stamp, iso_text, iso_text_in_zone
 from pinglake.operators.batching import assign_batches
 from pinglake.operators.rows import keep_first
 from pinglake.schema import LANDING_COLUMNS, PING_KEY
+from pinglake.session import materialize
 from pinglake.sources import csv_records
-from pinglake.sources.feed import flatten_polls, poll_statuses
+from pinglake.sources.feed import POLL_COLUMNS, flatten_polls, poll_statuses
 from pinglake.sources.landing import LandingFolders, folder_of
 
 POLLS_PER_BATCH = 10
@@ -32,6 +33,11 @@ def batch_polls(statuses: DataFrame) -> DataFrame:
     )
 
 
+def poll_outcomes(polls: DataFrame) -> DataFrame:
+    """`batch_polls` for stored polls. Their statuses are kept, so that each body is read once."""
+    return batch_polls(materialize(poll_statuses(polls).select(*POLL_COLUMNS, "status")))
+
+
 def batch_files(polls: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One CSV file per complete batch, as file_id, file_path and csv_text.
 
@@ -69,13 +75,13 @@ def batch_files(polls: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def collect_polls(polls: DataFrame, landing: LandingFolders) -> int:
     """Land every complete batch that is not there yet, and return how many those were."""
-    return landing.land(batch_files(polls, batch_polls(poll_statuses(polls))))
+    return landing.land(batch_files(polls, poll_outcomes(polls)))
 
 
 def landed_batches(files: DataFrame) -> DataFrame:
     """The records of landed batch files, each with the batch that its file's path names."""
 
-    def part(number: int):
+    def part(number: int) -> Column:
         return F.regexp_extract("file_path", _BATCH_FILE, number)
 
     labels = {

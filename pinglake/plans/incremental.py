@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.functions.times import timestamp_literal
-from pinglake.operators.rows import keep_first, upsert
+from pinglake.operators.rows import upsert
 from pinglake.plans import base, tables
 from pinglake.plans.metrics import build_metrics
-from pinglake.schema import PING_KEY
 from pinglake.session import cached
 from pinglake.sources.warehouse import Table, Warehouse, distinct_partitions
 
@@ -47,8 +46,9 @@ def upsert_newer_groups(
         groups = groups.where(_captured_after(threshold))
     with cached(groups):
         days = distinct_partitions(groups, F.col("data"))
-        merged = upsert(warehouse.read(table, days), groups, tables.METRICS_KEY)
-        warehouse.rewrite_partitions(table, merged, days)
+        warehouse.revise_partitions(
+            table, days, lambda stored: upsert(stored, groups, tables.METRICS_KEY)
+        )
 
 
 def upsert_metrics(warehouse: Warehouse, staged: DataFrame, run_no: int) -> None:
@@ -77,13 +77,14 @@ def merge_into_base(
     tie_break: Sequence[str] = base.BY_RECORD_ID,
 ) -> list[str]:
     """Merge one load into the stored days that it touches, and return those days."""
-    table = merged_base_table(tie_break)
-    warehouse.recover(table)
-    days = touched_days(staged)
+    table, days = merged_base_table(tie_break), touched_days(staged)
     arrivals = base.enrich(base.complete_pings(staged)).withColumn("load_no", F.lit(load_no))
-    versions = warehouse.read(table, days).unionByName(arrivals.to(table.schema))
-    best = keep_first(versions, PING_KEY, [*base.preference(tie_break), "load_no"])
-    warehouse.rewrite_partitions(table, best, days)
+
+    def best_versions(stored: DataFrame) -> DataFrame:
+        versions = stored.unionByName(arrivals.to(table.schema))
+        return base.one_per_ping(versions, [*base.preference(tie_break), "load_no"])
+
+    warehouse.revise_partitions(table, days, best_versions)
     return days
 
 
@@ -94,8 +95,7 @@ def apply_load(
     tie_break: Sequence[str] = base.BY_RECORD_ID,
 ) -> None:
     """Bring base and metrics up to date with one load. Repeating it changes nothing."""
-    warehouse.recover(tables.METRICS_BY_LOAD)
     days = merge_into_base(warehouse, staged, load_no, tie_break)
     pings = warehouse.read(merged_base_table(tie_break), days)
     groups = build_metrics(pings).withColumn("load_no", F.lit(load_no))
-    warehouse.rewrite_partitions(tables.METRICS_BY_LOAD, groups, days)
+    warehouse.replace_partitions(tables.METRICS_BY_LOAD, groups, days)

@@ -58,7 +58,7 @@ def backfill_staging(
     enforce_budget(files, reading.bad_record_budget)
     capture_date = F.coalesce(F.col("etl_update_date").cast("date"), folder_date())
     staged = stage_files(files, reading).withColumn("capture_date", capture_date)
-    warehouse.overwrite_partitions(tables.STAGING_HISTORY, staged)
+    warehouse.replace_partitions(tables.STAGING_HISTORY, staged)
     return warehouse.read(tables.STAGING_HISTORY)
 
 

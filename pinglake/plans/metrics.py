@@ -1,23 +1,27 @@
 """Metrics: service figures per day, line and day period."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.functions.rounding import rounded_mean, rounded_percentage
-from pinglake.plans.base import valid_pings, with_calendar
+from pinglake.plans.base import calendar_columns, valid_pings
 from pinglake.plans.tables import METRICS, METRICS_KEY
 from pinglake.schema import SPEED_CATEGORIES
 
 
-def metric_pings(base: DataFrame) -> DataFrame:
-    """The base rows that metrics count, with their date under the name `data`."""
-    return valid_pings(base).withColumnRenamed("data_gps", "data")
-
-
 def build_metrics(base: DataFrame, report_zone: str = "UTC") -> DataFrame:
     """The metrics layer of base pings, with days and peaks as seen in `report_zone`."""
     if report_zone != "UTC":
-        base = with_calendar(base, report_zone)
+        base = base.withColumns(calendar_columns(report_zone))
+    pings = valid_pings(base).withColumnRenamed("data_gps", "data")
+    return pings.groupBy(*METRICS_KEY).agg(*_figures())
+
+
+@cache
+def _figures() -> list[Column]:
+    """The aggregates of one group, in the table's column order."""
     speed, delay = F.col("velocidade"), F.col("delay_segundos")
     pings = F.count("*")
     figures = {
@@ -37,6 +41,4 @@ def build_metrics(base: DataFrame, report_zone: str = "UTC") -> DataFrame:
         count = F.count_if(F.col("categoria_velocidade") == category)
         figures[f"veiculos_{category}s"] = count
         figures[f"pct_{category}s"] = rounded_percentage(count, pings)
-    in_table_order = [name for name in METRICS.column_names if name not in METRICS_KEY]
-    groups = metric_pings(base).groupBy(*METRICS_KEY)
-    return groups.agg(*[figures[name].alias(name) for name in in_table_order])
+    return [figures[name].alias(name) for name in METRICS.column_names if name not in METRICS_KEY]

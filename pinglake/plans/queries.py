@@ -13,7 +13,7 @@ from pinglake.plans.register import merge_register
 from pinglake.schema import LANDING_COLUMNS
 from pinglake.session import scratch_folder
 from pinglake.sources import csv_records, feed
-from pinglake.sources.datasets import read_dataset
+from pinglake.sources.datasets import read_dataset, read_for_parsing
 from pinglake.sources.landing import LandingArchive, LandingFolders
 from pinglake.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def read_valid_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, data_dir: str) -> LandingArchive:
-    return LandingArchive(read_dataset(spark, data_dir, "landing_files"))
+    return LandingArchive(read_for_parsing(spark, data_dir, "landing_files"))
 
 
 def _loads(spark: SparkSession, data_dir: str) -> Iterator[tuple[int, DataFrame]]:
@@ -52,13 +52,13 @@ def poll_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pings that each poll lists."""
-    pings = feed.flatten_polls(read_dataset(spark, data_dir, "feed_polls"))
+    pings = feed.flatten_polls(read_for_parsing(spark, data_dir, "feed_polls"))
     return pings.select("poll_id", "pos", "collector_id", *LANDING_COLUMNS)
 
 
 def poll_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which batch each usable poll joins, or whether it expires or is still held."""
-    return collection.batch_polls(feed.poll_statuses(read_dataset(spark, data_dir, "feed_polls")))
+    return collection.poll_outcomes(read_dataset(spark, data_dir, "feed_polls"))
 
 
 def collect_polls_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,25 +70,25 @@ def collect_polls_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all landed files as text, by position."""
-    files = read_dataset(spark, data_dir, "landing_files")
+    files = read_for_parsing(spark, data_dir, "landing_files")
     csv_records.enforce_budget(files)
     return csv_records.scan_by_position(files.select("file_id", "csv_text"))
 
 
 def csv_realign_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all landed files as text, by header name."""
-    records = csv_records.scan_by_header(read_dataset(spark, data_dir, "landing_files"))
+    records = csv_records.scan_by_header(read_for_parsing(spark, data_dir, "landing_files"))
     return records.select("file_id", "record_no", "header_ok", *LANDING_COLUMNS)
 
 
 def safe_typing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw pings, typed strictly."""
-    return staging.type_pings(read_dataset(spark, data_dir, "raw_pings"))
+    return staging.type_pings(read_for_parsing(spark, data_dir, "raw_pings"))
 
 
 def lenient_typing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw pings, typed leniently, with the number of values that this recovers."""
-    return staging.type_and_count_recovered(read_dataset(spark, data_dir, "raw_pings"))
+    return staging.type_and_count_recovered(read_for_parsing(spark, data_dir, "raw_pings"))
 
 
 def staging_load(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
@@ -122,9 +122,15 @@ def layers_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_layers(_archive(spark, data_dir), Warehouse.scratch(spark))
 
 
+def layers_tolerant_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics table of a full build that reads by header name and types leniently."""
+    return jobs.build_layers(_archive(spark, data_dir), Warehouse.scratch(spark), staging.TOLERANT)
+
+
 def daily_layer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table after one scheduled run per landing folder."""
-    return jobs.catch_up_daily_runs(_archive(spark, data_dir), Warehouse.scratch(spark))
+    archive = LandingArchive(read_dataset(spark, data_dir, "landing_files"))
+    return jobs.catch_up_daily_runs(archive, Warehouse.scratch(spark))
 
 
 def feed_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,8 @@
--- Strict typing of text from which the tolerated fractions were cut.
-WITH raw AS (
-    SELECT
-        * REPLACE (
-            regexp_replace(timestamp_gps, '\.\d{1,6}([+-])', '\1') AS timestamp_gps,
-            regexp_replace(linha, '(\d)\.0+\s*$', '\1') AS linha,
-            regexp_replace(ignicao, '(\d)\.0+\s*$', '\1') AS ignicao,
-            regexp_replace(capacidade_pe, '(\d)\.0+\s*$', '\1') AS capacidade_pe,
-            regexp_replace(capacidade_sentado, '(\d)\.0+\s*$', '\1') AS capacidade_sentado,
-            regexp_replace(id_migracao_trajeto, '(\d)\.0+\s*$', '\1') AS id_migracao_trajeto),
-        rpad(regexp_extract(timestamp_gps, '\.(\d{1,6})[+-]', 1), 6, '0')::BIGINT AS micros
-    FROM raw_pings
-), lenient AS ${typed_of_raw}, strictly AS (SELECT DISTINCT * FROM ${safe_typing})
+WITH text AS (FROM raw_pings), strictly AS (SELECT DISTINCT * FROM ${safe_typing})
 SELECT
-    l.* EXCLUDE (micros) REPLACE (l.timestamp_gps + to_microseconds(micros) AS timestamp_gps),
+    l.*,
     (list_count([l.linha, l.ignicao, l.capacidade_pe, l.capacidade_sentado,
                  l.id_migracao_trajeto, year(l.timestamp_gps)])
      - list_count([s.linha, s.ignicao, s.capacidade_pe, s.capacidade_sentado,
                    s.id_migracao_trajeto, year(s.timestamp_gps)]))::INT AS recovered
-FROM lenient AS l JOIN strictly AS s USING (record_id)
+FROM ${lenient_of_text} AS l JOIN strictly AS s USING (record_id)

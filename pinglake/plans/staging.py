@@ -1,6 +1,7 @@
 """Staging: landed text to typed pings. Nothing is filtered or de-duplicated here."""
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,10 @@ class Reading:
 
 STRICT = Reading()
 LENIENT = Reading(lenient=True)
+TOLERANT = Reading(by_header=True, lenient=True)
 
 
+@cache
 def typed_value(name: str, reading: Reading = STRICT) -> Column:
     """The typed value of one landing column; null where its text is unreadable."""
     text = F.col(name)

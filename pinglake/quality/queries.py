@@ -6,15 +6,15 @@ from pinglake.plans import jobs, tables
 from pinglake.plans.base import build_base, with_finite_numbers
 from pinglake.plans.metrics import build_metrics
 from pinglake.plans.queries import metrics_incremental_upsert, read_base
-from pinglake.quality import raw, staged, trusted
+from pinglake.quality import drift, raw, staged, trusted
 from pinglake.sources.csv_records import budget_report
-from pinglake.sources.datasets import read_dataset
+from pinglake.sources.datasets import read_dataset, read_for_parsing
 from pinglake.sources.warehouse import Warehouse
 
 
 def csv_bad_record_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good, ragged and bad CSV records per landing folder, against the budget."""
-    return budget_report(read_dataset(spark, data_dir, "landing_files"))
+    return budget_report(read_for_parsing(spark, data_dir, "landing_files"))
 
 
 def landing_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +22,29 @@ def landing_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.audit_folders(read_dataset(spark, data_dir, "landing_files"))
 
 
+def landing_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that repeat an earlier file under another name."""
+    return raw.copied_files(read_dataset(spark, data_dir, "landing_files"))
+
+
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways in which headers differ from the landing layout, and the files affected."""
+    return drift.header_layouts(read_dataset(spark, data_dir, "landing_files"))
+
+
+def feed_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the share of the feed's vehicles that carry each known or unknown JSON key."""
+    return drift.feed_keys(read_for_parsing(spark, data_dir, "feed_polls"))
+
+
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, the raw values that strict typing turns into null."""
-    return raw.cast_losses(read_dataset(spark, data_dir, "raw_pings"))
+    return raw.cast_losses(read_for_parsing(spark, data_dir, "raw_pings"))
 
 
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, lengths and estimated distinct values of every raw column."""
-    return raw.profile_columns(read_dataset(spark, data_dir, "raw_pings"))
+    return raw.profile_columns(read_for_parsing(spark, data_dir, "raw_pings"))
 
 
 def base_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

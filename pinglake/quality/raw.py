@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from pinglake.functions.casts import empty_to_null
 from pinglake.functions.times import whole_seconds_between
+from pinglake.operators.skew import with_group_totals
 from pinglake.plans.staging import CONVERTED_COLUMNS, STRICT, Reading, typed_value
 from pinglake.schema import LANDING_COLUMNS
+from pinglake.session import materialize
 from pinglake.sources.landing import RUN_DAY_OFFSET, folder_date, folder_of
 
 # 2 ** 14 registers give distinct counts a standard error of about 0.8%.
@@ -28,6 +30,23 @@ def audit_folders(files: DataFrame) -> DataFrame:
     )
 
 
+def copied_files(files: DataFrame) -> DataFrame:
+    """Each file with the same text as one that landed earlier, and the first file of that text."""
+    digest = F.sha2("csv_text", 256).alias("digest")
+    digests = materialize(files.select("file_id", "file_path", "landed_at", digest))
+    first = F.min(F.struct("landed_at", "file_id", "file_path")).alias("first")
+    return (
+        with_group_totals(digests, ["digest"], [first], min_rows=2)
+        .where("file_id <> first.file_id")
+        .select(
+            "file_id",
+            "file_path",
+            F.col("first.file_id").alias("original_id"),
+            F.col("first.file_path").alias("original_path"),
+        )
+    )
+
+
 def cast_losses(raw: DataFrame, reading: Reading = STRICT) -> DataFrame:
     """Per converted column, how many values are missing, typed and lost, and the commonest loss."""
 

@@ -16,11 +16,7 @@ def rejected_records(staged: DataFrame) -> DataFrame:
     # A null field sorts first in a struct, so a version without a capture time loses.
     winner = F.max(F.struct("etl_update_date", "record_id"))["record_id"]
     contested = with_group_totals(
-        staged.where(base.is_complete()),
-        PING_KEY,
-        "record_id",
-        [winner.alias("kept_record_id"), F.count("*").alias("rivals")],
-        having=F.col("rivals") > 1,
+        staged.where(base.is_complete()), PING_KEY, [winner.alias("kept_record_id")], min_rows=2
     )
     superseded = contested.where("record_id <> kept_record_id")
     return (
@@ -61,11 +57,8 @@ def repeated_keys(staged: DataFrame) -> DataFrame:
     """Each vehicle and instant with several rows; `versions` above 1 marks a conflict."""
     content = F.struct(*[name for name in PING_FIELDS if name not in PING_KEY])
     keyed = staged.where(all_of(F.col(name).isNotNull() for name in PING_KEY))
-    repeated = with_group_totals(
-        keyed, PING_KEY, "record_id", [F.count("*").alias("rows")], having=F.col("rows") > 1
-    )
     return (
-        base.with_finite_numbers(repeated)
+        base.with_finite_numbers(with_group_totals(keyed, PING_KEY, min_rows=2))
         .groupBy(*PING_KEY)
         .agg(
             F.count("*").alias("copies"),

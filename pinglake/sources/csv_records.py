@@ -1,10 +1,12 @@
 """The text of landed CSV files to records, and records to text.
 
 Spark's CSV reader cannot number a file's records, and it does not tell a ragged record, which is
-fine here, from broken quoting, which is not. So records are cut with regular expressions. Their
-quantifiers are possessive, which keeps time linear and the stack flat for fields of any length.
+fine here, from broken quoting, which is not. So records are cut with regular expressions. These
+never backtrack, which keeps time linear and the stack flat for fields of any length.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,10 @@ BAD_RECORD_BUDGET = 10_000
 HEADER = ",".join(LANDING_COLUMNS)
 
 # A quoted field up to its closing quote. Only a quote at the start of a field opens one.
-_QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}"?|"|\r(?!\n))++'
-_WELL_QUOTED = rf'\A(?:[^"]++|{_QUOTED}"(?=,|\r?\n|\z)|(?<=[^,\n])")*+\z'
-_FIELD_AND_COMMA = rf'({_QUOTED}"|[^,]*+),'
+_QUOTED = r'(?<![^,\n])"(?:(?>[^"]+)|"")*+'
+_RECORD = rf'(?:(?>[^"\r\n]+)|{_QUOTED}"?|"|\r(?!\n))++'
+_WELL_QUOTED = rf'\A(?:(?>[^"]+)|{_QUOTED}"(?=,|\r?\n|\z)|(?<=[^,\n])")*+\z'
+_FIELD_AND_COMMA = rf'({_QUOTED}"|(?>[^,]*)),'
 
 _WRITE_OPTIONS = {
     "escape": '"',
@@ -43,8 +45,7 @@ def scan_by_position(files: DataFrame) -> DataFrame:
     The header is skipped unchecked. Missing fields are null and surplus ones are ignored. All
     columns of the file but `csv_text` are carried along.
     """
-    values = {name: _value(F.get("fields", n)) for n, name in enumerate(LANDING_COLUMNS)}
-    return _good_records(_with_records(files)).withColumns(values).drop("fields")
+    return _good_records(_with_records(files)).withColumns(_values_by_position()).drop("fields")
 
 
 def scan_by_header(files: DataFrame) -> DataFrame:
@@ -52,21 +53,27 @@ def scan_by_header(files: DataFrame) -> DataFrame:
 
     `header_ok` says whether the header is exactly the landing columns in their order.
     """
-    header = F.get("records", 0)
-    names = F.when(_is_good(header), F.transform(_fields(header), _value))
     expected = F.lit(list(LANDING_COLUMNS))
     places = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
     located = (
-        with_column_once(_with_records(files), "names", names)
+        with_column_once(_with_records(files), "names", _names(F.get("records", 0)))
         .withColumns({"header_ok": F.col("names").eqNullSafe(expected), "places": places})
         .drop("names")
     )
     values = {
-        name: _value(F.get("fields", F.get("places", n))) for n, name in enumerate(LANDING_COLUMNS)
+        name: empty_to_null(F.get("fields", F.get("places", n)))
+        for n, name in enumerate(LANDING_COLUMNS)
     }
     return _good_records(located).withColumns(values).drop("fields", "places")
 
 
+def with_header_names(files: DataFrame) -> DataFrame:
+    """The files that have a header, with its `names`; null if its quoting is broken."""
+    header = F.regexp_extract("csv_text", _RECORD, 0)
+    return with_column_once(files.where(header != ""), "names", _names(header))
+
+
+@cache
 def bad_record_count() -> Column:
     """Records of a file with text after a closing quote or with a quote that never closes."""
     text = F.col("csv_text")
@@ -136,11 +143,21 @@ def _is_good(text: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    """The fields of a good record, still with their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    """The unquoted fields of a good record."""
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    unquoted = F.transform(written, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
+def _names(header: Column) -> Column:
+    return F.when(_is_good(header), _fields(header))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
-def _value(field: Column) -> Column:
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(field.startswith('"'), unquoted).otherwise(field))
+@cache
+def _values_by_position() -> dict[str, Column]:
+    return {name: empty_to_null(F.get("fields", n)) for n, name in enumerate(LANDING_COLUMNS)}

@@ -29,3 +29,15 @@ SCHEMAS = {
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of text so that every core has a share to parse.
+
+    Such text compresses so well that a table with plenty of work can have only a few splits. Only
+    then are its rows shuffled.
+    """
+    rows, cores = read_dataset(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() * 2 > cores:
+        return rows
+    return rows.repartition(cores, rows.columns[0])

@@ -80,6 +80,19 @@ def flatten_polls(polls: DataFrame) -> DataFrame:
     )
 
 
+def vehicle_keys(polls: DataFrame) -> DataFrame:
+    """One row per vehicle of each usable poll, with the JSON `keys` that it has, known or not."""
+    vehicles = "array<map<string, string>>"
+    bare = F.from_json("payload", vehicles)
+    wrapped = F.from_json("payload", f"{_LIST_KEY} {vehicles}")[_LIST_KEY]
+    return (
+        poll_statuses(polls)
+        .where(F.col("status") == "usable")
+        .withColumn("vehicle", F.explode(F.when(_is_bare(), bare).otherwise(wrapped)))
+        .select(*POLL_COLUMNS, F.array_distinct(F.map_keys("vehicle")).alias("keys"))
+    )
+
+
 def _field(vehicle: Column, name: str) -> Column:
     text = vehicle[FEED_KEYS[name]]
     if name != "timestamp_gps":

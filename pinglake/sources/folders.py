@@ -1,6 +1,11 @@
-"""Small file operations on any file system that the cluster is set up for."""
+"""Folders and their files on any file system that the cluster is set up for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pinglake.functions.times import from_event_time
+
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Folder:
@@ -50,3 +55,19 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def texts(self, pattern: str, as_stream: bool = False) -> DataFrame:
+        """The matching files at any depth, as `path`, `modified_at` and whole UTF-8 `text`.
+
+        A stream gives each file once, when it appears.
+        """
+        reader = self._spark.readStream if as_stream else self._spark.read
+        reader = reader.format("binaryFile").schema(_LISTING_SCHEMA)
+        reader = reader.options(recursiveFileLookup="true", pathGlobFilter=pattern)
+        if as_stream:
+            self.create()
+        return reader.load(self.uri if self.exists() else []).select(
+            "path",
+            from_event_time(F.col("modificationTime")).alias("modified_at"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
+        )

@@ -14,15 +14,12 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinglake.functions.times import from_event_time
 from pinglake.sources.folders import Folder
 
 # A run reads the folder of its start's date at this fixed offset, whatever the season.
 RUN_DAY_OFFSET = timedelta(hours=-3)
 
 _PREFIX = "staging"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
 def run_day(started_at: datetime) -> date:
@@ -73,15 +70,12 @@ class LandingFolders:
     def files(self, day: date | None = None) -> DataFrame:
         """The files now in one day's folder, or in all folders."""
         folder = Folder(self.spark, f"{self.root}/{folder_name(day) if day else _PREFIX}")
-        reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_FILE_OPTIONS)
-        return _as_landed_files(reader.load([folder.uri] if folder.exists() else []))
+        return _as_landed_files(folder.texts("*.csv"))
 
     def stream(self) -> DataFrame:
         """The files of all folders, each once, as they land."""
         folder = Folder(self.spark, f"{self.root}/{_PREFIX}")
-        folder.create()
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return _as_landed_files(reader.options(**_FILE_OPTIONS).load(folder.uri))
+        return _as_landed_files(folder.texts("*.csv", as_stream=True))
 
     def land(self, files: DataFrame) -> int:
         """Write each row's `csv_text` to its `file_path` and return how many files were new.
@@ -127,6 +121,6 @@ def _as_landed_files(listing: DataFrame) -> DataFrame:
     return listing.select(
         F.coalesce(batch_id, F.xxhash64(path)).alias("file_id"),
         path.alias("file_path"),
-        from_event_time(F.col("modificationTime")).alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+        F.col("modified_at").alias("landed_at"),
+        F.col("text").alias("csv_text"),
     )

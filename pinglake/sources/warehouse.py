@@ -1,7 +1,7 @@
 """Declared Parquet tables under one root, laid out as <root>/<layer>/<table>."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +15,7 @@ from pinglake.sources.folders import Folder
 
 DESCRIPTION_FILE = "_description.json"
 _PENDING_FILE = "pending.json"
+_OUTDATED_MARK = "_outdated"
 
 
 def column(name: str, data_type: str, description: str) -> StructField:
@@ -74,72 +75,105 @@ class Warehouse:
 
     def partitions(self, table: Table) -> list[str]:
         """The values of the table's stored partitions, as text."""
-        return self._partitions_at(table, self.path(table))
+        prefix = f"{table.partition_by}="
+        names = self._folder(table).names()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or none before the first write.
 
         With `partitions`, no other folder is even listed.
         """
-        return self._read_at(table, self.path(table), partitions)
+        if partitions is None:
+            paths = [self.path(table)] if self._folder(table).exists() else []
+        else:
+            paths = [f"{self.path(table)}/{name}" for name in self._stored(table, partitions)]
+        if not paths:
+            return no_rows(self.spark, table.schema)
+        reader = self.spark.read.schema(table.schema).option("basePath", self.path(table))
+        return reader.parquet(*paths).selectExpr(*table.column_names)
 
     def read_stream(self, table: Table) -> DataFrame:
         """The rows of a table that only grows, as they are appended."""
-        Folder(self.spark, self.path(table)).create()
+        self._folder(table).create()
         return self.spark.readStream.schema(table.schema).parquet(self.path(table))
 
     def describe(self, table: Table) -> dict:
         """The descriptions of the table and its columns, as stored with its files."""
-        return json.loads(Folder(self.spark, self.path(table)).read_text(DESCRIPTION_FILE))
+        return json.loads(self._folder(table).read_text(DESCRIPTION_FILE))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return it as stored."""
         self._close_journal(table)
-        self._save(table, _writer(table, _spread(table, rows)).mode("overwrite"))
+        self._save(table, _writer(table, rows).mode("overwrite"))
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._save(table, _writer(table, _spread(table, rows)).mode("append"))
+        self._save(table, _writer(table, rows).mode("append"))
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions in which the rows fall, for rows that a rerun computes again."""
-        self._save(table, _partition_writer(table, _spread(table, rows)))
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Collection[str] = ()
+    ) -> None:
+        """Replace the partitions in which the rows fall, and empty the named ones that get none.
 
-    def rewrite_partitions(
-        self, table: Table, rows: DataFrame, partitions: Collection[str]
+        This is for rows that a rerun can compute again without the table.
+        """
+        folder, outdated = self._folder(table), self._stored(table, partitions)
+        for name in outdated:
+            folder.write_text(f"{name}/{_OUTDATED_MARK}", "")
+        writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        self._save(table, writer)
+        for name in outdated:
+            if folder.has(f"{name}/{_OUTDATED_MARK}"):
+                nothing = no_rows(self.spark, table.schema).drop(table.partition_by)
+                nothing.write.mode("overwrite").parquet(f"{folder.uri}/{name}")
+
+    def revise_partitions(
+        self, table: Table, partitions: Collection[str], revise: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Make the rows the whole content of the named partitions, even if that empties one.
+        """Replace the named partitions by what `revise` makes of their rows, all or none.
 
-        The rows may derive from those very partitions. Spark swaps partitions one by one, so a
-        stop could lose rows that exist nowhere else. They therefore go to a journal first, from
-        which `recover` completes the change. Call `recover` before reading the rows to rewrite.
+        Spark swaps partitions one by one, so a stop could lose rows that exist nowhere else. They
+        are therefore saved to a journal first, from which `recover` restores them.
         """
+        self.recover(table)
         if not partitions:
             return
-        journal = self._journal(table)
-        _writer(table, _spread(table, rows)).mode("overwrite").parquet(f"{journal.uri}/rows")
-        journal.write_text(_PENDING_FILE, json.dumps(sorted(partitions)))
-        self.recover(table)
+        journal, saved = self._journal(table), bool(self._stored(table, partitions))
+        if saved:
+            self.read(table, partitions).write.mode("overwrite").parquet(f"{journal.uri}/rows")
+        pending = {"partitions": sorted(partitions), "saved": saved}
+        journal.write_text(_PENDING_FILE, json.dumps(pending))
+        self.replace_partitions(table, revise(self._saved_rows(table, saved)), partitions)
+        self._close_journal(table)
 
     def recover(self, table: Table) -> None:
-        """Complete the table's last `rewrite_partitions` if it is still pending."""
-        journal = self._journal(table)
-        pending = journal.read_text(_PENDING_FILE)
-        if not pending.endswith("]"):
-            return
-        source, target = f"{journal.uri}/rows", Folder(self.spark, self.path(table))
-        self._save(table, _partition_writer(table, self._read_at(table, source)))
-        for value in set(json.loads(pending)) - set(self._partitions_at(table, source)):
-            emptied = f"{table.partition_by}={value}"
-            if target.has(emptied):
-                nothing = no_rows(self.spark, table.schema).drop(table.partition_by)
-                nothing.write.mode("overwrite").parquet(f"{target.uri}/{emptied}")
-        self._close_journal(table)
+        """Undo the table's last `revise_partitions` if it was stopped midway."""
+        text = self._journal(table).read_text(_PENDING_FILE)
+        # A note that was cut off means that the table itself was not touched yet.
+        if text.endswith("}"):
+            pending = json.loads(text)
+            before = self._saved_rows(table, pending["saved"])
+            self.replace_partitions(table, before, pending["partitions"])
+            self._close_journal(table)
+
+    def _folder(self, table: Table) -> Folder:
+        return Folder(self.spark, self.path(table))
+
+    def _stored(self, table: Table, partitions: Collection[str]) -> list[str]:
+        """The folder names of those of the partitions that exist."""
+        names = [f"{table.partition_by}={value}" for value in partitions]
+        return list(filter(self._folder(table).has, names))
 
     def _journal(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self.root}/_journal/{table.layer}/{table.name}")
 
+    def _saved_rows(self, table: Table, saved: bool) -> DataFrame:
+        if not saved:
+            return no_rows(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).parquet(f"{self._journal(table).uri}/rows")
+
     def _close_journal(self, table: Table) -> None:
         journal = self._journal(table)
         if journal.has(_PENDING_FILE):
@@ -149,43 +183,15 @@ class Warehouse:
         writer.parquet(self.path(table))
         columns = {field.name: field.metadata["comment"] for field in table.columns}
         text = json.dumps({"description": table.description, "columns": columns}, indent=2)
-        Folder(self.spark, self.path(table)).write_text(DESCRIPTION_FILE, text)
-
-    def _partitions_at(self, table: Table, path: str) -> list[str]:
-        prefix = f"{table.partition_by}="
-        names = Folder(self.spark, path).names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-
-    def _read_at(
-        self, table: Table, path: str, partitions: Collection[str] | None = None
-    ) -> DataFrame:
-        folder = Folder(self.spark, path)
-        if partitions is None:
-            paths = [path] if folder.exists() else []
-        else:
-            names = [f"{table.partition_by}={value}" for value in partitions]
-            paths = [f"{path}/{name}" for name in names if folder.has(name)]
-        if not paths:
-            return no_rows(self.spark, table.schema)
-        reader = self.spark.read.schema(table.schema).option("basePath", path)
-        return reader.parquet(*paths).selectExpr(*table.column_names)
-
-
-def _spread(table: Table, rows: DataFrame) -> DataFrame:
-    """Arrange rows for few, large files, while a large partition still gets many tasks."""
-    rows = rows.to(table.schema)
-    partition = [table.partition_by] if table.partition_by else []
-    if table.cluster_by:
-        return rows.repartitionByRange(*partition, *table.cluster_by)
-    return rows.hint("rebalance", *partition) if partition else rows
+        self._folder(table).write_text(DESCRIPTION_FILE, text)
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    """A writer of few, large, sorted files. Rebalancing splits a large day or line over tasks."""
+    rows = rows.to(table.schema)
     partition = [table.partition_by] if table.partition_by else []
+    if partition:
+        rows = rows.hint("rebalance", *partition, *table.cluster_by[:1])
     if table.cluster_by:
         rows = rows.sortWithinPartitions(*partition, *table.cluster_by)
     return rows.write.partitionBy(*partition).option("partitionOverwriteMode", "static")
-
-
-def _partition_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    return _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -64,19 +64,20 @@ def _revise(warehouse: Warehouse, since: datetime) -> None:
     def recent_days(table: Table) -> list[str]:
         return [day for day in warehouse.partitions(table) if day >= since.date().isoformat()]
 
-    feed_days, stored_days = recent_days(FRESH_PINGS), recent_days(SILENCES)
+    feed_days = recent_days(FRESH_PINGS)
     pings = in_period(warehouse.read(FRESH_PINGS, feed_days), "timestamp_gps", since, None)
     pings = pings.withColumnRenamed("timestamp_gps", "last_seen")
-    older = in_period(warehouse.read(SILENCES, stored_days), "last_seen", None, since)
-    settled = in_period(older, "resumed_at", None, since)
-    unsettled = older.where(
-        F.col("resumed_at").isNull() | (F.col("resumed_at") >= timestamp_literal(since))
-    )
 
-    track = pings.unionByName(unsettled.withColumn("ignicao", F.lit(1)), allowMissingColumns=True)
-    revised = _silences(track, now=pings.agg(F.max("last_seen")).scalar())
-    days = {*feed_days, *stored_days, _STILL_SILENT}
-    warehouse.rewrite_partitions(SILENCES, settled.unionByName(revised), days)
+    def revised(stored: DataFrame) -> DataFrame:
+        older = in_period(stored, "last_seen", None, since)
+        is_settled = F.coalesce(F.col("resumed_at") < timestamp_literal(since), F.lit(False))
+        unsettled = older.where(~is_settled).withColumn("ignicao", F.lit(1))
+        track = pings.unionByName(unsettled, allowMissingColumns=True)
+        now = pings.agg(F.max("last_seen")).scalar()
+        return older.where(is_settled).unionByName(_silences(track, now))
+
+    days = {*feed_days, *recent_days(SILENCES), _STILL_SILENT}
+    warehouse.revise_partitions(SILENCES, days, revised)
 
 
 def _silences(track: DataFrame, now: Column) -> DataFrame:

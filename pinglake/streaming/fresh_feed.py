@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinglake.functions.times import seconds, to_event_time
-from pinglake.operators.rows import in_period, keep_first
+from pinglake.operators.rows import in_period
 from pinglake.plans import base, tables
 from pinglake.schema import PING_KEY
 from pinglake.sources.warehouse import Table, Warehouse
@@ -57,7 +57,7 @@ def start_fresh_feed(
             return
         same_days = warehouse.read(FRESH_PINGS, [day.isoformat() for day in earliest])
         known = in_period(same_days, "timestamp_gps", min(earliest.values()), None)
-        first = keep_first(fresh, PING_KEY, ["loaded_at", "record_id"])
+        first = base.one_per_ping(fresh, ["loaded_at", "record_id"])
         warehouse.append(FRESH_PINGS, first.join(known, list(PING_KEY), "left_anti"))
 
     return start_handler(staged, handle, warehouse, FRESH_PINGS.name, every)

@@ -27,7 +27,7 @@ def by_increment(table: Table) -> Table:
 
 def write_increment(warehouse: Warehouse, table: Table, rows: DataFrame, number: int) -> DataFrame:
     """Store one micro-batch's rows in a `by_increment` table, and return them as stored."""
-    warehouse.overwrite_partitions(table, rows.withColumn("increment", F.lit(number)))
+    warehouse.replace_partitions(table, rows.withColumn("increment", F.lit(number)))
     return warehouse.read(table, [str(number)])
 
 
