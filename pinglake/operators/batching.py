@@ -80,9 +80,10 @@ def _inherited_debts(chunks: DataFrame, size: int, chunk_events: int) -> DataFra
                 debts.append(debt)
             yield pd.DataFrame({"key": frame["key"], "chunk": frame["chunk"] + 1, "debt": debts})
 
+    own = F.slice("can_open", 1, chunk_events)
     passes_on = F.transform(
         F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda first: F.aggregate("can_open", first, lambda debt, can: _debt_after(debt, can, size)),
+        lambda first: F.aggregate(own, first, lambda debt, can: _debt_after(debt, can, size)),
     )
     key_type = chunks.schema["key"].dataType.simpleString()
     return (
