@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.analytics import collectors, estimates, fleet, lines, network, places, tracks
+from pinglake.plans.inputs import read_base, read_valid_pings
 from pinglake.plans.metrics import build_metrics
-from pinglake.plans.queries import read_base, read_valid_pings
 from pinglake.sources.datasets import read_dataset
 from pinglake.sources.warehouse import Warehouse
 
@@ -13,8 +13,7 @@ def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "stations")
 
 
-def read_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides between consecutively visited stations."""
+def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.legs(read_valid_pings(spark, data_dir), _stations(spark, data_dir))
 
 
@@ -134,12 +133,12 @@ def station_headways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel times between consecutively visited stations, per day period."""
-    return network.segment_times(read_legs(spark, data_dir))
+    return network.segment_times(_legs(spark, data_dir))
 
 
 def network_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest riding time between all connected stations."""
-    return network.fastest_connections(read_legs(spark, data_dir))
+    return network.fastest_connections(_legs(spark, data_dir))
 
 
 def off_route_pings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinglake.analytics.queries import read_legs
+from pinglake.analytics import network
 from pinglake.functions.times import timestamp_literal
 from pinglake.models import driving_profiles, leg_time, line_guess, line_speed, tracker_anomalies
 from pinglake.models.route_shapes import route_shapes
 from pinglake.operators.rows import in_period
-from pinglake.plans.queries import read_valid_pings
+from pinglake.plans.inputs import read_valid_pings
 from pinglake.schema import PING_KEY
 from pinglake.session import materialize
 from pinglake.sources.datasets import read_dataset
@@ -34,8 +34,8 @@ def segment_time_model(
     spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
 ) -> DataFrame:
     """The actual and predicted duration of each leg that departs after training."""
-    legs = materialize(read_legs(spark, data_dir))
     stations = read_dataset(spark, data_dir, "stations")
+    legs = materialize(network.legs(read_valid_pings(spark, data_dir), stations))
     fitted = leg_time.fit(in_period(legs, "arrived_at", None, training_end), stations)
     model = Warehouse.scratch(spark).replace(leg_time.MODEL, fitted)
     later = in_period(legs, "departed_at", training_end, None).drop("arrived_at")

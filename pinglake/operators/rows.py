@@ -38,6 +38,23 @@ def in_period(
     return rows
 
 
+def on_days(rows: DataFrame, time: str, days: Iterable[str]) -> DataFrame:
+    """The rows on some ISO dates, asked for as ranges of time so that scans can skip the rest."""
+    periods: list[tuple[datetime, datetime]] = []
+    for start in sorted(map(datetime.fromisoformat, days)):
+        end = datetime.combine(start, datetime.max.time())
+        if periods and start - periods[-1][1] == datetime.resolution:
+            start = periods.pop()[0]
+        periods.append((start, end))
+
+    def in_any(some: Sequence[tuple[datetime, datetime]]) -> Column:
+        if len(some) > 1:
+            return in_any(some[: len(some) // 2]) | in_any(some[len(some) // 2 :])
+        return F.col(time).between(*map(timestamp_literal, some[0]))
+
+    return rows.where(in_any(periods)) if periods else rows.limit(0)
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row per key in the given order; null keys are equal.
 

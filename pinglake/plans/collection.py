@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from pinglake.functions.times import compact_stamp, iso_text, iso_text_in_zone
 from pinglake.operators.batching import assign_batches
 from pinglake.operators.rows import keep_first
+from pinglake.plans.tables import REJECTED_POLLS
 from pinglake.schema import LANDING_COLUMNS, PING_KEY
 from pinglake.session import materialize
 from pinglake.sources import csv_records
-from pinglake.sources.feed import POLL_COLUMNS, flatten_polls, poll_statuses
+from pinglake.sources.feed import POLL_COLUMNS, flatten_polls, poll_statuses, rejected_polls
 from pinglake.sources.landing import LandingFolders, folder_of
+from pinglake.sources.warehouse import Warehouse
 
 POLLS_PER_BATCH = 10
 MAX_HOLD_SECONDS = 600
@@ -21,6 +23,14 @@ FEED_ZONE = "America/Sao_Paulo"
 _BATCH_FILE = r"\A(.+)/(\d{8}_\d{6})_collector(-?\d+)_batch(-?\d+)\.csv\z"
 
 
+def validate_polls(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Put failed and malformed polls in quarantine, and return the status of every poll."""
+    unreadable_body = F.when(F.col("vehicles").isNull(), F.col("payload"))
+    statuses = materialize(poll_statuses(polls).withColumn("payload", unreadable_body))
+    warehouse.replace(REJECTED_POLLS, rejected_polls(statuses))
+    return statuses.select(*POLL_COLUMNS, "status", "shape", "vehicles")
+
+
 def batch_polls(statuses: DataFrame) -> DataFrame:
     """Each usable poll's outcome (batched, expired or pending) and its batch, per collector."""
     return assign_batches(

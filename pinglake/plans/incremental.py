@@ -12,24 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.functions.times import timestamp_literal
-from pinglake.operators.rows import upsert
+from pinglake.operators.rows import on_days, upsert
 from pinglake.plans import base, tables
 from pinglake.plans.metrics import build_metrics
 from pinglake.session import cached
 from pinglake.sources.warehouse import Table, Warehouse, distinct_partitions
 
 
-def _gps_day() -> Column:
-    return F.col("timestamp_gps").cast("date")
-
-
 def _captured_after(threshold: datetime) -> Column:
     return F.col("etl_update_date") > timestamp_literal(threshold)
 
 
 def touched_days(staged: DataFrame) -> list[str]:
     """The GPS dates of the complete rows."""
-    return distinct_partitions(staged.where(base.is_complete()), _gps_day())
+    complete = staged.where(base.is_complete())
+    return distinct_partitions(complete, F.col("timestamp_gps").cast("date"))
 
 
 def newest_capture(warehouse: Warehouse, table: Table) -> datetime | None:
@@ -59,7 +56,7 @@ def upsert_metrics(warehouse: Warehouse, staged: DataFrame, run_no: int) -> None
     threshold = newest_capture(warehouse, tables.METRICS_BY_RUN)
     if threshold is not None:
         days = touched_days(staged.where(_captured_after(threshold)))
-        staged = staged.where(_gps_day().isin([F.lit(day).cast("date") for day in days]))
+        staged = on_days(staged, "timestamp_gps", days)
     groups = build_metrics(base.build_base(staged)).withColumn("run_no", F.lit(run_no))
     upsert_newer_groups(warehouse, tables.METRICS_BY_RUN, groups, threshold)
 

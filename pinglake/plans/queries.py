@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.operators.rows import in_period
 from pinglake.plans import base, collection, incremental, jobs, staging, tables
+from pinglake.plans.inputs import read_base
 from pinglake.plans.metrics import build_metrics
 from pinglake.plans.register import merge_register
 from pinglake.schema import LANDING_COLUMNS
@@ -23,16 +24,6 @@ RUN_START = datetime(2024, 3, 1, 2, 30)
 LOAD_CUTS = (datetime(2024, 2, 28, 12), datetime(2024, 3, 1, 20))
 
 
-def read_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base layer of the folder's staged pings, computed on the fly."""
-    return base.build_base(read_dataset(spark, data_dir, "staged_pings"))
-
-
-def read_valid_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of `read_base` that lie inside the service area."""
-    return base.valid_pings(read_base(spark, data_dir))
-
-
 def _archive(spark: SparkSession, data_dir: str) -> LandingArchive:
     return LandingArchive(read_for_parsing(spark, data_dir, "landing_files"))
 
@@ -45,9 +36,8 @@ def _loads(spark: SparkSession, data_dir: str) -> Iterator[tuple[int, DataFrame]
 
 def poll_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every poll. Failed and malformed polls are put in quarantine."""
-    statuses = feed.poll_statuses(read_dataset(spark, data_dir, "feed_polls"))
-    Warehouse.scratch(spark).replace(tables.REJECTED_POLLS, feed.rejected_polls(statuses))
-    return statuses.select(*feed.POLL_COLUMNS, "status", "shape", "vehicles")
+    polls = read_dataset(spark, data_dir, "feed_polls")
+    return collection.validate_polls(polls, Warehouse.scratch(spark))
 
 
 def poll_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.plans import jobs, tables
 from pinglake.plans.base import build_base, with_finite_numbers
+from pinglake.plans.inputs import read_base
 from pinglake.plans.metrics import build_metrics
-from pinglake.plans.queries import metrics_incremental_upsert, read_base
+from pinglake.plans.queries import metrics_incremental_upsert
 from pinglake.quality import drift, raw, staged, trusted
 from pinglake.sources.csv_records import budget_report
 from pinglake.sources.datasets import read_dataset, read_for_parsing

@@ -59,7 +59,7 @@ class Folder:
     def texts(self, pattern: str, as_stream: bool = False) -> DataFrame:
         """The matching files at any depth, as `path`, `modified_at` and whole UTF-8 `text`.
 
-        A stream gives each file once, when it appears.
+        A stream gives each file once, when it appears. Spark lists no file of zero bytes.
         """
         reader = self._spark.readStream if as_stream else self._spark.read
         reader = reader.format("binaryFile").schema(_LISTING_SCHEMA)
