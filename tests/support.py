@@ -1,15 +1,23 @@
 """Builders for small inputs, and the comparison of a query with its SQL statement."""
 
+import json
 import math
-from datetime import datetime, timedelta
+import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.sources.datasets import SCHEMAS
+from pinglake.sources.landing import LandingFolders
+from pinglake.sources.warehouse import Table, Warehouse
+from pinglake.statements import statement
 
 NOON = datetime(2024, 3, 1, 12)
 
@@ -38,7 +46,7 @@ def arrow_table(schema: str, rows: list) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def write_data(folder: Path, **tables: list) -> str:
@@ -71,12 +79,53 @@ def pings(*changes: dict) -> list[dict]:
     return rows
 
 
+def poll(poll_id: int, seconds: float, collector_id: int = 1, **changes) -> tuple:
+    """A stored poll that lists one vehicle, whose JSON keys differ from plain ones as given."""
+    millis = (at(seconds) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+    plain = {"codigo": "A", "linha": 10, "latitude": -22.9, "longitude": -43.4, "dataHora": millis}
+    return poll_id, collector_id, at(seconds), json.dumps({"veiculos": [plain | changes]}), None
+
+
+def land_file(landing: LandingFolders, name: str, text: str, landed_at: datetime) -> None:
+    """Put a file in the landing zone as if it had arrived at a UTC time."""
+    path = Path(landing.root, "staging", name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    os.utime(path, (landed_at.replace(tzinfo=UTC).timestamp(),) * 2)
+
+
+@contextmanager
+def stopped_while_writing(table: Table, only: str = "false") -> Iterator[None]:
+    """Stop the job in the block when it has cleared a table's partitions and stored `only` some."""
+    replace_partitions = Warehouse.replace_partitions
+
+    def write_some(warehouse, written, rows, partitions=()):
+        if warehouse.path(written) != warehouse.path(table):
+            return replace_partitions(warehouse, written, rows, partitions)
+        replace_partitions(warehouse, written, rows.where(only), partitions)
+        raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(Warehouse, "replace_partitions", write_some)
+        yield
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows in a fixed order, as tuples or, for one column, as plain values."""
     found = _ordered([tuple(row) for row in rows.select(*columns or rows.columns).collect()])
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def rows_of(data_dir: str, name: str) -> list[dict]:
+    """The rows of a named statement over a data folder."""
+    return run_sql(data_dir, statement(name)).to_pylist()
+
+
+def files_under(folder: Path | str) -> set[str]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over a data folder's tables."""
     with duckdb.connect() as database:
