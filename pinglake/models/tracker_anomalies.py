@@ -23,6 +23,8 @@ ANOMALY_SCORE = 6.0
 # Shares are taken as if this many faultless rows had been seen too, which quiets very short days.
 _PRIOR_ROWS = 10
 
+_MEDIAN_ACCURACY = 1000
+
 MODEL = Table(
     layer="models",
     name="tracker_norms",
@@ -38,30 +40,40 @@ _EXPECTED_FIELDS = [c for c in STAGING_COLUMNS if c not in ("id_veiculo", "id_mi
 
 
 def daily_symptoms(staged: DataFrame) -> DataFrame:
-    """Per vehicle and capture date, its median clock offset and its shares of faulty rows."""
+    """Per vehicle and capture date, its median clock offset and its shares of faulty rows.
+
+    A fix outside the service area counts as one jump, when the track comes back from it.
+    """
     day = ["id_veiculo", "capture_date"]
     dated = staged.where(F.col("id_veiculo").isNotNull()).withColumn(
         "capture_date", F.coalesce("etl_update_date", "loaded_at").cast("date")
     )
 
-    def share(faulty: Column) -> Column:
-        return faulty / (F.count("*") + _PRIOR_ROWS)
-
     offset = F.abs(whole_seconds_between(F.col("timestamp_gps"), F.col("etl_update_date")))
     gaps = sum(base.is_missing(name).cast("int") for name in _EXPECTED_FIELDS)
     in_records = dated.groupBy(*day).agg(
         F.count("*").alias("staged_rows"),
-        F.percentile_approx(offset.cast("double"), 0.5, 1000).alias("delay_seconds"),
-        share(F.count("timestamp_gps") - F.count_distinct("timestamp_gps")).alias("repeat_share"),
-        share(F.sum(gaps) / len(_EXPECTED_FIELDS)).alias("missing_share"),
+        F.count_if(base.is_complete()).alias("complete_rows"),
+        F.sum(gaps).alias("gaps"),
+        F.percentile_approx(offset.cast("double"), 0.5, _MEDIAN_ACCURACY).alias("delay_seconds"),
     )
+    is_jump = base.in_service_area() & (implied_speed() > MAX_PLAUSIBLE_SPEED)
     on_tracks = (
-        steps(base.latest_versions(dated).where(base.in_service_area()), "capture_date")
+        steps(base.latest_versions(dated), "capture_date")
         .groupBy(*day)
-        .agg(share(F.count_if(implied_speed() > MAX_PLAUSIBLE_SPEED)).alias("jump_share"))
+        .agg(F.count("*").alias("pings"), F.count_if(is_jump).alias("jumps"))
     )
-    both = in_records.join(on_tracks, day, "left").fillna({"jump_share": 0.0})
-    return both.select(*day, "staged_rows", *SYMPTOMS)
+
+    def share(faulty: Column, rows: str) -> Column:
+        return faulty / (F.col(rows) + _PRIOR_ROWS)
+
+    shares = {
+        "repeat_share": share(F.col("complete_rows") - F.col("pings"), "complete_rows"),
+        "jump_share": share(F.col("jumps"), "pings"),
+        "missing_share": share(F.col("gaps") / len(_EXPECTED_FIELDS), "staged_rows"),
+    }
+    both = in_records.join(on_tracks, day, "left").fillna(0, ["pings", "jumps"])
+    return both.withColumns(shares).select(*day, "staged_rows", *SYMPTOMS)
 
 
 def fit(days: DataFrame) -> DataFrame:

@@ -32,6 +32,9 @@ FRESH_PINGS = Table(
     partition_by="data_gps",
 )
 
+# The staged columns that the feed reads.
+INPUT_COLUMNS = tuple(name for name in FRESH_PINGS.column_names if name != "data_gps")
+
 
 def fresh_rows(staged: DataFrame) -> DataFrame:
     """The timely staged rows that have a vehicle and lie in the service area."""

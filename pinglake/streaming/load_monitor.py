@@ -12,6 +12,9 @@ from pinglake.sources.warehouse import Table, Warehouse, column
 from pinglake.streaming.fresh_feed import TIMELY_SECONDS
 from pinglake.streaming.runtime import DEFAULT_CADENCE, start_replacing
 
+# The staged columns that the monitor reads.
+INPUT_COLUMNS = ("loaded_at", *(check.column for check in STAGING.checks))
+
 LOAD_HOURS = Table(
     layer="quality",
     name="load_hours",

@@ -4,7 +4,7 @@ Each replays an input table in increments. The job is started anew for every inc
 after it, so all that it knows of earlier ones comes from its checkpoint and its tables.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +14,7 @@ from pinglake.session import scratch_folder
 from pinglake.sources.datasets import read_dataset
 from pinglake.sources.landing import LandingFolders
 from pinglake.sources.warehouse import Warehouse
-from pinglake.streaming import alerts, layers, load_monitor, monitors, poll_windows
-from pinglake.streaming.fresh_feed import FRESH_PINGS, start_fresh_feed
+from pinglake.streaming import alerts, fresh_feed, layers, load_monitor, monitors, poll_windows
 from pinglake.streaming.replay import replay
 from pinglake.streaming.runtime import wait_for
 
@@ -26,16 +25,18 @@ _ARRIVAL = {
 }
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
-    return replay(read_dataset(spark, data_dir, name), _ARRIVAL[name])
+def _replay(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
+) -> Iterator[DataFrame]:
+    return replay(read_dataset(spark, data_dir, name).select(*columns), _ARRIVAL[name])
 
 
 def _run_on_fresh_feed(
     spark: SparkSession, data_dir: str, start_monitor: Callable[..., StreamingQuery] | None = None
 ) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    for staged in _replay(spark, data_dir, "staged_pings"):
-        wait_for(start_fresh_feed(staged, warehouse, every=None))
+    for staged in _replay(spark, data_dir, "staged_pings", fresh_feed.INPUT_COLUMNS):
+        wait_for(fresh_feed.start_fresh_feed(staged, warehouse, every=None))
         if start_monitor:
             wait_for(start_monitor(warehouse, every=None))
     return warehouse
@@ -77,14 +78,14 @@ def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing and late rows per hour of loading."""
     warehouse = Warehouse.scratch(spark)
-    for staged in _replay(spark, data_dir, "staged_pings"):
+    for staged in _replay(spark, data_dir, "staged_pings", load_monitor.INPUT_COLUMNS):
         wait_for(load_monitor.start_load_monitor(staged, warehouse, every=None))
     return warehouse.read(load_monitor.LOAD_HOURS)
 
 
 def stream_fresh_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely, valid ping once, as it first arrived."""
-    return _run_on_fresh_feed(spark, data_dir).read(FRESH_PINGS).drop("data_gps")
+    return _run_on_fresh_feed(spark, data_dir).read(fresh_feed.FRESH_PINGS).drop("data_gps")
 
 
 def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
