@@ -1,12 +1,12 @@
 """Trackers, plates and capacities, from all base rows whatever their position."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.functions.text import normalise
 from pinglake.operators import percentiles
 from pinglake.operators.graphs import connected_components
-from pinglake.operators.ordered import number_runs
+from pinglake.operators.runs import Runs
 from pinglake.operators.skew import with_group_totals
 from pinglake.schema import PING_KEY
 from pinglake.session import materialize
@@ -35,34 +35,17 @@ def clock_drift(base: DataFrame) -> DataFrame:
 
 def attribute_history(base: DataFrame) -> DataFrame:
     """Each vehicle's versions of plate and capacities, valid until the next version starts."""
-    attributes = ["placa", "capacidade_pe", "capacidade_sentado"]
-    described = (
-        base.withColumn("placa", normalise(F.col("placa")))
-        .where("placa IS NOT NULL AND capacidade_pe > 0 AND capacidade_sentado > 0")
-        .select(*PING_KEY, *attributes)
+    runs = Runs(*PING_KEY, constant=["placa", "capacidade_pe", "capacidade_sentado"])
+    described = base.withColumn("placa", normalise(F.col("placa"))).where(
+        "placa IS NOT NULL AND capacidade_pe > 0 AND capacidade_sentado > 0"
     )
-
-    def changes(previous: Column, current: Column) -> Column:
-        return previous.dropFields("timestamp_gps") != current.dropFields("timestamp_gps")
-
-    # The ping that opens a version also reports, to the version before, when that one ended.
-    time, current = F.col("timestamp_gps"), F.struct("timestamp_gps", *attributes)
-    ends_previous = F.when(changes(F.col("previous"), current), 1).otherwise(0)
-    is_own = F.col("back") == 0
-    version = F.when(is_own, current).otherwise(F.col("previous"))
-    return (
-        number_runs(described, ["id_veiculo"], "timestamp_gps", changes)
-        .withColumn("back", F.explode(F.sequence(F.lit(0), ends_previous)))
-        .groupBy(
-            "id_veiculo",
-            (F.col("run_no") - F.col("back")).alias("version_no"),
-            *[version[name].alias(name) for name in attributes],
-        )
-        .agg(
-            F.min(time).alias("valid_from"),
-            F.max(F.when(~is_own, time)).alias("valid_to"),
-            F.count_if(is_own).alias("pings"),
-        )
+    return runs.number(described).select(
+        "id_veiculo",
+        F.col("run_no").alias("version_no"),
+        *runs.constant,
+        F.col("started_at").alias("valid_from"),
+        F.col("next_at").alias("valid_to"),
+        F.col("rows").alias("pings"),
     )
 
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.analytics.tracks import runs_of
+from pinglake.analytics.tracks import MAX_GAP_SECONDS
 from pinglake.functions import geo
 from pinglake.functions.text import normalise
 from pinglake.functions.times import seconds_between
@@ -13,21 +13,22 @@ from pinglake.operators import percentiles
 from pinglake.operators.graphs import shortest_paths
 from pinglake.operators.ordered import with_previous
 from pinglake.operators.rows import with_column_once
+from pinglake.operators.runs import Runs, earliest
 from pinglake.operators.skew import join_lookup
 from pinglake.plans.base import LATITUDE_RANGE, LONGITUDE_RANGE, day_period
 from pinglake.schema import PING_KEY
+from pinglake.session import materialize
 
 STATION_RADIUS_M = 100
 OFF_ROUTE_M = 150
 BUNCHED_SECONDS = 120
 MAX_LEG_SECONDS = 1800
 
-# Degrees that a station's radius spans at most, in either direction, in the service area.
-_REACH = 1.01 * math.degrees(STATION_RADIUS_M / geo.EARTH_RADIUS_M)
-_REACH /= math.cos(math.radians(max(map(abs, LATITUDE_RANGE))))
+_CELL = ("cell_y", "cell_x")
 
-# Cells are as wide as a station's circle, which therefore touches at most two by two of them.
-_CELLS_PER_DEGREE = math.floor(1 / (2 * _REACH))
+# Cells per degree. A station's circle is narrower than a cell, so it touches at most two by two.
+_ROUTE_GRID = 100
+_STATION_GRID = 500
 _CELLS_PER_STATION = 4
 
 # A median of microseconds is a whole number of half microseconds, which add up exactly.
@@ -39,22 +40,10 @@ def with_nearest_station(pings: DataFrame, stations: DataFrame) -> DataFrame:
 
     Stations are listed under every map cell that they reach, so a ping needs one lookup.
     """
-
-    def cells_in_reach(degrees: str) -> Column:
-        low, high = (F.floor((F.col(degrees) + by) * _CELLS_PER_DEGREE) for by in (-_REACH, _REACH))
-        return F.explode(F.sequence(low, high))
-
-    def near_area(degrees: str, limits: tuple[float, float]) -> Column:
-        return F.col(degrees).between(limits[0] - _REACH, limits[1] + _REACH)
-
+    places = stations.groupBy("latitude", "longitude").agg(F.min("station_id").alias("id"))
     by_cell = (
-        stations.where(near_area("latitude", LATITUDE_RANGE))
-        .where(near_area("longitude", LONGITUDE_RANGE))
-        .groupBy("latitude", "longitude")
-        .agg(F.min("station_id").alias("id"))
-        .withColumn("cell_y", cells_in_reach("latitude"))
-        .withColumn("cell_x", cells_in_reach("longitude"))
-        .groupBy("cell_y", "cell_x")
+        _in_cells(places, geo.position(), geo.position(), STATION_RADIUS_M, _STATION_GRID)
+        .groupBy(*_CELL)
         .agg(F.collect_list(F.struct("id", "latitude", "longitude")).alias("nearby"))
     )
 
@@ -62,9 +51,9 @@ def with_nearest_station(pings: DataFrame, stations: DataFrame) -> DataFrame:
         metres = geo.great_circle_m(geo.position(), station)
         return F.struct(metres.alias("metres"), station["id"].alias("id"))
 
-    located = pings.select("*", *geo.grid_cell(_CELLS_PER_DEGREE))
+    located = pings.select("*", *geo.grid_cell(_STATION_GRID))
     entries = stations.count() * _CELLS_PER_STATION
-    candidates = join_lookup(located, by_cell, ["cell_y", "cell_x"], entries, "left")
+    candidates = join_lookup(located, by_cell, _CELL, entries, "left")
     nearest = with_column_once(candidates, "nearest", F.array_min(F.transform("nearby", measured)))
     station_id = F.when(F.col("nearest.metres") <= STATION_RADIUS_M, F.col("nearest.id"))
     return nearest.select(*pings.columns, station_id.alias("station_id"))
@@ -75,17 +64,19 @@ def visits(pings: DataFrame, stations: DataFrame, *first_values: str) -> DataFra
     located = with_nearest_station(
         pings.select(*PING_KEY, "latitude", "longitude", *first_values), stations
     )
-    return (
-        runs_of(located.drop("latitude", "longitude"), ["station_id"])
-        .where(F.col("station_id").isNotNull())
-        .groupBy("id_veiculo", "run_no", "station_id")
-        .agg(
-            F.min("timestamp_gps").alias("arrived_at"),
-            F.max("timestamp_gps").alias("left_at"),
-            F.count("*").alias("pings"),
-            *[F.min_by(name, "timestamp_gps").alias(name) for name in first_values],
-        )
-        .select("id_veiculo", "arrived_at", "left_at", "station_id", *first_values, "pings")
+    runs = Runs(
+        *PING_KEY,
+        constant=["station_id"],
+        max_gap_seconds=MAX_GAP_SECONDS,
+        figures=dict.fromkeys(first_values, earliest),
+    )
+    return runs.summarise(located, where=F.col("station_id").isNotNull()).select(
+        "id_veiculo",
+        F.col("started_at").alias("arrived_at"),
+        F.col("ended_at").alias("left_at"),
+        "station_id",
+        *first_values,
+        F.col("rows").alias("pings"),
     )
 
 
@@ -182,14 +173,31 @@ def route_segments(line_stops: DataFrame, stations: DataFrame) -> DataFrame:
 def off_route(pings: DataFrame, line_stops: DataFrame, stations: DataFrame) -> DataFrame:
     """The pings far from their own line's route, with the distance to it.
 
-    An anti join drops a ping at the first segment close to it. Only the few that remain are
-    measured against their whole route and shuffled.
+    An anti join by map cell drops each ping that has a segment close by. Only the few that remain
+    are measured against their whole route and shuffled.
     """
     shown = [*PING_KEY, "linha", "latitude", "longitude"]
-    segments, entries = route_segments(line_stops, stations), line_stops.count()
     metres = geo.distance_to_segment_m(geo.position(), F.col("start"), F.col("end"))
+    segments = materialize(route_segments(line_stops, stations))
+    by_cell = _in_cells(segments, F.col("start"), F.col("end"), OFF_ROUTE_M, _ROUTE_GRID)
+    located = pings.select(*shown, *geo.grid_cell(_ROUTE_GRID))
     far = join_lookup(
-        pings.select(*shown), segments, ["linha"], entries, "left_anti", metres <= OFF_ROUTE_M
+        located, by_cell, ["linha", *_CELL], by_cell.count(), "left_anti", metres <= OFF_ROUTE_M
     )
-    measured = join_lookup(far, segments, ["linha"], entries)
+    measured = join_lookup(far, segments, ["linha"], segments.count())
     return measured.groupBy(*shown).agg(F.min(metres).alias("distance_m"))
+
+
+def _in_cells(
+    rows: DataFrame, start: Column, end: Column, reach_m: float, cells_per_degree: int
+) -> DataFrame:
+    """Repeat each row for the service area's cells within reach of the box between two points."""
+    narrowest = math.cos(math.radians(max(map(abs, LATITUDE_RANGE))))
+    reach = 1.01 * math.degrees(reach_m / geo.EARTH_RADIUS_M) / narrowest
+    axes = zip(_CELL, ("latitude", "longitude"), (LATITUDE_RANGE, LONGITUDE_RANGE))
+    for cell, axis, (lowest, highest) in axes:
+        low = F.greatest(F.least(start[axis], end[axis]) - reach, F.lit(lowest))
+        high = F.least(F.greatest(start[axis], end[axis]) + reach, F.lit(highest))
+        cells = F.sequence(F.floor(low * cells_per_degree), F.floor(high * cells_per_degree))
+        rows = rows.withColumn(cell, F.explode(F.when(low <= high, cells)))
+    return rows

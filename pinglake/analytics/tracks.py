@@ -1,11 +1,10 @@
 """What each vehicle did, from its pings in time order.
 
 `pings` are the base rows inside the service area. Unconfigured trackers all send the same code, so
-one "vehicle" can be very large; tracks are therefore followed with the sliced windows of
-`operators.ordered`.
+one "vehicle" can be very large; tracks are therefore followed in slices of time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 from pinglake.functions import geo
 from pinglake.functions.text import normalise
 from pinglake.functions.times import seconds_between
-from pinglake.operators.ordered import number_runs, time_slice, with_positions, with_previous
+from pinglake.operators.ordered import time_slice, with_positions, with_previous
 from pinglake.operators.polylines import kept_points
-from pinglake.operators.rows import all_of
+from pinglake.operators.runs import Runs, earliest
 from pinglake.schema import PING_KEY
 
 # Pings further apart than this are not part of one continuous signal.
@@ -34,7 +33,7 @@ def steps(pings: DataFrame, *columns: str) -> DataFrame:
     return with_previous(track, ["id_veiculo"], "timestamp_gps").withColumns(
         {
             "seconds": seconds_between(F.col("previous.timestamp_gps"), F.col("timestamp_gps")),
-            "km": _km_from_previous(),
+            "km": geo.great_circle_m(F.col("previous"), geo.position()) / 1000,
         }
     )
 
@@ -44,24 +43,6 @@ def implied_speed() -> Column:
     return F.col("km") * 3600 / F.col("seconds")
 
 
-def runs_of(pings: DataFrame, constant: Sequence[str]) -> DataFrame:
-    """Number each vehicle's runs of pings that agree in some columns and have no signal gap."""
-    return number_runs(pings, ["id_veiculo"], "timestamp_gps", _change_or_gap(constant))
-
-
-def _change_or_gap(constant: Sequence[str]) -> Callable[[Column, Column], Column]:
-    def breaks(previous: Column, current: Column) -> Column:
-        gap = seconds_between(previous["timestamp_gps"], current["timestamp_gps"])
-        same = all_of(previous[name].eqNullSafe(current[name]) for name in constant)
-        return (gap > MAX_GAP_SECONDS) | ~same
-
-    return breaks
-
-
-def _km_from_previous() -> Column:
-    return geo.great_circle_m(F.col("previous"), geo.position()) / 1000
-
-
 def daily_usage(pings: DataFrame) -> DataFrame:
     """Per vehicle and day, the time tracked and standing, the lines served and the GPS distance."""
     same_day = F.col("previous.data_gps") == F.col("data_gps")
@@ -94,49 +75,46 @@ def in_service(pings: DataFrame) -> DataFrame:
 
 def trips(pings: DataFrame) -> DataFrame:
     """Each vehicle's stretches on one line and direction without a signal gap."""
-    route = ["linha", "sentido"]
-    track = in_service(pings).select(*PING_KEY, *route, "latitude", "longitude", "velocidade")
-    opens_trip = _change_or_gap(route)(F.col("previous"), F.struct("timestamp_gps", *route))
-    return (
-        runs_of(track, route)
-        .groupBy("id_veiculo", F.col("run_no").alias("trip_no"), *route)
-        .agg(
-            F.min("timestamp_gps").alias("started_at"),
-            F.max("timestamp_gps").alias("ended_at"),
-            F.count("*").alias("pings"),
-            F.sum(F.when(opens_trip, 0.0).otherwise(_km_from_previous())).alias("distance_km"),
-            F.avg("velocidade").alias("mean_speed"),
-        )
+    runs = Runs(
+        *PING_KEY,
+        constant=["linha", "sentido"],
+        max_gap_seconds=MAX_GAP_SECONDS,
+        figures={"velocidade": F.sum, "speeds": F.sum},
+        point=["latitude", "longitude"],
+        distance=geo.great_circle_m,
+    )
+    track = in_service(pings).withColumn("speeds", F.col("velocidade").isNotNull().cast("int"))
+    return runs.number(track).select(
+        "id_veiculo",
+        F.col("run_no").alias("trip_no"),
+        *runs.constant,
+        "started_at",
+        "ended_at",
+        F.col("rows").alias("pings"),
+        (F.col("length") / 1000).alias("distance_km"),
+        F.try_divide("velocidade", "speeds").alias("mean_speed"),
     )
 
 
 def episodes(pings: DataFrame, categories: Sequence[str] = ("parado", "rapido")) -> DataFrame:
     """Runs of two or more pings in which a vehicle stays in one of the speed categories."""
-    category = "categoria_velocidade"
-    track = pings.select(*PING_KEY, category, "linha", "ignicao", "velocidade")
-    return (
-        runs_of(track, [category])
-        .where(F.col(category).isin(*categories))
-        .groupBy("id_veiculo", "run_no", category)
-        .agg(
-            F.min("timestamp_gps").alias("started_at"),
-            F.max("timestamp_gps").alias("ended_at"),
-            F.min_by("linha", "timestamp_gps").alias("linha"),
-            F.count("*").alias("pings"),
-            F.count_if(F.col("ignicao") == 1).alias("ignition_on_pings"),
-            F.max("velocidade").alias("top_speed"),
-        )
-        .where("pings >= 2")
-        .select(
-            "id_veiculo",
-            "started_at",
-            "ended_at",
-            category,
-            "linha",
-            "pings",
-            "ignition_on_pings",
-            "top_speed",
-        )
+    runs = Runs(
+        *PING_KEY,
+        constant=["categoria_velocidade"],
+        max_gap_seconds=MAX_GAP_SECONDS,
+        figures={"linha": earliest, "ignition_on_pings": F.sum, "velocidade": F.max},
+    )
+    track = pings.withColumn("ignition_on_pings", F.col("ignicao").eqNullSafe(1).cast("int"))
+    found = runs.summarise(track, where=F.col("categoria_velocidade").isin(*categories))
+    return found.where("rows >= 2").select(
+        "id_veiculo",
+        "started_at",
+        "ended_at",
+        "categoria_velocidade",
+        "linha",
+        F.col("rows").alias("pings"),
+        "ignition_on_pings",
+        F.col("velocidade").alias("top_speed"),
     )
 
 

@@ -6,7 +6,7 @@ summaries are joined back on the partitioning that the rows already have. The ro
 once, and the results equal those of the plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,79 +22,33 @@ def time_slice(time: str) -> Column:
     return F.coalesce(window_number(F.col(time), SLICE_SECONDS), F.lit(0))
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of an ordered window up to the current row."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _values(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*[name for name in rows.columns if name not in keys])
-
-
-def _previous_in_slice(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Ruling out null keys here keeps Catalyst from adding that filter to only one side of the
-    later join, after which the two sides could no longer share this shuffle."""
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
-    return (
-        rows.where(all_of(F.col(key).isNotNull() for key in keys))
-        .withColumn("_slice", time_slice(time))
-        .repartition(*keys, "_slice")
-        .withColumn("previous", F.lag(_values(rows, keys)).over(in_slice))
-    )
-
-
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add `previous`, the non-key columns of the key's row before, or null for its first row.
 
     Keys and times must not be null.
     """
-    sliced = _previous_in_slice(rows, keys, time)
+    current = F.struct(*[name for name in rows.columns if name not in keys])
+    # Otherwise Catalyst adds this filter to one side of the join, and the two share no shuffle.
+    keyed = rows.where(all_of(F.col(key).isNotNull() for key in keys))
+    sliced = keyed.withColumn("_slice", time_slice(time)).repartition(*keys, "_slice")
+
     across_slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.max_by(_values(rows, keys), time).alias("_last"))
+        .agg(F.max_by(current, time).alias("_last"))
         .select(*keys, "_slice", F.lag("_last").over(across_slices).alias("_carried"))
     )
-    return sliced.join(carried, [*keys, "_slice"]).select(
-        *rows.columns, F.coalesce("previous", "_carried").alias("previous")
-    )
-
-
-def number_runs(
-    rows: DataFrame, keys: Sequence[str], time: str, breaks: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """Add `previous` and `run_no`, which counts each key's runs of consecutive rows from 1.
-
-    `breaks(previous, current)` gets two neighbouring rows as structs and says whether the second
-    starts a new run. Keys and times must not be null, and times must not repeat within a key.
-    """
-    current, previous = _values(rows, keys), F.col("previous")
-    starts_inside = F.when(previous.isNotNull() & breaks(previous, current), 1).otherwise(0)
-    sliced = _previous_in_slice(rows, keys, time).withColumn("_starts", starts_inside)
-
-    across_slices = Window.partitionBy(*keys).orderBy("_slice")
-    carried = F.col("_carried")
-    starts_at_edge = F.when(carried.isNull() | breaks(carried, F.col("_first")), 1).otherwise(0)
-    runs_so_far = F.sum(starts_at_edge + F.col("_starts")).over(_so_far(across_slices))
-    summaries = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(
-            F.min_by(current, time).alias("_first"),
-            F.max_by(current, time).alias("_last"),
-            F.sum("_starts").alias("_starts"),
-        )
-        .withColumn("_carried", F.lag("_last").over(across_slices))
-        .select(*keys, "_slice", "_carried", (runs_so_far - F.col("_starts")).alias("_first_run"))
-    )
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
     return (
-        sliced.withColumn("_starts", F.sum("_starts").over(_so_far(in_slice)))
-        .join(summaries, [*keys, "_slice"])
-        .select(
-            *rows.columns,
-            F.coalesce("previous", "_carried").alias("previous"),
-            (F.col("_first_run") + F.col("_starts")).alias("run_no"),
-        )
+        sliced.withColumn("previous", F.lag(current).over(in_slice))
+        .join(carried, [*keys, "_slice"])
+        .select(*rows.columns, F.coalesce("previous", "_carried").alias("previous"))
     )
 
 
@@ -120,14 +74,14 @@ def with_positions(
         .agg(F.sum(weight).alias("_size"))
         .select(
             "_slice",
-            (F.sum("_size").over(_so_far(across_slices)) - F.col("_size")).alias("_offset"),
+            (F.sum("_size").over(so_far(across_slices)) - F.col("_size")).alias("_offset"),
             F.sum("_size").over(whole_key).alias("total"),
         )
     )
 
     in_slice = Window.partitionBy("_slice").orderBy(*order)
     return (
-        sliced.withColumn("_before", F.sum(weight).over(_so_far(in_slice)) - weight)
+        sliced.withColumn("_before", F.sum(weight).over(so_far(in_slice)) - weight)
         .join(offsets, "_slice")
         .select(*rows.columns, (F.col("_offset") + F.col("_before")).alias("position"), "total")
     )

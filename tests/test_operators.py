@@ -2,7 +2,8 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import product
+from itertools import groupby, pairwise, product
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pinglake.operators import checks, graphs, ordered, percentiles, skew
 from pinglake.operators.batching import assign_batches
 from pinglake.operators.rows import upsert
+from pinglake.operators.runs import Runs, earliest
 from tests.support import at, frame, values
 
 
@@ -60,12 +62,31 @@ def test_previous_rows_equal_a_plain_lag(readings):
     assert values(found) == values(readings.withColumn("previous", plain))
 
 
-def test_runs_equal_a_plain_running_sum(readings):
-    track = Window.partitionBy("k").orderBy("t")
-    starts = F.lag("t").over(track).isNull() | ~F.lag("x").over(track).eqNullSafe(F.col("x"))
-    plain = readings.withColumn("run_no", F.sum(starts.cast("int")).over(track))
-    found = ordered.number_runs(readings, ["k"], "t", lambda a, b: ~a["x"].eqNullSafe(b["x"]))
-    assert values(found.drop("previous")) == values(plain)
+@pytest.mark.parametrize("max_gap_seconds", [None, 600])
+def test_runs_equal_those_of_one_loop_over_each_key(readings, max_gap_seconds):
+    expected = []
+    for key, track in groupby(values(readings.withColumn("y", F.minute("t"))), itemgetter(0)):
+        found, limit = [], timedelta(seconds=max_gap_seconds or 10**9)
+        for _, time, x, y in track:
+            if not found or x != found[-1][-1][1] or time - found[-1][-1][0] > limit:
+                found.append([])
+            found[-1].append((time, x, y))
+        for run_no, run in enumerate(found, start=1):
+            times, xs, ys = zip(*run)
+            length = sum(abs(b - a) for a, b in pairwise(ys))
+            next_at = found[run_no][0][0] if run_no < len(found) else None
+            summary = (times[0], times[-1], len(run), length, next_at, ys[0], max(ys))
+            expected.append((key, xs[0], *summary, run_no))
+
+    def distance(a, b):
+        return F.abs(b["y"] - a["y"])
+
+    figures = {"first": earliest, "top": F.max}
+    runs = Runs("k", "t", ["x"], max_gap_seconds, figures, ["y"], distance)
+    rows = readings.withColumns(dict.fromkeys(["y", *figures], F.minute("t")))
+    assert Counter(values(runs.number(rows))) == Counter(expected)
+    chosen = runs.summarise(rows, where=F.col("x") == 2)
+    assert Counter(values(chosen)) == Counter(run[:-1] for run in expected if run[1] == 2)
 
 
 def test_positions_equal_plain_row_numbers_also_for_a_null_key(readings):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pinglake.operators.ordered import with_previous
 from pinglake.operators.rows import on_days
+from pinglake.operators.runs import Runs
 from pinglake.plans import tables
 from pinglake.plans.inputs import read_base
 from pinglake.plans.metrics import build_metrics
@@ -82,6 +83,14 @@ def test_a_hot_vehicle_is_spread_over_tasks(spark, hot_pings):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_the_runs_of_a_hot_vehicle_are_spread_over_tasks(spark, hot_pings):
+    track = hot_pings.where("id_veiculo = 'hot'").withColumn("linha", F.second("timestamp_gps"))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        runs = Runs("id_veiculo", "timestamp_gps", ["linha"]).summarise(track, F.lit(True))
+        sizes = values(runs.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_a_large_day_and_line_is_written_by_several_tasks(spark, warehouse, hot_pings):
     rows = hot_pings.where("linha = 135 AND data_gps = '2024-03-01'")
     with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"):
