@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from pinglake.functions.times import seconds_between, window_number
 from pinglake.operators.ordered import with_previous
-from pinglake.plans.collection import batch_polls
-from pinglake.session import materialize
-from pinglake.sources.feed import POLL_COLUMNS, poll_statuses
+from pinglake.plans.collection import batch_polls, validate_polls
 
 _STATUSES = ("usable", "empty", "malformed", "failed")
 
@@ -16,7 +14,7 @@ def uptime(polls: DataFrame) -> DataFrame:
     """Per collector and day, its polls by status, those lost to expiry, and its longest outage."""
     group, time = ["collector_id", "capture_date"], F.col("timestamp_captura")
     capture_date = time.cast("date").alias("capture_date")
-    statuses = materialize(poll_statuses(polls).select(*POLL_COLUMNS, capture_date, "status"))
+    statuses = validate_polls(polls).select("*", capture_date)
 
     counts = statuses.groupBy(*group).agg(
         F.count("*").alias("polls"),

@@ -24,7 +24,8 @@ def rounded_mean(value: Column) -> Column:
     units = F.when(F.abs(number) < _EXACT_LIMIT, number.cast("bigint"))
     millionths = ((number - units) * _MILLION + F.signum(number) / 2).cast("bigint")
     total = F.try_sum(units).cast("decimal(19,0)") * _MILLION + F.sum(millionths)
-    exact = F.when(F.count(units) == F.count(value), _two_decimals(total, F.count(value) * _MILLION))
+    count = F.count(value)
+    exact = F.when(F.count(units) == count, _two_decimals(total, count * _MILLION))
     return F.coalesce(exact, F.round(F.avg(number), 2))
 
 

@@ -37,7 +37,8 @@ def _pair() -> Column:
 def _with_metres(legs: DataFrame, stations: DataFrame) -> DataFrame:
     located, entries = legs, stations.count()
     for end in ("from", "to"):
-        places = stations.select("station_id", geo.position()).toDF(f"{end}_station", f"{end}_place")
-        located = join_lookup(located, places, [f"{end}_station"], entries)
+        key = f"{end}_station"
+        places = stations.select("station_id", geo.position()).toDF(key, f"{end}_place")
+        located = join_lookup(located, places, [key], entries)
     metres = geo.great_circle_m(F.col("from_place"), F.col("to_place")) + START_AND_STOP_M
     return located.select(*legs.columns, metres.alias("metres"))

@@ -34,7 +34,9 @@ MOVE_ONE_IN = 5000
 MIN_RELATIVE_TRAFFIC = 0.25
 
 _ROUTE = ("linha", "sentido")
-_SHAPE = "linha bigint, sentido string, point_no int, latitude double, longitude double, pings bigint"
+_SHAPE = (
+    "linha bigint, sentido string, point_no int, latitude double, longitude double, pings bigint"
+)
 
 
 def route_shapes(pings: DataFrame) -> DataFrame:

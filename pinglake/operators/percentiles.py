@@ -16,7 +16,7 @@ _SLICES_PER_LOG_UNIT = 100
 
 
 def ranked_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and non-null value, with its `count`, first `position` and group `total`."""
+    """Per group and non-null value, its `count`, its first `position` and the group's `total`."""
     number = F.col(value).cast("double")
     slice_by = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _SLICES_PER_LOG_UNIT)
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()

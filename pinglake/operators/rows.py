@@ -38,19 +38,20 @@ def in_period(
     return rows
 
 
-def on_days(rows: DataFrame, time: str, days: Iterable[str]) -> DataFrame:
-    """The rows on some ISO dates, asked for as ranges of time so that scans can skip the rest."""
-    periods: list[tuple[datetime, datetime]] = []
-    for start in sorted(map(datetime.fromisoformat, days)):
-        end = datetime.combine(start, datetime.max.time())
-        if periods and start - periods[-1][1] == datetime.resolution:
-            start = periods.pop()[0]
-        periods.append((start, end))
-
-    def in_any(some: Sequence[tuple[datetime, datetime]]) -> Column:
+def on_days(rows: DataFrame, time: str, days: Iterable[int]) -> DataFrame:
+    """The rows on some days since 1970, asked for as ranges of time so that scans skip the rest."""
+    periods: list[range] = []
+    for day in sorted(days):
+        first = periods.pop().start if periods and periods[-1].stop == day else day
+        periods.append(range(first, day + 1))
+
+    def midnight(day: int) -> Column:
+        return F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz")
+
+    def in_any(some: Sequence[range]) -> Column:
         if len(some) > 1:
             return in_any(some[: len(some) // 2]) | in_any(some[len(some) // 2 :])
-        return F.col(time).between(*map(timestamp_literal, some[0]))
+        return (F.col(time) >= midnight(some[0].start)) & (F.col(time) < midnight(some[0].stop))
 
     return rows.where(in_any(periods)) if periods else rows.limit(0)
 

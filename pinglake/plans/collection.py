@@ -23,11 +23,15 @@ FEED_ZONE = "America/Sao_Paulo"
 _BATCH_FILE = r"\A(.+)/(\d{8}_\d{6})_collector(-?\d+)_batch(-?\d+)\.csv\z"
 
 
-def validate_polls(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Put failed and malformed polls in quarantine, and return the status of every poll."""
+def validate_polls(polls: DataFrame, quarantine: Warehouse | None = None) -> DataFrame:
+    """The status of every poll, stored so that later steps need not read the bodies again.
+
+    Failed and malformed polls replace those in the quarantine, if one is given.
+    """
     unreadable_body = F.when(F.col("vehicles").isNull(), F.col("payload"))
     statuses = materialize(poll_statuses(polls).withColumn("payload", unreadable_body))
-    warehouse.replace(REJECTED_POLLS, rejected_polls(statuses))
+    if quarantine:
+        quarantine.replace(REJECTED_POLLS, rejected_polls(statuses))
     return statuses.select(*POLL_COLUMNS, "status", "shape", "vehicles")
 
 
@@ -43,11 +47,6 @@ def batch_polls(statuses: DataFrame) -> DataFrame:
     )
 
 
-def poll_outcomes(polls: DataFrame) -> DataFrame:
-    """`batch_polls` for stored polls. Their statuses are kept, so that each body is read once."""
-    return batch_polls(materialize(poll_statuses(polls).select(*POLL_COLUMNS, "status")))
-
-
 def batch_files(polls: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One CSV file per complete batch, as file_id, file_path and csv_text.
 
@@ -83,9 +82,12 @@ def batch_files(polls: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def collect_polls(polls: DataFrame, landing: LandingFolders) -> int:
+def collect_polls(
+    polls: DataFrame, landing: LandingFolders, quarantine: Warehouse | None = None
+) -> int:
     """Land every complete batch that is not there yet, and return how many those were."""
-    return landing.land(batch_files(polls, poll_outcomes(polls)))
+    outcomes = batch_polls(validate_polls(polls, quarantine))
+    return landing.land(batch_files(polls, outcomes))
 
 
 def landed_batches(files: DataFrame) -> DataFrame:

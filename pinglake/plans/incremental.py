@@ -23,10 +23,8 @@ def _captured_after(threshold: datetime) -> Column:
     return F.col("etl_update_date") > timestamp_literal(threshold)
 
 
-def touched_days(staged: DataFrame) -> list[str]:
-    """The GPS dates of the complete rows."""
-    complete = staged.where(base.is_complete())
-    return distinct_partitions(complete, F.col("timestamp_gps").cast("date"))
+def _gps_day() -> Column:
+    return F.col("timestamp_gps").cast("date")
 
 
 def newest_capture(warehouse: Warehouse, table: Table) -> datetime | None:
@@ -55,8 +53,9 @@ def upsert_metrics(warehouse: Warehouse, staged: DataFrame, run_no: int) -> None
     """
     threshold = newest_capture(warehouse, tables.METRICS_BY_RUN)
     if threshold is not None:
-        days = touched_days(staged.where(_captured_after(threshold)))
-        staged = on_days(staged, "timestamp_gps", days)
+        newer = staged.where(_captured_after(threshold) & base.is_complete())
+        days = distinct_partitions(newer, F.unix_date(_gps_day()))
+        staged = on_days(staged, "timestamp_gps", map(int, days))
     groups = build_metrics(base.build_base(staged)).withColumn("run_no", F.lit(run_no))
     upsert_newer_groups(warehouse, tables.METRICS_BY_RUN, groups, threshold)
 
@@ -74,7 +73,8 @@ def merge_into_base(
     tie_break: Sequence[str] = base.BY_RECORD_ID,
 ) -> list[str]:
     """Merge one load into the stored days that it touches, and return those days."""
-    table, days = merged_base_table(tie_break), touched_days(staged)
+    table = merged_base_table(tie_break)
+    days = distinct_partitions(staged.where(base.is_complete()), _gps_day())
     arrivals = base.enrich(base.complete_pings(staged)).withColumn("load_no", F.lit(load_no))
 
     def best_versions(stored: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def process_feed(
     polls: DataFrame, landing: LandingFolders, warehouse: Warehouse, reading: Reading = STRICT
 ) -> DataFrame:
     """The whole flow: land the polls, build and check the layers, and return the metrics table."""
-    landed = collect_polls(polls, landing)
+    landed = collect_polls(polls, landing, quarantine=warehouse)
     log.info("landed %d new batches", landed)
     metrics = build_layers(landing, warehouse, reading)
     check_warehouse(warehouse)

@@ -48,7 +48,8 @@ def poll_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which batch each usable poll joins, or whether it expires or is still held."""
-    return collection.poll_outcomes(read_dataset(spark, data_dir, "feed_polls"))
+    polls = read_dataset(spark, data_dir, "feed_polls")
+    return collection.batch_polls(collection.validate_polls(polls))
 
 
 def collect_polls_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:

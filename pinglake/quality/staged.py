@@ -30,7 +30,8 @@ def rejected_records(staged: DataFrame) -> DataFrame:
 def reconcile(staged: DataFrame) -> DataFrame:
     """Per load date, the staged rows split by the step at which they stop counting."""
     load_date = F.col("loaded_at").cast("date").alias("load_date")
-    records = staged.groupBy(load_date, "record_id", base.is_complete().alias("is_complete")).count()
+    is_complete = base.is_complete().alias("is_complete")
+    records = staged.groupBy(load_date, "record_id", is_complete).count()
     arrived = records.groupBy("load_date").agg(
         F.sum("count").alias("staged_rows"),
         F.sum(F.col("count") - 1).alias("repeated"),

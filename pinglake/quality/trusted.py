@@ -53,7 +53,7 @@ def orphan_values(base: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
             F.lit(name).alias("column_name"), F.col(name).cast("string").alias("orphan_value")
         )
 
-    known = union_all(table.select(labelled(name).alias("entry")) for name, table in parents.items())
+    known = union_all(rows.select(labelled(name).alias("entry")) for name, rows in parents.items())
     return (
         base.select("timestamp_gps", F.inline(F.array(*map(labelled, parents))))
         .where(F.col("orphan_value").isNotNull())
@@ -70,7 +70,8 @@ def orphan_values(base: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
 def normalised_text(base: DataFrame, columns: Sequence[str] = ("sentido", "placa")) -> DataFrame:
     """Each ping's text columns in normal spelling, and whether that `changed` any."""
     normal = [normalise(F.col(name)).alias(name) for name in columns]
-    return base.select(*PING_KEY, *normal, (F.struct(*normal) != F.struct(*columns)).alias("changed"))
+    changed = F.struct(*normal) != F.struct(*columns)
+    return base.select(*PING_KEY, *normal, changed.alias("changed"))
 
 
 def compare_metrics(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

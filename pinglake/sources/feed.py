@@ -26,11 +26,15 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
-# A known key whose number the JSON reader would respell, such as 1.50 to 1.5.
-_RESPELT_NUMBER = (
-    rf'("(?:{"|".join(FEED_KEYS.values())})"\s*+:\s*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)"
-)
+# The JSON reader respells numbers of this form, such as 1.50 to 1.5, so they are quoted first.
+_FRACTIONAL = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)"
+
+# The text up to the next such number under a known key, and that number. Hopping from colon to
+# colon is about twice as fast as trying the keys at every character.
+_TO_COLON = r"(?>[^:]*):"
+_ENDS_IN_KNOWN_KEY = rf'[^:]*"(?:{"|".join(FEED_KEYS.values())})"\s*+:'
+_PASSED_OVER = rf"(?:{_TO_COLON}(?!\s*+{_FRACTIONAL})|(?!{_ENDS_IN_KNOWN_KEY}){_TO_COLON})*+"
+_RESPELT_NUMBER = rf"\G({_PASSED_OVER}{_TO_COLON}\s*+)({_FRACTIONAL})"
 
 
 def poll_statuses(polls: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -99,8 +100,8 @@ class Warehouse:
         return self.spark.readStream.schema(table.schema).parquet(self.path(table))
 
     def describe(self, table: Table) -> dict:
-        """The descriptions of the table and its columns, as stored with its files."""
-        return json.loads(self._folder(table).read_text(DESCRIPTION_FILE))
+        """The table's descriptions and partition column, as stored with its files."""
+        return _read_note(self._folder(table), DESCRIPTION_FILE)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return it as stored."""
@@ -110,6 +111,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
+        self._require_layout(table)
         self._save(table, _writer(table, rows).mode("append"))
 
     def replace_partitions(
@@ -119,6 +121,7 @@ class Warehouse:
 
         This is for rows that a rerun can compute again without the table.
         """
+        self._require_layout(table)
         folder, outdated = self._folder(table), self._stored(table, partitions)
         for name in outdated:
             folder.write_text(f"{name}/{_OUTDATED_MARK}", "")
@@ -150,14 +153,17 @@ class Warehouse:
 
     def recover(self, table: Table) -> None:
         """Undo the table's last `revise_partitions` if it was stopped midway."""
-        text = self._journal(table).read_text(_PENDING_FILE)
-        # A note that was cut off means that the table itself was not touched yet.
-        if text.endswith("}"):
-            pending = json.loads(text)
+        pending = _read_note(self._journal(table), _PENDING_FILE)
+        if pending:
             before = self._saved_rows(table, pending["saved"])
             self.replace_partitions(table, before, pending["partitions"])
             self._close_journal(table)
 
+    def _require_layout(self, table: Table) -> None:
+        stored = self.describe(table).get("partition_by", table.partition_by)
+        if stored != table.partition_by:
+            raise ValueError(f"another job keeps {self.path(table)}, partitioned by {stored}")
+
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, self.path(table))
 
@@ -182,13 +188,30 @@ class Warehouse:
     def _save(self, table: Table, writer: DataFrameWriter) -> None:
         writer.parquet(self.path(table))
         columns = {field.name: field.metadata["comment"] for field in table.columns}
-        text = json.dumps({"description": table.description, "columns": columns}, indent=2)
-        self._folder(table).write_text(DESCRIPTION_FILE, text)
+        note = {
+            "description": table.description,
+            "partition_by": table.partition_by,
+            "columns": columns,
+        }
+        self._folder(table).write_text(DESCRIPTION_FILE, json.dumps(note, indent=2))
+
+
+def _read_note(folder: Folder, name: str) -> dict:
+    """A small JSON file. One that is missing, cleared or cut off by a stop says nothing."""
+    try:
+        return json.loads(folder.read_text(name))
+    except json.JSONDecodeError:
+        return {}
+
+
+@cache
+def _described(field: StructField) -> Column:
+    return F.col(field.name).cast(field.dataType).alias(field.name, metadata=field.metadata)
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     """A writer of few, large, sorted files. Rebalancing splits a large day or line over tasks."""
-    rows = rows.to(table.schema)
+    rows = rows.select(*map(_described, table.columns))
     partition = [table.partition_by] if table.partition_by else []
     if partition:
         rows = rows.hint("rebalance", *partition, *table.cluster_by[:1])

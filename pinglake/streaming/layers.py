@@ -17,6 +17,7 @@ from pinglake.sources.warehouse import Table, Warehouse, column
 from pinglake.streaming.runtime import DEFAULT_CADENCE, by_increment, start_handler, write_increment
 
 STAGING = by_increment(tables.STAGING_FROM_FILES)
+LOADED_PINGS = replace(STAGING, name="loaded_pings")
 REJECTED_POLLS = by_increment(tables.REJECTED_POLLS)
 
 LEDGER = by_increment(
@@ -97,7 +98,7 @@ def start_file_loader(
     """Append each landed file to staging once, whatever its folder, and note it in the ledger."""
 
     def handle(arrivals: DataFrame, increment: int) -> None:
-        staged = write_increment(warehouse, STAGING, stage_files(arrivals, reading), increment)
+        staged = write_increment(warehouse, LOADED_PINGS, stage_files(arrivals, reading), increment)
         stored = staged.groupBy("file_id").agg(
             F.count("*").alias("staged_rows"),
             F.count_if(base.is_complete()).alias("complete_rows"),

@@ -1,5 +1,7 @@
 """Polls batched by the clock: each ping's last version per collector and ten-minute window."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,7 @@ POLL_WINDOWS = Table(
         column("batch_stamp", "string", "The window's start as yyyyMMdd_HHmmss."),
         *REJECTED_POLLS.pick("poll_id"),
         *(
-            field if field.name in PING_KEY else column(field.name, "string", "As the feed sent it.")
+            field if field.name in PING_KEY else column(field.name, "string", "The feed's text.")
             for field in STAGING.pick(*PING_FIELDS)
         ),
         *REJECTED_POLLS.pick("timestamp_captura"),
@@ -33,6 +35,7 @@ POLL_WINDOWS = Table(
     ),
     partition_by="window_date",
 )
+REJECTED_WINDOW_POLLS = replace(REJECTED_POLLS, name="window_polls")
 
 _KEYS = ("window", "collector_id", *PING_KEY)
 
@@ -45,7 +48,7 @@ def start_poll_windows(
     rejected = feed.rejected_polls(feed.poll_statuses(polls))
     return [
         runtime.start_appending(finished, warehouse, POLL_WINDOWS, every),
-        runtime.start_appending(rejected, warehouse, REJECTED_POLLS, every),
+        runtime.start_appending(rejected, warehouse, REJECTED_WINDOW_POLLS, every),
     ]
 
 

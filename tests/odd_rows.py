@@ -7,6 +7,7 @@ from random import Random
 
 from pinglake.schema import LANDING_COLUMNS
 from pinglake.sources.csv_records import HEADER
+from tests.support import pings
 
 # Tracks begin just before midnight, a clock change in São Paulo, the epoch and a load cut.
 STARTS = (
@@ -55,6 +56,8 @@ def _staged_pings(random: Random) -> list[dict]:
                 time += timedelta(seconds=random.choice((0, 0.25, 30, 60, 60, 300, 600, 601, 1500)))
                 stop = (stop + random.choice((0, 0, 1))) % len(STATIONS)
                 rows.append(_staged_ping(random, vehicle, time, *STATIONS[stop][2:]))
+    for time in (datetime(1000, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31, 23, 59)):
+        rows.append(pings({})[0] | {"timestamp_gps": time})
     random.shuffle(rows)
     rows = [row | {"record_id": n} for n, row in enumerate(rows)]
     return rows + rows[:20] + rows[:1] * 100

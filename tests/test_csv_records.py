@@ -6,6 +6,7 @@ The broken files are made up for the tests.
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pinglake.schema import LANDING_COLUMNS
 from pinglake.sources import csv_records
@@ -87,6 +88,14 @@ def test_bad_records_are_counted_without_the_header(spark, texts):
     assert values(counts) == list(enumerate(read_slowly(text)[1:].count(None) for text in texts))
 
 
+def test_any_text_survives_writing_and_reading(spark, texts):
+    others = [None] * (WIDTH - 3)
+    rows = [(n, text or None, text or None, *others, "end") for n, text in enumerate(texts)]
+    csv_text = F.concat(F.lit(HEADER + "\n"), csv_records.record_text()).alias("csv_text")
+    files = frame(spark, "raw_pings", rows).select("record_id", csv_text)
+    assert values(csv_records.scan_by_position(files).drop("record_no")) == rows
+
+
 def test_a_very_long_field_is_read_whole(spark):
     sign = 'a "b",\n' * 100_000
     quoted = '"' + sign.replace('"', '""') + '"'

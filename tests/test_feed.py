@@ -87,6 +87,31 @@ def test_values_keep_their_json_text(spark):
     }
 
 
+def test_fields_agree_with_a_json_parser_that_keeps_numbers_as_text(spark):
+    random = Random(2)
+    keys = ["linha", "latitude", "placa", "other", 'a\\"linha', "a:linha"]
+    texts = ["1.50", "-0", "-0.0", "2E3", "17", "1e-07", "false", "null", '"a:1.50"', '"\\":1.0"']
+
+    def vehicle() -> str:
+        colon = random.choice((":", ": ", " \n:\t"))
+        entries = [f'"{random.choice(keys)}"{colon}{random.choice(texts)}' for _ in range(5)]
+        return "{" + ",".join(entries) + "}"
+
+    def known_values(body: str) -> list[str | None]:
+        [found] = json.loads(body, parse_float=str, parse_int=str)
+        return ["false" if found.get(key) is False else found.get(key) for key in keys[:3]]
+
+    bodies = [f"[{vehicle()}]" for _ in range(1000)]
+    expected = [(n, *known_values(body)) for n, body in enumerate(bodies)]
+    assert values(feed.flatten_polls(polls_of(spark, *bodies)), "poll_id", *keys[:3]) == expected
+
+
+def test_a_very_long_poll_is_read_whole(spark):
+    body = json.dumps([*({"codigo": n} for n in range(50_000)), {"latitude": 1e-07}])
+    pings = feed.flatten_polls(polls_of(spark, body))
+    assert values(pings.selectExpr("count(*) AS n", "max(latitude) AS y")) == [(50_001, "1e-07")]
+
+
 def test_a_poll_keeps_the_first_of_each_vehicle_and_instant(spark):
     noon = 1_709_294_400_000
     listed = [("A", noon), ("A", str(noon)), ("a", noon), ("A", noon + 1), (None, -1), ("", "now")]

@@ -9,7 +9,7 @@ from pinglake.plans import collection, jobs, queries, tables
 from pinglake.plans.staging import Reading
 from pinglake.sources.csv_records import HEADER, BadRecordBudgetExceeded
 from pinglake.sources.landing import last_run_start, run_day
-from tests.support import files_under, frame, land_file, poll, rows_of, values
+from tests.support import NOON, files_under, frame, land_file, poll, rows_of, values
 
 SUNDAY, MONDAY = date(2024, 1, 7), date(2024, 1, 8)
 
@@ -105,7 +105,8 @@ def test_a_backfill_compacts_small_files_and_can_be_repeated(landing, warehouse)
         land_file(landing, f"2024/01/06/{n}.csv", RECORDS, LANDED_AT)
     jobs.backfill_staging(landing, warehouse)
     history = jobs.backfill_staging(landing, warehouse)
-    assert values(history.groupBy("capture_date").count()) == [(date(2024, 1, 6), 12), (SUNDAY, 108)]
+    per_date = history.groupBy("capture_date").count()
+    assert values(per_date) == [(date(2024, 1, 6), 12), (SUNDAY, 108)]
     assert len(history.inputFiles()) == 2
 
 
@@ -126,10 +127,12 @@ def test_a_batch_is_landed_once_and_reads_back_unchanged(spark, landing):
 
 
 def test_processing_the_feed_twice_doubles_nothing(spark, landing, warehouse):
-    polls = frame(spark, "feed_polls", [poll(n, 60 * n) for n in range(25)])
+    broken = (99, 1, NOON, "<html>", None)
+    polls = frame(spark, "feed_polls", [broken, *(poll(n, 60 * n) for n in range(25))])
     for _ in range(2):
         assert values(jobs.process_feed(polls, landing, warehouse), "total_registros") == [20]
     assert landing.files().count() == 2
+    assert values(warehouse.read(tables.REJECTED_POLLS), "poll_id", "payload") == [(99, "<html>")]
     assert warehouse.read(tables.STAGING).count() == 20
     assert values(warehouse.read(tables.CHECK_RESULTS), "passed") == [True] * 17
 

@@ -36,7 +36,8 @@ def test_batches_equal_those_of_one_collector_loop(spark, size, chunk_events):
     random, clocks, events = Random(size), Counter(), []
     for event_id in random.sample(range(3000), 3000):
         key = random.choice((0, 0, random.randrange(60)))
-        clocks[key] += random.choice((0, 0.5, 60, 60, 60, 60, 60, 120, random.choice((1, 600, 601))))
+        pause = random.choice((1, 600, 601))
+        clocks[key] += random.choice((0, 0.5, 60, 60, 60, 60, 60, 120, pause))
         events.append((key, at(clocks[key]), event_id))
     rows = frame(spark, "k bigint, t timestamp_ntz, n bigint", events)
     batched = assign_batches(rows, "k", "t", "n", size, 600, chunk_events)
@@ -159,7 +160,8 @@ def test_shortest_paths_equal_floyd_warshall(spark, edges_per_task):
 
 
 def test_each_check_counts_its_own_failures(spark):
-    rows = frame(spark, "a int, b string", [(1, "x"), (1, "y"), (None, None), (None, "z"), (9, "x")])
+    pairs = [(1, "x"), (1, "y"), (None, None), (None, "z"), (9, "x")]
+    rows = frame(spark, "a int, b string", pairs)
     declared = [
         checks.NotNull("a"),
         checks.AcceptedValues("b", ("x", "y")),

@@ -52,10 +52,11 @@ def test_metrics_prune_filter_and_thin_out_repeats_before_shuffling(spark, data_
 
 def test_the_days_of_an_incremental_run_reach_the_scan(spark, data_dir, plan_of):
     staged = read_dataset(spark, data_dir, "staged_pings")
-    days = ["2024-03-01", "1970-01-01", "2024-02-29", "9999-12-31"]
+    days = [19783, 0, 19782, 3_000_000]
     chosen = on_days(staged, "timestamp_gps", days)
     assert plan_of(chosen).count("GreaterThanOrEqual(timestamp_gps") == 3
-    assert chosen.count() == staged.where(F.col("timestamp_gps").cast("date").isin(days)).count()
+    plainly = staged.where(F.unix_date(F.col("timestamp_gps").cast("date")).isin(days))
+    assert chosen.count() == plainly.count() > 0
 
 
 @pytest.mark.parametrize("name", ["poll_flatten", "csv_realign_by_header", "safe_typing"])
@@ -94,5 +95,5 @@ def test_the_runs_of_a_hot_vehicle_are_spread_over_tasks(spark, hot_pings):
 def test_a_large_day_and_line_is_written_by_several_tasks(spark, warehouse, hot_pings):
     rows = hot_pings.where("linha = 135 AND data_gps = '2024-03-01'")
     with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"):
-        warehouse.replace(tables.BASE, rows)
+        warehouse.replace(tables.BASE, rows.to(tables.BASE.schema))
     assert len(files_under(warehouse.path(tables.BASE))) > 1

@@ -73,7 +73,7 @@ def test_files_are_staged_once_whatever_their_folder(landing, warehouse):
     with stopped_while_writing(layers.LEDGER):
         load()
     load()
-    assert values(warehouse.read(layers.STAGING), "id_veiculo") == ["A", "C", "D"]
+    assert values(warehouse.read(layers.LOADED_PINGS), "id_veiculo") == ["A", "C", "D"]
     ledger = values(warehouse.read(layers.LEDGER), "staged_rows", "bad_records")
     assert ledger == [(0, 0), (1, 0), (2, 1)]
 

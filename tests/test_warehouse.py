@@ -42,6 +42,7 @@ def test_replacing_leaves_only_the_new_rows_sorted_and_described(warehouse, coun
     assert "The count." in str(stored.metadata.metadata)
     assert warehouse.describe(COUNTS) == {
         "description": "A table's description.",
+        "partition_by": "day",
         "columns": {"day": "The day.", "n": "The count."},
     }
 
@@ -54,6 +55,12 @@ def test_named_partitions_are_replaced_or_emptied_and_others_stay(warehouse, cou
     assert files_under(f"{warehouse.path(COUNTS)}/day=1") == untouched
 
 
+def test_partitions_are_not_mixed_into_a_table_of_another_layout(warehouse, counts):
+    warehouse.replace(replace(COUNTS, partition_by=None), counts((1, 1)))
+    with pytest.raises(ValueError, match="another job keeps"):
+        warehouse.replace_partitions(COUNTS, counts((2, 2)))
+
+
 @pytest.mark.parametrize("before", [[(1, 1), (2, 2)], []])
 def test_a_revision_that_stopped_between_two_swaps_is_undone(warehouse, counts, before):
     def add_ten(stored):
@@ -90,17 +97,28 @@ def test_publishing_never_drops_a_managed_table(spark, warehouse, counts):
     assert values(spark.table("default.counts")) == [(1, 1)]
 
 
-def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark, tmp_path, monkeypatch):
-    def get(self, key, *default, get=type(spark.conf).get):
-        return str(tmp_path) if key == session.SHARED_FOLDER_SETTING else get(self, key, *default)
+@pytest.fixture
+def name_shared_folder(spark, monkeypatch):
+    """Stands in for the cluster's setting, which a running session cannot change."""
+
+    def name(folder: str | None, get=spark.conf.get) -> None:
+        def setting(key: str, *default):
+            return folder if key == "spark.checkpoint.dir" else get(key, *default)
+
+        monkeypatch.setattr(spark.conf, "get", setting)
+
+    return name
+
 
-    monkeypatch.setattr(type(spark.conf), "get", get)
+def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark, tmp_path, name_shared_folder):
+    name_shared_folder(str(tmp_path))
     assert values(session.materialize(spark.range(3)), "id") == [0, 1, 2]
     assert files_under(tmp_path)
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch, name_shared_folder):
+    name_shared_folder(None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    with pytest.raises(RuntimeError, match=session.SHARED_FOLDER_SETTING):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(spark)
