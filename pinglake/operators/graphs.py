@@ -88,6 +88,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:
+    """Label nodes with their component's lowest, which a retried task finds again."""
+
     def union_find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parent = {}
 
@@ -99,7 +101,8 @@ def _label_small_graph(edges: DataFrame) -> DataFrame:
 
         for frame in frames:
             for a, b in zip(frame["a"], frame["b"]):
-                parent[root(a)] = root(b)
+                lower, higher = sorted((root(a), root(b)))
+                parent[higher] = lower
         if parent:
             yield pd.DataFrame({"node": list(parent), "component": list(map(root, parent))})
 

@@ -65,7 +65,7 @@ def with_positions(
     Null keys are equal.
     """
     weight = F.lit(1) if weight is None else weight
-    sliced = rows.withColumn("_slice", F.struct(*keys, slice_by.alias("_no"))).repartition("_slice")
+    sliced = rows.withColumn("_slice", F.struct(*keys, slice_by.alias("_no")))
 
     across_slices = Window.partitionBy(*[f"_slice.{key}" for key in keys]).orderBy("_slice._no")
     whole_key = across_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.operators.ordered import with_positions
+from pinglake.operators.ordered import so_far
+from pinglake.operators.skew import join_lookup
+from pinglake.session import materialize
 
-# A stratum is ranked in 2 ** _SLICE_BITS ranges of the hash.
-_SLICE_BITS = 12
+# A stratum is counted in 2 ** _RANGE_BITS ranges of the hash.
+_RANGE_BITS = 10
 
 
 def stratified_sample(
@@ -17,17 +19,28 @@ def stratified_sample(
     """Draw one in `one_in` rows of each stratum, rounded up, with `stratum_rows` and `weight`.
 
     The rows with the lowest seeded hash of their unique key are drawn, so the draw does not depend
-    on the input's order or split, and a retried task draws the same rows.
+    on the input's order or split, and a retried task draws the same rows. Counts per range of the
+    hash show which ranges hold them, and only the rows in those are shuffled.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *row_key))
-    slice_by = F.shiftright("_hash", 64 - _SLICE_BITS)
-    quota = F.call_function("div", F.col("total") + (one_in - 1), F.lit(one_in))
+    number = F.shiftright("_hash", 64 - _RANGE_BITS).alias("_no")
+    hashed = hashed.withColumn("_range", F.struct(*strata, number))
+
+    stratum = Window.partitionBy(*[f"_range.{name}" for name in strata])
+    before = F.sum("count").over(so_far(stratum.orderBy("_range._no"))) - F.col("count")
+    quota = F.call_function("div", F.col("stratum_rows") + (one_in - 1), F.lit(one_in))
+    ranges = materialize(
+        hashed.groupBy("_range")
+        .count()
+        .withColumns({"_before": before, "stratum_rows": F.sum("count").over(stratum)})
+        .where(F.col("_before") < quota)
+        .drop("count")
+    )
+
+    in_range = F.row_number().over(Window.partitionBy("_range").orderBy("_hash", *row_key))
     return (
-        with_positions(hashed, strata, ["_hash", *row_key], slice_by)
-        .where(F.col("position") < quota)
-        .select(
-            *rows.columns,
-            F.col("total").alias("stratum_rows"),
-            (F.col("total") / quota).alias("weight"),
-        )
+        join_lookup(hashed, ranges, ["_range"], ranges.count())
+        .withColumn("_place", F.col("_before") + in_range)
+        .where(F.col("_place") <= quota)
+        .select(*rows.columns, "stratum_rows", (F.col("stratum_rows") / quota).alias("weight"))
     )

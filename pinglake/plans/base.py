@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.functions.casts import finite, is_finite
-from pinglake.functions.times import to_zone, whole_seconds_between
+from pinglake.functions.times import timestamp_literal, to_zone, whole_seconds_between
 from pinglake.operators.rows import all_of, keep_first
 from pinglake.plans.tables import BASE
 from pinglake.schema import PING_TYPES, REQUIRED_FIELDS
@@ -131,6 +131,13 @@ def build_base(staged: DataFrame, tie_break: Sequence[str] = BY_RECORD_ID) -> Da
     return enrich(latest_versions(staged, tie_break)).selectExpr(*BASE.column_names)
 
 
+def preview(staged: DataFrame, rows: int) -> DataFrame:
+    """Any few base rows. All versions of a ping share its time, so a few instants are enough."""
+    instants = staged.where(is_complete()).select("timestamp_gps").distinct().take(rows)
+    is_shown = F.col("timestamp_gps").isin([timestamp_literal(time) for (time,) in instants])
+    return build_base(staged.where(is_shown)).limit(rows)
+
+
 def valid_pings(base: DataFrame) -> DataFrame:
     """The base rows inside the service area.
 

@@ -99,7 +99,7 @@ def base_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def base_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """Any few rows of the base layer."""
-    return read_base(spark, data_dir).limit(rows)
+    return base.preview(read_dataset(spark, data_dir, "staged_pings"), rows)
 
 
 def service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

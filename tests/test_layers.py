@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from pinglake.plans import collection, jobs, queries, tables
+from pinglake.plans.base import preview
 from pinglake.plans.staging import Reading
 from pinglake.sources.csv_records import HEADER, BadRecordBudgetExceeded
 from pinglake.sources.landing import last_run_start, run_day
-from tests.support import NOON, files_under, frame, land_file, poll, rows_of, values
+from tests.support import NOON, files_under, frame, land_file, pings, poll, rows_of, values
 
 SUNDAY, MONDAY = date(2024, 1, 7), date(2024, 1, 8)
 
@@ -143,6 +144,12 @@ def test_a_preview_shows_ten_different_base_rows(spark, odd_dir):
     assert len({base.index(row) for row in shown}) == len(shown) == 10
 
 
+@pytest.mark.parametrize("vehicles", ["", "AAB"])
+def test_a_preview_of_fewer_rows_shows_them_all(spark, vehicles):
+    staged = frame(spark, "staged_pings", pings(*[{"id_veiculo": code} for code in vehicles]))
+    assert values(preview(staged, 10), "id_veiculo") == sorted(set(vehicles))
+
+
 def test_the_catalog_lists_every_column_of_the_three_layers(spark, odd_dir):
     listed = queries.layer_catalog(spark, odd_dir)
     assert values(listed, "layer", "column_name", "data_type") == sorted(
