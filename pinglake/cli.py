@@ -132,6 +132,12 @@ class Commands:
         return reader.schema(SCHEMAS[name]).parquet(path)
 
 
+def _settings(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
+
+
 def _polls(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--polls", help="Parquet table of stored polls")
@@ -220,7 +226,7 @@ def build_parser() -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), _summary(command)
         command_parser = commands.add_parser(name, help=summary, description=summary)
         command_parser.set_defaults(command=command)
-        for add_options in option_groups:
+        for add_options in (*option_groups, _settings):
             add_options(command_parser)
     return parser
 
@@ -230,4 +236,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pinglake").setLevel(logging.INFO)
-    return options.command(Commands(create_session(), options)) or 0
+    settings = dict(setting.partition("=")[::2] for setting in options.conf)
+    return options.command(Commands(create_session(settings=settings), options)) or 0
