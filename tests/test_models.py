@@ -85,7 +85,7 @@ def test_guessed_lines_beat_the_commonest_line(spark, large_dir, valid):
 def test_predictions_are_null_only_without_training_rows(spark, odd_dir, query):
     trained = values(query(spark, odd_dir), PREDICTIONS[query])
     assert trained and all(map(math.isfinite, trained))
-    assert set(values(query(spark, odd_dir, datetime(1900, 1, 1)), PREDICTIONS[query])) == {None}
+    assert set(values(query(spark, odd_dir, datetime.min), PREDICTIONS[query])) == {None}
 
 
 @pytest.mark.parametrize("query", [*PREDICTIONS, *UNSUPERVISED])
