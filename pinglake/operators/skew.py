@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +51,14 @@ def with_group_totals(
     totals: Sequence[Column] = (),
     min_rows: int = 1,
     hot_rows: int = HOT_ROWS,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """The rows of groups with at least `min_rows`, each with aggregates of its whole group.
 
     The totals of hot groups are broadcast, so their rows are never shuffled. Null keys are equal.
     """
     keyed = rows.withColumn("_group", F.struct(*keys))
-    groups = materialize(
+    groups = store(
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_rows"), *totals)
         .where(F.col("_rows") >= min_rows)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python call site of every column expression makes plans slow to build.
@@ -48,10 +50,48 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table outlives lost executors, and later joins are planned on its real size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Steps:
+    """The intermediate tables of one computation. It removes only tables that it wrote."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for a table that the computation's result will not read."""
+        path = scratch_folder(self._spark, "step")
+        table = _written(rows, path)
+        self._paths[table] = path
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned and that nothing will read again."""
+        settings = self._spark._jsc.hadoopConfiguration()
+        for table in tables:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
+            path.getFileSystem(settings).delete(path, True)
+
+    def free_all(self) -> None:
+        self.free(*self._paths)
+
+
+@contextmanager
+def intermediate_steps(spark: SparkSession) -> Iterator[Steps]:
+    """A block that frees shuffle files after each action, and its stored tables at its end."""
+    steps = Steps(spark)
+    try:
+        with setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+            yield steps
+    finally:
+        steps.free_all()
 
 
 @contextmanager

@@ -32,12 +32,17 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of text so that every core has a share to parse.
+    """Read a table of text so that every core has a share to parse."""
+    return for_every_core(read_dataset(spark, data_dir, name))
 
-    Such text compresses so well that a table with plenty of work can have only a few splits. Only
-    then are its rows shuffled.
+
+def for_every_core(scan: DataFrame) -> DataFrame:
+    """A scan of text in enough partitions to keep all cores busy.
+
+    Text compresses so well that a table with plenty of work can have only a few splits. Only then
+    are its rows shuffled.
     """
-    rows, cores = read_dataset(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() * 2 > cores:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() * 2 > cores:
+        return scan
+    return scan.repartition(cores, scan.columns[0])
