@@ -4,10 +4,12 @@ A piece of text starts as one symbol per byte, and every merge makes it one shor
 merges only the distinct chunks of its texts and sums their counts, so nothing is shuffled.
 """
 
-import heapq
 import json
 import re
+import string
 from collections.abc import Mapping
+from heapq import heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,10 @@ from pinglake.llm.words import WHITE_SPACE, pieces, sums_between, text_function,
 # Every white space character beyond ASCII begins with one of these bytes in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+# A chunk like this is one piece, in which only the space is spelt by another symbol.
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+_SPACE_SYMBOL = "Ġ"
+
 # A worker remembers the counts of so many chunks of up to so many bytes: about 80 MB.
 _REMEMBERED_CHUNKS = 650_000
 _REMEMBERED_BYTES = 64
@@ -54,24 +60,26 @@ def merged_length(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
     Symbols form a linked list and ranked pairs wait in a heap. An entry whose symbols have changed
     since it was pushed is skipped when it comes up.
     """
-    size = len(piece)
+    size, rank_of = len(piece), ranks.get
     symbols = [*piece, None]
-    before, after = list(range(-1, size)), list(range(1, size + 2))
-    heap = [(ranks[pair], at) for at, pair in enumerate(zip(piece, piece[1:])) if pair in ranks]
-    heapq.heapify(heap)
+    before, after = [*range(-1, size)], [*range(1, size + 2)]
+    first_ranks = enumerate(map(rank_of, pairwise(piece)))
+    heap = sorted([(rank, left) for left, rank in first_ranks if rank is not None])
     merges = 0
     while heap:
-        rank, left = heapq.heappop(heap)
+        rank, left = heappop(heap)
         right = after[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
+        if symbols[left] is None or rank_of((symbols[left], symbols[right])) != rank:
             continue
-        symbols[left], symbols[right] = symbols[left] + symbols[right], None
-        after[left] = after[right]
-        before[after[left]] = left
+        merged = symbols[left] = symbols[left] + symbols[right]
+        symbols[right] = None
+        preceding, following = before[left], after[right]
+        after[left], before[following] = following, left
         merges += 1
-        for first, second in ((before[left], left), (left, after[left])):
-            if (pair := (symbols[first], symbols[second])) in ranks:
-                heapq.heappush(heap, (ranks[pair], first))
+        if (rank := rank_of((symbols[preceding], merged))) is not None:
+            heappush(heap, (rank, preceding))
+        if (rank := rank_of((merged, symbols[following]))) is not None:
+            heappush(heap, (rank, left))
     return size - merges
 
 
@@ -106,7 +114,10 @@ def _count_texts(
         parts = split_at_specials(chunk.decode(errors="replace"))
         total = len(parts) - 1
         for part in parts:
-            total += sum(merged_length(piece, ranks) for piece, _ in split_into_pieces(part))
+            if _PLAIN_WORD.fullmatch(part):
+                total += merged_length(part.replace(" ", _SPACE_SYMBOL), ranks)
+            else:
+                total += sum(merged_length(piece, ranks) for piece, _ in split_into_pieces(part))
         if len(chunk) <= _REMEMBERED_BYTES:
             remembered[chunk] = total
         return total
@@ -122,10 +133,19 @@ def _count_texts(
 
 
 def _chunk_cuts(data: bytes, bounds: np.ndarray, specials: list[str]) -> np.ndarray:
-    """Places where a piece begins whatever surrounds them: texts, and spaces before a word."""
-    not_words = WHITE_SPACE + _WIDE_SPACE_LEADS + b"".join(text.encode()[:1] for text in specials)
-    is_word = np.frombuffer(data.translate(bytes(code not in not_words for code in range(256))), bool)
+    """Places where a piece begins whatever surrounds them.
+
+    These are the start of a text, a space before a word, and a punctuation mark after one.
+    """
+
+    def is_one_of(members: bytes) -> np.ndarray:
+        return np.frombuffer(data.translate(bytes(code in members for code in range(256))), bool)
+
+    special_leads = b"".join(text.encode()[:1] for text in specials)
+    marks = string.punctuation.encode().translate(None, "".join(specials).encode())
+    opens_word = ~is_one_of(WHITE_SPACE + _WIDE_SPACE_LEADS + special_leads)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & is_word[1:]
+    is_cut[:-2] = is_one_of(b" ")[:-1] & opens_word[1:]
+    is_cut[1:-1] |= is_one_of(string.ascii_letters.encode())[:-1] & is_one_of(marks)[1:]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
