@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.llm.rows import packed, row_key, spread_join, unpacked
+from pinglake.llm.rows import packed, row_hash, row_key, spread_join, unpacked
 from pinglake.llm.shingles import shingle_set
 from pinglake.operators.graphs import connected_components
 from pinglake.operators.rows import keep_first
@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows with the same id and text, one stays.
     """
     firsts = _components(docs, similarity).where("is_first").select("key")
-    rows = keep_first(packed(docs, key=row_key()), ["key"], [F.col("row").cast("string")])
+    rows = keep_first(packed(docs, key=row_key()), ["key"], [row_hash()])
     return unpacked(rows.join(firsts, "key", "left_semi"))
 
 

@@ -33,6 +33,11 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
+def row_hash() -> Column:
+    """A hash of a `packed` row, which puts rows with one key in a repeatable order."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def _splits(rows: DataFrame) -> int:
     """Into how many parts a key is cut: enough to reach every task of a shuffle."""
     return max(_LEAST_SPLITS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.llm.rows import or_empty, packed, spread_join, unpacked, with_total_before
+from pinglake.llm.rows import or_empty, packed, row_hash, spread_join, unpacked, with_total_before
 from pinglake.session import Steps, intermediate_steps, materialize
 
 # What a stored row takes beside its text.
@@ -52,7 +52,7 @@ def assign_shards(docs: DataFrame, shards: int, groups_per_shard: int = 128) ->
         numbered = with_total_before(keys, "shard", ["place", "key"], "count")
         slots = materialize(numbered.select("key", "shard", "before", "count"))
 
-    repeats_by_value = F.when(F.col("count") > 1, F.col("row").cast("string"))
+    repeats_by_value = F.when(F.col("count") > 1, row_hash())
     repeat = F.row_number().over(Window.partitionBy("key").orderBy(repeats_by_value)) - 1
     slot = (F.col("before") + repeat).alias("slot")
     return unpacked(rows.join(slots.hint("shuffle_hash"), "key"), "size", "shard", slot)
