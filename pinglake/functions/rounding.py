@@ -6,11 +6,22 @@ lies on a half. These functions add and divide integers; halves go away from zer
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
+
+MEAN_PARTS = (
+    StructType()
+    .add("count", "long")
+    .add("exact_count", "long")
+    .add("millionths", DecimalType(38, 0))
+    .add("rough", "double")
+)
 
 _MILLION = 1_000_000
 
+# Millionths of a smaller number fit 64 bits, which is much quicker than going through decimals.
+_SMALL = 1e12
 # Beyond this size a double has no hundredths left to get right.
-_EXACT_LIMIT = 1e15
+_ROUNDED_LIMIT = 1e15
 
 
 def _two_decimals(numerator: Column, denominator: Column) -> Column:
@@ -19,14 +30,41 @@ def _two_decimals(numerator: Column, denominator: Column) -> Column:
 
 
 def rounded_mean(value: Column) -> Column:
-    """Aggregate: the exact mean of the values, each taken to six decimals; null without any."""
+    """Aggregate: the exact mean of the values, each taken to six decimals; null without any.
+
+    The sum has 38 digits. Only if a value reaches 1e24 or the sum 1e32 is the mean that of doubles.
+    """
+    return mean_of_parts(mean_parts(value))
+
+
+def mean_parts(value: Column) -> Column:
+    """Aggregate: what `rounded_mean` needs to know of some of the values."""
     number = value.cast("double")
-    units = F.when(F.abs(number) < _EXACT_LIMIT, number.cast("bigint"))
-    millionths = ((number - units) * _MILLION + F.signum(number) / 2).cast("bigint")
-    total = F.try_sum(units).cast("decimal(19,0)") * _MILLION + F.sum(millionths)
-    count = F.count(value)
-    exact = F.when(F.count(units) == count, _two_decimals(total, count * _MILLION))
-    return F.coalesce(exact, F.round(F.avg(number), 2))
+    units = number.cast("bigint")
+    small = units * _MILLION + ((number - units) * _MILLION + F.signum(number) / 2).cast("bigint")
+    large = value.try_cast("decimal(30,6)") * F.lit(_MILLION).cast("decimal(7,0)")
+    millionths = F.when(F.abs(number) < _SMALL, small).otherwise(large.cast("decimal(38,0)"))
+    return _parts(F.count(value), F.count(millionths), F.try_sum(millionths), F.sum(number))
+
+
+def merged_mean_parts(parts: Column) -> Column:
+    """Aggregate: the `mean_parts` of all the values behind several."""
+    counts = F.sum(parts["count"]), F.sum(parts["exact_count"])
+    is_lost = F.bool_or(parts["millionths"].isNull() & (parts["exact_count"] > 0))
+    return _parts(*counts, F.when(~is_lost, F.try_sum(parts["millionths"])), F.sum(parts["rough"]))
+
+
+def mean_of_parts(parts: Column) -> Column:
+    """The `rounded_mean` of the values behind `mean_parts`."""
+    total, divisor = parts["millionths"], parts["count"] * _MILLION
+    mean = (total / F.nullif(divisor, F.lit(0))).cast("double")
+    exact = F.when(F.abs(mean) < _ROUNDED_LIMIT, _two_decimals(total, divisor)).otherwise(mean)
+    rough = F.round(F.try_divide(parts["rough"], parts["count"]), 2)
+    return F.coalesce(F.when(parts["exact_count"] == parts["count"], exact), rough)
+
+
+def _parts(*columns: Column) -> Column:
+    return F.struct(*[column.alias(name) for name, column in zip(MEAN_PARTS.names, columns)])
 
 
 def rounded_percentage(part: Column, whole: Column) -> Column:

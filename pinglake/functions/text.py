@@ -8,4 +8,6 @@ from pinglake.functions.casts import empty_to_null
 
 def normalise(text: Column) -> Column:
     """Upper case without outer white space, so that spellings of one value compare equal."""
-    return empty_to_null(F.upper(F.btrim(text, F.lit(" \t\r\n"))))
+    # Without a collation, `upper` follows the JVM's locale.
+    trimmed = F.collate(F.btrim(text, F.lit(" \t\r\n")), "UNICODE")
+    return empty_to_null(F.upper(trimmed).cast("binary").cast("string"))

@@ -5,9 +5,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.rounding import rounded_mean, rounded_percentage
+from pinglake.functions import rounding
 from pinglake.plans.base import calendar_columns, valid_pings
-from pinglake.plans.tables import METRICS, METRICS_KEY
+from pinglake.plans.tables import MEANS, METRICS, METRICS_KEY
 from pinglake.schema import SPEED_CATEGORIES
 
 
@@ -15,30 +15,53 @@ def build_metrics(base: DataFrame, report_zone: str = "UTC") -> DataFrame:
     """The metrics layer of base pings, with days and peaks as seen in `report_zone`."""
     if report_zone != "UTC":
         base = base.withColumns(calendar_columns(report_zone))
+    return roll_up(vehicle_sums(base))
+
+
+def vehicle_sums(base: DataFrame, *finer: str) -> DataFrame:
+    """Per group, vehicle and any finer columns, the sums and extremes behind the metrics."""
     pings = valid_pings(base).withColumnRenamed("data_gps", "data")
-    return pings.groupBy(*METRICS_KEY).agg(*_figures())
+    return pings.groupBy(*METRICS_KEY, "id_veiculo", *finer).agg(*_sums())
+
+
+def roll_up(sums: DataFrame) -> DataFrame:
+    """The metrics of the pings behind `vehicle_sums`."""
+    return sums.groupBy(*METRICS_KEY).agg(*_figures())
+
+
+@cache
+def _sums() -> list[Column]:
+    category = F.col("categoria_velocidade")
+    sums = {
+        "total_registros": F.count("*"),
+        "velocidade_minima": F.min("velocidade"),
+        "velocidade_maxima": F.max("velocidade"),
+        "delay_maximo_segundos": F.max("delay_segundos"),
+        "etl_update_date": F.max("etl_update_date"),
+        "places": F.sum(F.col("capacidade_total").cast("decimal(28,0)")),
+        "pings_with_places": F.count("capacidade_total"),
+        **{f"veiculos_{name}s": F.count_if(category == name) for name in SPEED_CATEGORIES},
+        **{name: rounding.mean_parts(F.col(name)) for name in MEANS.values()},
+    }
+    return [total.alias(name) for name, total in sums.items()]
 
 
 @cache
 def _figures() -> list[Column]:
     """The aggregates of one group, in the table's column order."""
-    speed, delay = F.col("velocidade"), F.col("delay_segundos")
-    pings = F.count("*")
+    pings, places = F.sum("total_registros"), F.sum("places")
     figures = {
         "qtd_veiculos": F.count_distinct("id_veiculo"),
         "total_registros": pings,
-        "velocidade_media": rounded_mean(speed),
-        "velocidade_minima": F.min(speed),
-        "velocidade_maxima": F.max(speed),
-        "delay_medio_segundos": rounded_mean(delay),
-        "delay_maximo_segundos": F.max(delay),
-        "capacidade_media_frota": F.avg("capacidade_total"),
-        "capacidade_total_frota": F.try_sum("capacidade_total"),
-        "hodometro_medio": rounded_mean(F.col("hodometro")),
-        "etl_update_date": F.max("etl_update_date"),
+        "velocidade_minima": F.min("velocidade_minima"),
+        "capacidade_media_frota": F.try_divide(places.cast("double"), F.sum("pings_with_places")),
+        "capacidade_total_frota": places.try_cast("bigint"),
     }
+    for name in ("velocidade_maxima", "delay_maximo_segundos", "etl_update_date"):
+        figures[name] = F.max(name)
+    for name, measure in MEANS.items():
+        figures[name] = rounding.mean_of_parts(rounding.merged_mean_parts(F.col(measure)))
     for category in SPEED_CATEGORIES:
-        count = F.count_if(F.col("categoria_velocidade") == category)
-        figures[f"veiculos_{category}s"] = count
-        figures[f"pct_{category}s"] = rounded_percentage(count, pings)
+        count = figures[f"veiculos_{category}s"] = F.sum(f"veiculos_{category}s")
+        figures[f"pct_{category}s"] = rounding.rounded_percentage(count, pings)
     return [figures[name].alias(name) for name in METRICS.column_names if name not in METRICS_KEY]

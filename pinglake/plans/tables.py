@@ -8,6 +8,13 @@ from pinglake.sources.warehouse import Table, column
 
 METRICS_KEY = ("data", "linha", "periodo_dia")
 
+# The exact means among the metrics, each with the base column that it is taken of.
+MEANS = {
+    "velocidade_media": "velocidade",
+    "delay_medio_segundos": "delay_segundos",
+    "hodometro_medio": "hodometro",
+}
+
 _PING_DESCRIPTIONS = {
     "id_veiculo": "Code of the vehicle's tracker.",
     "linha": "Line that the vehicle reports to be serving.",

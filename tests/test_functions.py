@@ -106,6 +106,7 @@ def test_normalising_trims_and_capitalises_once_and_for_all(spark):
 def test_means_are_exact_however_the_rows_are_split(spark, partitions):
     random = Random(1)
     groups = [["1.005"], ["-1.005"], ["0.01", "0.02"], ["900000000.125"] * 20_000, ["1e20"]]
+    groups += [["1e16", "1", "-1e16"], ["9e14"] * 20_000 + ["-9e14"] * 20_000 + ["700"]]
     groups += [[f"{random.uniform(-90, 90):.2f}" for _ in range(4)] for _ in range(200)]
     rows = [(n, float(text)) for n, group in enumerate(groups) for text in group]
     table = frame(spark, "n int, x double", [*rows, (0, None), (-1, None)]).repartition(partitions)
@@ -115,6 +116,17 @@ def test_means_are_exact_however_the_rows_are_split(spark, partitions):
     assert values(found) == [(-1, None), *enumerate(expected)]
 
 
+def test_upper_case_does_not_follow_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales("tr", "TR"))
+    try:
+        assert_maps(spark, normalise, {"ida é": "IDA É", "straße i": "STRASSE I"})
+    finally:
+        locales.setDefault(usual)
+    assert spark.range(1).select(normalise(F.lit("é")).alias("text")).dtypes == [("text", "string")]
+
+
 def test_percentages_round_halves_up(spark):
     expected = {3: 33.33, 32: 3.13, 1: 100.0, 0: None}
     assert_maps(spark, lambda whole: rounded_percentage(F.lit(1), whole), expected, "bigint")
