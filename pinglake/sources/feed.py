@@ -4,7 +4,6 @@ A body is either `{"veiculos": [...]}` (wrapped) or the array alone (bare), with
 vehicle. Nothing here shuffles, so it serves batch jobs and streams alike.
 """
 
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +13,11 @@ from pinglake.functions.casts import empty_to_null
 from pinglake.functions.times import from_event_time
 from pinglake.operators.rows import with_column_once
 from pinglake.schema import FEED_KEYS, PING_FIELDS, PING_KEY
+from pinglake.sources.irregular_bodies import LIST_KEY, regular_body
 
 POLL_COLUMNS = ("poll_id", "collector_id", "timestamp_captura")
 
-_LIST_KEY = "veiculos"
 _ID_KEY = FEED_KEYS["id_veiculo"]
-_END_MARK = "<end of body>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -39,7 +37,7 @@ _RESPELT_NUMBER = rf"\G({_PASSED_OVER}{_TO_COLON}\s*+)({_FRACTIONAL})"
 
 def poll_statuses(polls: DataFrame) -> DataFrame:
     """The polls with `status` (failed, malformed, empty or usable), `shape` and `vehicles`."""
-    parsed = _with_vehicle_list(polls, F.col("payload"), [_ID_KEY])
+    parsed = _with_vehicle_list(polls, regular_body(F.col("payload")), [_ID_KEY])
     vehicles = F.array_size("vehicle_list").cast("bigint")
     status = (
         F.when(F.col("fetch_error").isNotNull() | F.col("payload").isNull(), "failed")
@@ -67,7 +65,7 @@ def flatten_polls(polls: DataFrame) -> DataFrame:
     the poll but its body and error are carried along.
     """
     carried = [name for name in polls.columns if name not in ("payload", "fetch_error")]
-    verbatim = F.regexp_replace("payload", _RESPELT_NUMBER, '$1"$2"')
+    verbatim = F.regexp_replace(regular_body(F.col("payload")), _RESPELT_NUMBER, '$1"$2"')
     parsed = _with_vehicle_list(polls, verbatim, FEED_KEYS.values())
 
     def keyed(vehicle: Column, pos: Column) -> Column:
@@ -88,7 +86,7 @@ def vehicle_keys(polls: DataFrame) -> DataFrame:
     """One row per vehicle of each usable poll, with the JSON `keys` that it has, known or not."""
     vehicles = "array<map<string, string>>"
     bare = F.from_json("payload", vehicles)
-    wrapped = F.from_json("payload", f"{_LIST_KEY} {vehicles}")[_LIST_KEY]
+    wrapped = F.from_json("payload", f"{LIST_KEY} {vehicles}")[LIST_KEY]
     return (
         poll_statuses(polls)
         .where(F.col("status") == "usable")
@@ -114,22 +112,23 @@ def _with_vehicle_list(polls: DataFrame, body: Column, keys: Iterable[str]) -> D
 
     The body is put in an envelope, so that one schema reads both shapes. `from_json` ignores what
     follows the first value, so the envelope ends in a marked list that is only reached in second
-    place if the body is exactly one value.
+    place if the body is exactly one value. The mark is a hash of the body, which cannot hold it.
     """
     vehicles = f"array<struct<{', '.join(f'{key}: string' for key in keys)}>>"
     schema = (
-        f"bare array<{vehicles}>, wrapped array<struct<{_LIST_KEY}: {vehicles}>>, unreadable string"
+        f"bare array<{vehicles}>, wrapped array<struct<{LIST_KEY}: {vehicles}>>, unreadable string"
     )
-    end = json.dumps([{_ID_KEY: _END_MARK}])
-    as_bare = F.concat(F.lit('{"bare":['), body, F.lit(f",{end}]}}"))
-    as_wrapped = F.concat(F.lit('{"wrapped":['), body, F.lit(f',{{"{_LIST_KEY}":{end}}}]}}'))
-    envelope = F.when(_is_bare(), as_bare).otherwise(as_wrapped)
+    mark = F.xxhash64("payload").cast("string")
+    end = F.concat(F.lit(f'[{{"{_ID_KEY}":"'), mark, F.lit('"}]'))
+    head = F.when(_is_bare(), '{"bare":[').otherwise('{"wrapped":[')
+    last = F.when(_is_bare(), end).otherwise(F.concat(F.lit(f'{{"{LIST_KEY}":'), end, F.lit("}")))
+    envelope = F.concat(head, body, F.lit(","), last, F.lit("]}"))
     parsed = F.from_json(F.when(F.col("fetch_error").isNull(), envelope), schema, _STRICT_JSON)
 
-    lists = F.coalesce("envelope.bare", f"envelope.wrapped.{_LIST_KEY}")
+    lists = F.coalesce("envelope.bare", f"envelope.wrapped.{LIST_KEY}")
     readable = (
         F.col("envelope.unreadable").isNull()
-        & (F.get(F.get(lists, 1), 0)[_ID_KEY] == _END_MARK)
+        & (F.get(F.get(lists, 1), 0)[_ID_KEY] == mark)
         & F.forall(F.get(lists, 0), lambda vehicle: vehicle.isNotNull())
     )
     return (

@@ -30,10 +30,12 @@ def damaged_bodies() -> list[str]:
     random = Random(1)
     vehicles = '[{"codigo":"a\\"b","latitude":-22.50,"x":{"y":[1,null]}}, {"linha":1e3}, {}]'
     whole = [vehicles, f' {{"n":true,"veiculos":{vehicles}}}\n', "[]", '{"veiculos":[]}', "[{}]"]
+    whole += ['{"veiculos":5,"veiculos":[{"codigo":"a"}]}', '[{"trajeto":[1.50,{"a":2}]}]']
     insertions = ["", "", *"{}[],:\"' \n\t\\0.-e", "null", "NaN", "[]", "{}", '""', ",1", ",{}"]
     bodies = [*whole, "", "null", "1", '"[]"', '{"Veiculos":[{}]}', '{"veiculos":{}}', "[{}] [{}]"]
     bodies += ['{"veiculos":null}', '{"veiculos":""}', '{"veiculos":"[]"}', "[{}],[{}]", "[[{}]]"]
-    for _ in range(4000):
+    bodies += ['[{"codigo":"a"}],[{"codigo":"<end of body>"}]', '{"veiculos":[{}],"veiculos":5}']
+    for _ in range(6000):
         body = random.choice(whole)
         for _ in range(random.randint(1, 2)):
             cut = random.randrange(len(body) + 1)
@@ -87,6 +89,21 @@ def test_values_keep_their_json_text(spark):
     }
 
 
+def test_nested_values_and_those_under_escaped_keys_keep_their_text(spark):
+    random = Random(3)
+    texts = ['{"latitude": 1.50, "x": 2.50}', "[1.50, 1e3]", "-22.90", '[ "]\\"", {"é":-0} ]', "{}"]
+    keys = {"trajeto": "vista", "latitude": "latitude", "l\\u0061titude": "latitude", "x": None}
+    bodies, expected = [], []
+    for n in range(500):
+        entries = [(random.choice(list(keys)), random.choice(texts)) for _ in range(1 + n % 3)]
+        colon = random.choice((":", ": ", " \n:\t"))
+        bodies.append("[{" + ",".join(f'"{key}"{colon}{text}' for key, text in entries) + "}]")
+        fields = {keys[key]: text for key, text in entries}
+        expected.append((n, fields.get("vista"), fields.get("latitude")))
+    found = feed.flatten_polls(polls_of(spark, *bodies))
+    assert values(found, "poll_id", "vista", "latitude") == expected
+
+
 def test_fields_agree_with_a_json_parser_that_keeps_numbers_as_text(spark):
     random = Random(2)
     keys = ["linha", "latitude", "placa", "other", 'a\\"linha', "a:linha"]
