@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.session import materialize
+from pinglake.session import Steps, materialize
 
 # Tasks get this module's helpers with their code, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,21 +54,24 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     share of the nodes even from long chains (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020).
     """
-    edges, merges = materialize(_simple(edges)), []
-    while edges.count() > edges_per_task:
-        parents = materialize(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(parents)
-        for end in ("a", "b"):
-            edges = edges.join(parents.toDF(end, "parent"), end).drop(end)
-            edges = edges.withColumnRenamed("parent", end)
-        edges = materialize(_simple(edges))
-
-    labels = _label_small_graph(edges)
-    for parents in reversed(merges):
-        inherited = parents.join(labels.toDF("parent", "component"), "parent", "left")
-        component = F.coalesce("component", "parent").alias("component")
-        labels = materialize(inherited.select("node", component))
-    return labels
+    with Steps(edges.sparkSession) as steps:
+        edges, merges = steps.store(_simple(edges)), []
+        while edges.count() > edges_per_task:
+            parents = steps.store(_lowest_neighbours(edges, seed=len(merges)))
+            merges.append(parents)
+            merged = edges
+            for end in ("a", "b"):
+                merged = merged.join(parents.toDF(end, "parent"), end).drop(end)
+                merged = merged.withColumnRenamed("parent", end)
+            superseded, edges = edges, steps.store(_simple(merged))
+            steps.free(superseded)
+
+        labels = _label_small_graph(edges)
+        for parents in reversed(merges):
+            above = steps.store(labels).toDF("parent", "component")
+            component = F.coalesce("component", "parent").alias("component")
+            labels = parents.join(above, "parent", "left").select("node", component)
+        return materialize(labels)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -159,14 +162,18 @@ def _relax_until_stable(links: DataFrame) -> DataFrame:
     """Extend the paths that the last pass improved by one link, until none improves."""
     onward = links.toDF("target", "next", "step")
     offers = links.withColumns({"links": F.lit(1).cast("bigint"), "is_new": F.lit(True)})
-    while True:
-        best = F.min(F.struct("cost", "links", "is_new")).alias("best")
-        paths = offers.groupBy("source", "target").agg(best).select("source", "target", "best.*")
-        paths = materialize(paths)
-        improved = paths.where("is_new")
-        if improved.isEmpty():
-            return paths.drop("is_new")
-        extended = improved.join(onward, "target").selectExpr(
-            "source", "next AS target", "cost + step AS cost", "links + 1 AS links", "is_new"
-        )
-        offers = paths.withColumn("is_new", F.lit(False)).unionByName(extended)
+    best = F.min(F.struct("cost", "links", "is_new")).alias("best")
+    with Steps(links.sparkSession) as steps:
+        superseded = []
+        while True:
+            paths = offers.groupBy("source", "target").agg(best)
+            paths = steps.store(paths.select("source", "target", "best.*"))
+            steps.free(*superseded)
+            superseded = [paths]
+            improved = paths.where("is_new")
+            if improved.isEmpty():
+                return materialize(paths.drop("is_new"))
+            extended = improved.join(onward, "target").selectExpr(
+                "source", "next AS target", "cost + step AS cost", "links + 1 AS links", "is_new"
+            )
+            offers = paths.withColumn("is_new", F.lit(False)).unionByName(extended)

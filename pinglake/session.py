@@ -59,7 +59,7 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 
 class Steps:
-    """The intermediate tables of one computation. It removes only tables that it wrote."""
+    """The intermediate tables of one computation. As a block, it removes them at its end."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -79,19 +79,18 @@ class Steps:
             path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
             path.getFileSystem(settings).delete(path, True)
 
-    def free_all(self) -> None:
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *_) -> None:
         self.free(*self._paths)
 
 
 @contextmanager
 def intermediate_steps(spark: SparkSession) -> Iterator[Steps]:
     """A block that frees shuffle files after each action, and its stored tables at its end."""
-    steps = Steps(spark)
-    try:
-        with setting(spark, _FREE_SHUFFLES_SETTING, "true"):
-            yield steps
-    finally:
-        steps.free_all()
+    with Steps(spark) as steps, setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+        yield steps
 
 
 @contextmanager
@@ -107,9 +106,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
