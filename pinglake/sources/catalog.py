@@ -1,10 +1,19 @@
 """Warehouse tables in the session's catalog, where SQL users find them as <layer>.<table>."""
 
-from pyspark.sql import DataFrame, SparkSession
+from __future__ import annotations
+
+from typing import TYPE_CHECKING
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinglake.sources.folders import Folder
-from pinglake.sources.warehouse import Table, Warehouse
+
+if TYPE_CHECKING:
+    from pinglake.sources.warehouse import Table, Warehouse
+
+# The table property that names the warehouse to which a catalog entry belongs.
+_OWNER = "pinglake.warehouse"
 
 
 def _sql_name(table: Table) -> str:
@@ -15,6 +24,15 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_published(warehouse: Warehouse, table: Table) -> bool:
+    """Whether the catalog's table of this name is the one in this warehouse."""
+    spark, name = warehouse.spark, _sql_name(table)
+    if not spark.catalog.tableExists(name):
+        return False
+    owner = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_OWNER)
+    return owner == Folder(spark, warehouse.root).uri
+
+
 def publish(warehouse: Warehouse, table: Table) -> None:
     """Register a stored table with its descriptions and its current partitions.
 
@@ -31,7 +49,8 @@ def publish(warehouse: Warehouse, table: Table) -> None:
     spark.sql(
         f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet {partitioning} "
         f"COMMENT {_sql_text(table.description)} "
-        f"LOCATION {_sql_text(f'{layer_folder}/{table.name}')}"
+        f"LOCATION {_sql_text(Folder(spark, warehouse.path(table)).uri)} "
+        f"TBLPROPERTIES ('{_OWNER}' = {_sql_text(Folder(spark, warehouse.root).uri)})"
     )
     if table.partition_by:
         spark.catalog.recoverPartitions(name)
@@ -65,3 +84,22 @@ def published_columns(spark: SparkSession, table: Table) -> DataFrame:
             "column_comment",
         )
     )
+
+
+def published_partitions(spark: SparkSession, table: Table, *figures: Column) -> DataFrame:
+    """Aggregates per `partition_date` of a published table, with what the catalog says of it."""
+    name = _sql_name(table)
+    entry, columns = spark.catalog.getTable(name), spark.catalog.listColumns(name)
+    partition = next((F.col(listed.name) for listed in columns if listed.isPartition), F.lit(None))
+    return (
+        spark.table(name)
+        .groupBy(partition.cast("date").alias("partition_date"))
+        .agg(*figures)
+        .select(
+            F.lit(entry.database).alias("layer"),
+            "*",
+            F.lit(sum(bool(listed.description) for listed in columns)).alias("described_columns"),
+            F.lit(entry.name).alias("table_name"),
+            F.lit(entry.description).alias("table_comment"),
+        )
+    )

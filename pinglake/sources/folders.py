@@ -1,17 +1,27 @@
 """Folders and their files on any file system that the cluster is set up for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pinglake.functions.times import from_event_time
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default a stream skips files that are a week older than the newest, such as a copied backfill.
+_ANY_AGE = "100000d"
+
+
+def file_reader(spark: SparkSession, as_stream: bool) -> DataFrameReader | DataStreamReader:
+    """A reader of files. As a stream, it takes each new file whatever its modification time."""
+    return spark.readStream.option("maxFileAge", _ANY_AGE) if as_stream else spark.read
+
 
 class Folder:
     """A folder on a Hadoop file system, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._to_path(path)
@@ -39,6 +49,12 @@ class Folder:
         entries = self._system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def move_into(self, other: "Folder") -> None:
+        """Move this folder, with all its files at once, into another."""
+        target = self._to_path(other._location, self._location.getName())
+        if not self._system.rename(self._location, target):
+            raise OSError(f"cannot move {self.uri} into {other.uri}")
+
     def write_text(self, name: str, text: str) -> None:
         stream = self._system.create(self._to_path(self._location, name), True)
         try:
@@ -59,10 +75,9 @@ class Folder:
     def texts(self, pattern: str, as_stream: bool = False) -> DataFrame:
         """The matching files at any depth, as `path`, `modified_at` and whole UTF-8 `text`.
 
-        A stream gives each file once, when it appears. Spark lists no file of zero bytes.
+        A stream gives each file once, when it appears. Spark gives no row for a file of zero bytes.
         """
-        reader = self._spark.readStream if as_stream else self._spark.read
-        reader = reader.format("binaryFile").schema(_LISTING_SCHEMA)
+        reader = file_reader(self._spark, as_stream).format("binaryFile").schema(_LISTING_SCHEMA)
         reader = reader.options(recursiveFileLookup="true", pathGlobFilter=pattern)
         if as_stream:
             self.create()

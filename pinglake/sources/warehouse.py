@@ -1,4 +1,8 @@
-"""Declared Parquet tables under one root, laid out as <root>/<layer>/<table>."""
+"""Declared Parquet tables under one root, laid out as <root>/<layer>/<table>/<side>.
+
+A table has two sides, `a` and `b`, of which readers see the one with the higher generation. A full
+refresh writes the other side and gives it its generation last, so it shows whole or not at all.
+"""
 
 import json
 from collections.abc import Callable, Collection
@@ -12,9 +16,11 @@ from pyspark.sql.types import StructField, StructType
 from pinglake.operators.checks import Check
 from pinglake.operators.rows import no_rows
 from pinglake.session import scratch_folder
-from pinglake.sources.folders import Folder
+from pinglake.sources import catalog
+from pinglake.sources.folders import Folder, file_reader
 
 DESCRIPTION_FILE = "_description.json"
+_GENERATION_FILE = "_generation.json"
 _PENDING_FILE = "pending.json"
 _OUTDATED_MARK = "_outdated"
 
@@ -61,18 +67,23 @@ def distinct_partitions(rows: DataFrame, value: Column) -> list[str]:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Reads and writes declared tables. Each table must have one writer at a time."""
+    """Reads and writes declared tables. Each table must have one writer at a time.
+
+    Every write keeps the table's catalog entry current. With `publishing`, it also creates one.
+    """
 
     spark: SparkSession
     root: str
+    publishing: bool = False
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, publishing: bool = False) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), publishing)
 
     def path(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
+        """The folder with the table's current files."""
+        return self._folder(table).path
 
     def partitions(self, table: Table) -> list[str]:
         """The values of the table's stored partitions, as text."""
@@ -85,34 +96,47 @@ class Warehouse:
 
         With `partitions`, no other folder is even listed.
         """
+        folder = self._folder(table)
         if partitions is None:
-            paths = [self.path(table)] if self._folder(table).exists() else []
+            paths = [folder.path] if folder.exists() else []
         else:
-            paths = [f"{self.path(table)}/{name}" for name in self._stored(table, partitions)]
+            paths = [f"{folder.path}/{name}" for name in _stored(folder, table, partitions)]
         if not paths:
             return no_rows(self.spark, table.schema)
-        reader = self.spark.read.schema(table.schema).option("basePath", self.path(table))
+        reader = self.spark.read.schema(table.schema).option("basePath", folder.path)
         return reader.parquet(*paths).selectExpr(*table.column_names)
 
     def read_stream(self, table: Table) -> DataFrame:
         """The rows of a table that only grows, as they are appended."""
         self._folder(table).create()
-        return self.spark.readStream.schema(table.schema).parquet(self.path(table))
+        reader = file_reader(self.spark, as_stream=True)
+        return reader.schema(table.schema).parquet(self.path(table))
+
+    def declare(self, table: Table) -> None:
+        """Store the descriptions of a table whose rows something else will write."""
+        _write_description(self._folder(table), table)
 
     def describe(self, table: Table) -> dict:
         """The table's descriptions and partition column, as stored with its files."""
         return _read_note(self._folder(table), DESCRIPTION_FILE)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content, and return it as stored."""
-        self._close_journal(table)
-        self._save(table, _writer(table, rows).mode("overwrite"))
+        """Make the rows the table's whole content, and return it as stored.
+
+        Until all rows are written, and if that fails, readers get the old rows and descriptions.
+        Those who opened them can go on reading until the next replacement begins.
+        """
+        self.recover(table)
+        (generation, _), (_, spare) = self._sides(table)
+        _save(spare, table, _writer(table, rows).mode("overwrite"))
+        spare.write_text(_GENERATION_FILE, json.dumps({"generation": generation + 1}))
+        self._announce(table)
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._require_layout(table)
-        self._save(table, _writer(table, rows).mode("append"))
+        _save(self._folder_to_change(table), table, _writer(table, rows).mode("append"))
+        self._announce(table)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[str] = ()
@@ -121,16 +145,17 @@ class Warehouse:
 
         This is for rows that a rerun can compute again without the table.
         """
-        self._require_layout(table)
-        folder, outdated = self._folder(table), self._stored(table, partitions)
+        folder = self._folder_to_change(table)
+        outdated = _stored(folder, table, partitions)
         for name in outdated:
             folder.write_text(f"{name}/{_OUTDATED_MARK}", "")
         writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        self._save(table, writer)
+        _save(folder, table, writer)
         for name in outdated:
             if folder.has(f"{name}/{_OUTDATED_MARK}"):
                 nothing = no_rows(self.spark, table.schema).drop(table.partition_by)
                 nothing.write.mode("overwrite").parquet(f"{folder.uri}/{name}")
+        self._announce(table)
 
     def revise_partitions(
         self, table: Table, partitions: Collection[str], revise: Callable[[DataFrame], DataFrame]
@@ -143,7 +168,7 @@ class Warehouse:
         self.recover(table)
         if not partitions:
             return
-        journal, saved = self._journal(table), bool(self._stored(table, partitions))
+        journal, saved = self._journal(table), bool(_stored(self._folder(table), table, partitions))
         if saved:
             self.read(table, partitions).write.mode("overwrite").parquet(f"{journal.uri}/rows")
         pending = {"partitions": sorted(partitions), "saved": saved}
@@ -159,18 +184,25 @@ class Warehouse:
             self.replace_partitions(table, before, pending["partitions"])
             self._close_journal(table)
 
-    def _require_layout(self, table: Table) -> None:
-        stored = self.describe(table).get("partition_by", table.partition_by)
-        if stored != table.partition_by:
-            raise ValueError(f"another job keeps {self.path(table)}, partitioned by {stored}")
+    def _sides(self, table: Table) -> list[tuple[int, Folder]]:
+        """The generation and folder of the current side, then those of the spare one."""
+        folders = [Folder(self.spark, f"{self.root}/{table.layer}/{table.name}/{s}") for s in "ab"]
+        numbered = [(_read_note(f, _GENERATION_FILE).get("generation", 0), f) for f in folders]
+        return sorted(numbered, key=lambda side: -side[0])
 
     def _folder(self, table: Table) -> Folder:
-        return Folder(self.spark, self.path(table))
+        return self._sides(table)[0][1]
 
-    def _stored(self, table: Table, partitions: Collection[str]) -> list[str]:
-        """The folder names of those of the partitions that exist."""
-        names = [f"{table.partition_by}={value}" for value in partitions]
-        return list(filter(self._folder(table).has, names))
+    def _folder_to_change(self, table: Table) -> Folder:
+        folder = self._folder(table)
+        stored = _read_note(folder, DESCRIPTION_FILE).get("partition_by", table.partition_by)
+        if stored != table.partition_by:
+            raise ValueError(f"another job keeps {folder.path}, partitioned by {stored}")
+        return folder
+
+    def _announce(self, table: Table) -> None:
+        if self.publishing or catalog.is_published(self, table):
+            catalog.publish(self, table)
 
     def _journal(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self.root}/_journal/{table.layer}/{table.name}")
@@ -185,15 +217,25 @@ class Warehouse:
         if journal.has(_PENDING_FILE):
             journal.write_text(_PENDING_FILE, "")
 
-    def _save(self, table: Table, writer: DataFrameWriter) -> None:
-        writer.parquet(self.path(table))
-        columns = {field.name: field.metadata["comment"] for field in table.columns}
-        note = {
-            "description": table.description,
-            "partition_by": table.partition_by,
-            "columns": columns,
-        }
-        self._folder(table).write_text(DESCRIPTION_FILE, json.dumps(note, indent=2))
+
+def _stored(folder: Folder, table: Table, partitions: Collection[str]) -> list[str]:
+    """The folder names of those of the partitions that exist."""
+    return list(filter(folder.has, [f"{table.partition_by}={value}" for value in partitions]))
+
+
+def _save(folder: Folder, table: Table, writer: DataFrameWriter) -> None:
+    writer.parquet(folder.path)
+    _write_description(folder, table)
+
+
+def _write_description(folder: Folder, table: Table) -> None:
+    note = {
+        "description": table.description,
+        "partition_by": table.partition_by,
+        "columns": {field.name: field.metadata["comment"] for field in table.columns},
+    }
+    if note != _read_note(folder, DESCRIPTION_FILE):
+        folder.write_text(DESCRIPTION_FILE, json.dumps(note, indent=2))
 
 
 def _read_note(folder: Folder, name: str) -> dict:

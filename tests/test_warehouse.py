@@ -47,6 +47,35 @@ def test_replacing_leaves_only_the_new_rows_sorted_and_described(warehouse, coun
     }
 
 
+def test_a_replacement_shows_whole_or_not_at_all(warehouse, counts):
+    opened = warehouse.replace(COUNTS, counts((1, 1), (2, 2)))
+    described = warehouse.describe(COUNTS)
+    failing = counts((3, 3), (4, 0)).withColumn("n", F.expr("12 div n"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.replace(replace(COUNTS, partition_by=None, cluster_by=()), failing)
+    assert values(warehouse.read(COUNTS)) == [(1, 1), (2, 2)]
+    assert warehouse.describe(COUNTS) == described
+    assert values(warehouse.replace(COUNTS, opened.where("n > 1"))) == [(2, 2)]
+    assert values(opened) == [(1, 1), (2, 2)]
+
+
+def test_every_write_keeps_a_published_table_current(spark, warehouse, counts, tmp_path):
+    warehouse.replace(COUNTS, counts((1, 1)))
+    publish(warehouse, COUNTS)
+    warehouse.replace(COUNTS, counts((2, 2)))
+    warehouse.replace_partitions(COUNTS, counts((3, 3)))
+    Warehouse(spark, str(tmp_path / "other")).replace(COUNTS, counts((4, 4)))
+    assert values(spark.table("examples.counts"), "day") == [2, 3]
+
+
+def test_steps_remove_only_their_own_tables(spark):
+    with session.Steps(spark) as steps:
+        step = steps.store(spark.range(3))
+        result, files = session.materialize(step), step.inputFiles()
+    assert files and not any(Path(name.removeprefix("file:")).exists() for name in files)
+    assert values(result, "id") == [0, 1, 2]
+
+
 def test_named_partitions_are_replaced_or_emptied_and_others_stay(warehouse, counts):
     warehouse.replace(COUNTS, counts((1, 1), (2, 2), (3, 3)))
     untouched = files_under(f"{warehouse.path(COUNTS)}/day=1")
