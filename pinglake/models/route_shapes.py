@@ -1,7 +1,8 @@
 """The path of each line and direction, learned from its vehicles' tracks.
 
-Spark reduces all tracks to counted moves between map cells. A route's frequent moves form a small
-graph, and its shape is the chain of short, well-travelled moves that explains most of them.
+Spark reduces all tracks to counted moves between map cells. A route's moves form a graph that the map
+bounds, and its shape is the chain of short, well-travelled moves that explains most of them. Rare
+and long moves stay in the graph, and cost more.
 """
 
 import math
@@ -13,23 +14,23 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.analytics.tracks import MAX_PLAUSIBLE_SPEED, implied_speed, in_service, steps
-from pinglake.operators.graphs import Neighbours, cheapest_from, neighbour_lists
-from pinglake.operators.skew import with_group_totals
-from pinglake.session import materialize
+from pinglake.analytics.tracks import (
+    MAX_GAP_SECONDS,
+    MAX_PLAUSIBLE_SPEED,
+    implied_speed,
+    in_service,
+    steps,
+)
+from pinglake.operators.graphs import cheapest_from, neighbour_lists
 
 # Tasks get this module's helpers with their code, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELLS_PER_DEGREE = 400
 
-# Longer steps cut corners, and shorter ones are the jitter of a standing bus.
-MAX_STEP_SECONDS = 150
+# Shorter steps are the jitter of a standing bus.
 MIN_STEP_KM = 0.1
 
-# A move counts if it makes up one in this many of its route's steps, which also bounds the graph.
-MOVE_ONE_IN = 5000
-
 # A cell lengthens a shape only if it has this share of the traffic of the route's mean cell.
 MIN_RELATIVE_TRAFFIC = 0.25
 
@@ -41,18 +42,20 @@ _SHAPE = (
 
 def route_shapes(pings: DataFrame) -> DataFrame:
     """Per line and direction, the points of its path in driving order and the pings behind each."""
-    return _frequent_moves(pings).groupBy(*_ROUTE).applyInPandas(_trace, _SHAPE)
+    return _moves(pings).groupBy(*_ROUTE).applyInPandas(_trace, _SHAPE)
+
 
+def _moves(pings: DataFrame) -> DataFrame:
+    """The steps within trips, counted per route and pair of cells."""
 
-def _frequent_moves(pings: DataFrame) -> DataFrame:
     def cell(prefix: str) -> Column:
         axes = [F.col(prefix + axis) * CELLS_PER_DEGREE for axis in ("latitude", "longitude")]
         return F.xxhash64(*map(F.floor, axes))
 
-    moves = (
+    return (
         steps(in_service(pings), *_ROUTE)
         .where("previous.linha = linha AND previous.sentido = sentido")
-        .where((F.col("seconds") <= MAX_STEP_SECONDS) & (F.col("km") >= MIN_STEP_KM))
+        .where((F.col("seconds") <= MAX_GAP_SECONDS) & (F.col("km") >= MIN_STEP_KM))
         .where(implied_speed() <= MAX_PLAUSIBLE_SPEED)
         .groupBy(*_ROUTE, cell("previous.").alias("source"), cell("").alias("target"))
         .agg(
@@ -62,9 +65,6 @@ def _frequent_moves(pings: DataFrame) -> DataFrame:
             F.array(F.avg("latitude"), F.avg("longitude")).alias("end"),
         )
     )
-    totals = [F.sum("steps").alias("route_steps")]
-    counted = with_group_totals(materialize(moves), _ROUTE, totals)
-    return counted.where(F.col("steps") * MOVE_ONE_IN >= F.col("route_steps"))
 
 
 def _trace(route: tuple, moves: pd.DataFrame) -> pd.DataFrame:
@@ -79,8 +79,15 @@ def _trace(route: tuple, moves: pd.DataFrame) -> pd.DataFrame:
     gain = {cell: pings - least for cell, pings in traffic.items()}
     forward = neighbour_lists(links)
     backward = neighbour_lists((target, source, cost) for source, target, cost in links)
-    ends = {_best_chain(forward, cell, gain)[0] for cell, _ in traffic.most_common(10)}
-    chains = [_best_chain(backward, end, gain) for end in sorted(ends)]
+    # Searching from every busy cell that no search has reached yet covers each connected part.
+    ends, reached = set(), set()
+    for cell, pings in traffic.most_common():
+        if pings > least and cell not in reached:
+            paths = cheapest_from(forward, cell)
+            reached.update(paths)
+            ends.add(_best_chain(paths, gain)[0])
+    starts = {_best_chain(cheapest_from(backward, end), gain)[0] for end in ends}
+    chains = [_best_chain(cheapest_from(forward, start), gain)[::-1] for start in sorted(starts)]
     shape = max(chains, key=lambda chain: sum(gain[cell] for cell in chain))
     return pd.DataFrame(
         (*route, point_no, *(position_sums[cell] / traffic[cell]), traffic[cell])
@@ -88,12 +95,12 @@ def _trace(route: tuple, moves: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _best_chain(neighbours: Neighbours, origin: int, gain: dict[int, float]) -> list[int]:
-    """Of the cheapest paths from the origin, the one that gains most, listed from its far end."""
-    paths, gained = cheapest_from(neighbours, origin), {}
+def _best_chain(paths: dict[int, tuple], gain: dict[int, float]) -> list[int]:
+    """Of the cheapest paths from one origin, that which gains most, listed from its far end."""
+    gained = {}
     for cell, (_, _, before) in paths.items():
         gained[cell] = gained.get(before, 0) + gain[cell]
     chain = [max(gained, key=gained.get)]
-    while chain[-1] != origin:
-        chain.append(paths[chain[-1]][2])
+    while (before := paths[chain[-1]][2]) != chain[-1]:
+        chain.append(before)
     return chain

@@ -8,12 +8,14 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pinglake.analytics.network import route_segments
 from pinglake.functions import geo
 from pinglake.models import driving_profiles, line_speed, queries
 from pinglake.models.queries import TRAINING_END
+from pinglake.session import materialize
 from pinglake.sources.datasets import read_dataset
 from pinglake.statements import statement
 from tests.support import at, frame, pings, run_sql, values, write_data
@@ -153,10 +155,30 @@ def test_a_route_is_traced_in_driving_order_despite_noise(spark, tmp_path):
     assert np.minimum(y.abs(), (x - 5).abs()).max() < 0.05
 
 
+def test_trackers_that_report_every_three_minutes_give_a_whole_shape(spark, tmp_path):
+    changes = [
+        {"id_veiculo": str(bus), "timestamp_gps": at(180 * n), "longitude": -43.5 + km / 102.43}
+        for bus in range(30)
+        for n, km in enumerate(np.arange(bus / 25, 20, 1.2))
+    ]
+    shape = queries.route_shape_inference(spark, write_data(tmp_path, staged_pings=pings(*changes)))
+    km = (shape.orderBy("point_no").toPandas().longitude + 43.5) * 102.43
+    assert km.is_monotonic_increasing and km.min() < 1.3 and km.max() > 18.7
+
+
 def test_traced_routes_follow_the_timetabled_ones(spark, large_dir):
-    shapes = queries.route_shape_inference(spark, large_dir)
+    shapes = materialize(queries.route_shape_inference(spark, large_dir))
     network = [read_dataset(spark, large_dir, name) for name in ("line_stops", "stations")]
     metres = geo.distance_to_segment_m(geo.position(), F.col("start"), F.col("end"))
     measured = shapes.join(route_segments(*network), "linha").groupBy(*shapes.columns)
     on_route = Counter(values(measured.agg((F.min(metres) < 100).alias("near")), "near"))
     assert on_route[True] >= 0.95 * on_route.total() > 0
+
+    route = Window.partitionBy("linha", "sentido")
+    ends = {"start": geo.position(), "end": F.lead(geo.position()).over(route.orderBy("point_no"))}
+    busy = shapes.withColumns(ends | {"all": F.sum("pings").over(route)}).where("all > 100")
+    stops = network[0].join(network[1], "station_id")
+    by_stop = busy.drop("latitude", "longitude").join(stops, "linha")
+    passed = by_stop.groupBy("linha", "sentido", "stop_seq").agg((F.min(metres) < 300).alias("near"))
+    covered = Counter(values(passed, "near"))
+    assert covered[True] >= 0.9 * covered.total() > 0
