@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinglake.analytics import collectors, estimates, fleet, lines, network, places, tracks
+from pinglake.analytics import (
+    collectors,
+    estimates,
+    fleet,
+    lines,
+    network,
+    places,
+    timetable,
+    tracks,
+)
 from pinglake.plans.inputs import read_base, read_valid_pings
 from pinglake.plans.metrics import build_metrics
 from pinglake.sources.datasets import read_dataset
@@ -147,6 +156,23 @@ def off_route_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.off_route(read_valid_pings(spark, data_dir), stops, _stations(spark, data_dir))
 
 
+def trip_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip against its line's stop list: stops served, foreign visits, and completion."""
+    stops, pings = read_dataset(spark, data_dir, "line_stops"), read_valid_pings(spark, data_dir)
+    return timetable.trip_completion(pings, stops, _stations(spark, data_dir))
+
+
+def trip_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable as driven: when each trip passed each stop of its line."""
+    stops, pings = read_dataset(spark, data_dir, "line_stops"), read_valid_pings(spark, data_dir)
+    return timetable.stop_times(pings, stops, _stations(spark, data_dir))
+
+
+def fleet_minute_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tracks on one clock: a position per vehicle and whole minute."""
+    return tracks.minute_positions(read_valid_pings(spark, data_dir))
+
+
 def bottleneck_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map cells ranked by how often moving buses crawl there."""
     return places.bottlenecks(read_valid_pings(spark, data_dir))

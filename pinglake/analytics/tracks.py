@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from pinglake.functions import geo
 from pinglake.functions.text import normalise
-from pinglake.functions.times import seconds_between
-from pinglake.operators.ordered import time_slice, with_positions, with_previous
-from pinglake.operators.polylines import kept_points
+from pinglake.functions.times import seconds_between, window_number, window_start
+from pinglake.operators.ordered import with_previous
+from pinglake.operators.polylines import POINTS_PER_TASK, with_kept
 from pinglake.operators.runs import Runs, earliest
 from pinglake.schema import PING_KEY
 
@@ -23,9 +23,6 @@ MAX_GAP_SECONDS = 600
 # No bus covers the way between two pings faster than this, in km/h.
 MAX_PLAUSIBLE_SPEED = 150
 
-# Tracks are thinned in pieces of at most this many pings, more than one a second for a day.
-PIECE_PINGS = 100_000
-
 
 def steps(pings: DataFrame, *columns: str) -> DataFrame:
     """Each ping with its vehicle's `previous` one, and the `seconds` and `km` since then."""
@@ -136,19 +133,44 @@ def faults(pings: DataFrame) -> DataFrame:
     return checked.where(F.col("amount").isNotNull())
 
 
-def thinned(pings: DataFrame, tolerance_m: float = 50, piece_pings: int = PIECE_PINGS) -> DataFrame:
+def thinned(
+    pings: DataFrame, tolerance_m: float = 50, points_per_task: int = POINTS_PER_TASK
+) -> DataFrame:
     """Each ping, and whether its vehicle's daily track needs it to stay within the tolerance."""
-    track, point = ["id_veiculo", "data_gps"], ["timestamp_gps", "latitude", "longitude"]
-    numbered = with_positions(
-        pings.select(*track, *point), track, ["timestamp_gps"], time_slice("timestamp_gps")
+    x = (F.col("longitude") * geo.METRES_PER_DEGREE_LONGITUDE).alias("x")
+    y = (F.col("latitude") * geo.METRES_PER_DEGREE_LATITUDE).alias("y")
+    points = pings.select(
+        F.struct("id_veiculo", "data_gps").alias("line"),
+        F.struct("timestamp_gps", "latitude", "longitude", x, y).alias("point"),
     )
-    piece = F.call_function("div", F.col("position"), F.lit(piece_pings))
-    xs = F.transform("points.longitude", lambda degrees: degrees * geo.METRES_PER_DEGREE_LONGITUDE)
-    ys = F.transform("points.latitude", lambda degrees: degrees * geo.METRES_PER_DEGREE_LATITUDE)
+    decided = with_kept(points, tolerance_m, points_per_task)
+    return decided.select("line.id_veiculo", "point.*", "kept").drop("x", "y")
+
+
+def minute_positions(pings: DataFrame) -> DataFrame:
+    """Each vehicle's position on every whole minute of its signal, interpolated between pings."""
+    time, minute, gap = F.col("timestamp_gps"), F.col("minute_at"), F.col("seconds")
+    since = F.when(gap <= MAX_GAP_SECONDS, F.col("previous.timestamp_gps")).otherwise(time)
+    minutes = F.explode(F.sequence(window_number(since, 60), window_number(time, 60)))
+
+    def value(name: str, between: Column) -> Column:
+        return F.when(minute == time, F.col(name)).otherwise(between).alias(name)
+
+    def interpolated(name: str) -> Column:
+        before, share = F.col(f"previous.{name}"), seconds_between(since, minute) / gap
+        return value(name, before + (F.col(name) - before) * share)
+
     return (
-        numbered.groupBy(*track, piece)
-        .agg(F.sort_array(F.collect_list(F.struct(*point))).alias("points"))
-        .withColumn("kept", kept_points(xs, ys, tolerance_m))
-        .select("id_veiculo", F.inline(F.arrays_zip("points", "kept")))
-        .select("id_veiculo", "points.*", "kept")
+        steps(pings, "linha")
+        .withColumn("minute", minutes)
+        .withColumn("minute_at", window_start(F.col("minute"), 60))
+        .where((minute == time) | (minute > since))
+        .select(
+            "id_veiculo",
+            "minute_at",
+            value("linha", F.col("previous.linha")),
+            interpolated("latitude"),
+            interpolated("longitude"),
+            F.when(minute == time, 0.0).otherwise(gap).alias("gap_seconds"),
+        )
     )

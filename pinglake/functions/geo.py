@@ -30,12 +30,24 @@ def _flat_offset_m(origin: Column, point: Column) -> tuple[Column, Column]:
     )
 
 
+def flat_distance_m(a: Column, b: Column) -> Column:
+    """Metres between two points on the flat map."""
+    return F.hypot(*_flat_offset_m(a, b))
+
+
+def share_along_segment(point: Column, start: Column, end: Column) -> Column:
+    """Where a segment comes nearest to a point, from 0 at its start to 1 at its end."""
+    x, y = _flat_offset_m(start, point)
+    dx, dy = _flat_offset_m(start, end)
+    projection = F.coalesce(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(0.0))
+    return F.least(F.greatest(projection, F.lit(0.0)), F.lit(1.0))
+
+
 def distance_to_segment_m(point: Column, start: Column, end: Column) -> Column:
     """Metres on the flat map to the nearest point of a segment, which may have no length."""
     x, y = _flat_offset_m(start, point)
     dx, dy = _flat_offset_m(start, end)
-    projection = F.coalesce(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(0.0))
-    along = F.least(F.greatest(projection, F.lit(0.0)), F.lit(1.0))
+    along = share_along_segment(point, start, end)
     return F.sqrt((x - along * dx) ** 2 + (y - along * dy) ** 2)
 
 

@@ -1,62 +1,121 @@
-"""Douglas-Peucker thinning of many polylines at once."""
+"""Douglas-Peucker thinning of many polylines, of any length."""
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pinglake.operators.rows import union_all
+from pinglake.operators.skew import join_lookup
+from pinglake.session import Steps, materialize
+
 # Tasks get this module's helpers with their code, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A zigzag can put the farthest point at the edge of a span in pass after pass. Halving the spans
-# that are still open after this many passes keeps the work from growing with the square.
-_PASSES_PER_HALVING = 32
+POINTS_PER_TASK = 100_000
+
+_SPAN = ["line", "span"]
 
 
-def kept_points(xs: Column, ys: Column, tolerance: float) -> Column:
-    """For a non-empty polyline given as coordinate arrays, which points thinning keeps.
+def with_kept(
+    points: DataFrame, tolerance: float, points_per_task: int = POINTS_PER_TASK
+) -> DataFrame:
+    """For rows of a `line` and a `point`, add whether thinning has `kept` it.
 
-    The ends are kept, and every other point is within the tolerance of the segment that spans it.
+    A point is a struct that sorts along its line and has `x` and `y`. A span of more than
+    `points_per_task` is split at its farthest point by aggregating over many tasks, until its parts
+    fit in one. Both ways do the same arithmetic, so that size has no effect on the result.
     """
+    with Steps(points.sparkSession) as steps:
+        # A span is named by the point that it shares with the one before, or null for the first.
+        first_span = F.struct(F.lit(None).cast(points.schema["point"].dataType).alias("after"))
+        rows, decided = steps.store(points.withColumn("span", first_span)), []
+        while True:
+            ends = F.min("point").alias("start"), F.max("point").alias("end")
+            spans = rows.groupBy(*_SPAN).count().where(F.col("count") > max(points_per_task, 2))
+            spans = steps.store(spans.drop("count"))
+            count = spans.count()
+            small = join_lookup(rows, spans, _SPAN, count, "left_anti")
+            decided.append(materialize(_thinned_in_tasks(small, tolerance)))
+            if not count:
+                break
+            large = join_lookup(rows, spans, _SPAN, count, "left_semi")
+            large = join_lookup(large, large.groupBy(*_SPAN).agg(*ends), _SPAN, count)
+            large = join_lookup(large, steps.store(_cuts(large, tolerance)), _SPAN, count)
+            is_end = (F.col("point") == F.col("start")) | (F.col("point") == F.col("end"))
+            straight = large.where("cut IS NULL").select(*_SPAN, "point", is_end.alias("kept"))
+            decided.append(materialize(straight))
+            read, rows = rows, steps.store(_halves(large))
+            steps.free(read)
+    return union_all(decided).where("NOT point <=> span.after").drop("span")
+
+
+def _cuts(spans: DataFrame, tolerance: float) -> DataFrame:
+    """Per span, the first of its farthest points if that is beyond the tolerance, or else null."""
+
+    def to_unit(value: Column) -> Column:
+        return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
+
+    places = [(F.col(f"{name}.x"), F.col(f"{name}.y")) for name in ("point", "start", "end")]
+    squared = _squared_distance(*places, lambda dot, length: to_unit(F.try_divide(dot, length)))
+    farthest = F.min(F.struct((-squared).alias("negated"), "point"))
+    cut = F.when(-farthest["negated"] > tolerance**2, farthest["point"])
+    return spans.groupBy(*_SPAN).agg(cut.alias("cut"))
 
+
+def _halves(spans: DataFrame) -> DataFrame:
+    """The points of spans that are cut, each in its half; the cut itself is in both."""
+    point, cut = F.col("point"), F.col("cut")
+    halves = F.when(point <= cut, F.col("span")), F.when(point >= cut, F.struct(cut.alias("after")))
+    return spans.select("line", "point", F.explode(F.array_compact(F.array(*halves))).alias("span"))
+
+
+def _thinned_in_tasks(rows: DataFrame, tolerance: float) -> DataFrame:
     @F.arrow_udf("array<boolean>")
     def douglas_peucker(xs: pa.Array, ys: pa.Array) -> pa.Array:
         offsets = np.concatenate([[0], np.cumsum(xs.value_lengths().to_numpy())])
-        points = xs.flatten().to_numpy() + 1j * ys.flatten().to_numpy()
+        points = np.stack([xs.flatten().to_numpy(), ys.flatten().to_numpy()])
         return pa.ListArray.from_arrays(offsets.astype(np.int32), _thin(points, offsets, tolerance))
 
-    return douglas_peucker(xs, ys)
+    return (
+        rows.groupBy(*_SPAN)
+        .agg(F.sort_array(F.collect_list("point")).alias("point"))
+        .withColumn("kept", douglas_peucker("point.x", "point.y"))
+        .select(*_SPAN, F.inline(F.arrays_zip("point", "kept")))
+    )
 
 
 def _thin(points: np.ndarray, offsets: np.ndarray, tolerance: float) -> np.ndarray:
     """Split every open span of every line at its farthest point, one level per pass."""
-    kept = np.zeros(len(points), dtype=bool)
+
+    def along(dot: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return np.divide(dot, length, out=np.zeros_like(dot), where=length != 0).clip(0, 1)
+
+    kept = np.zeros(offsets[-1], dtype=bool)
     kept[offsets[:-1]] = kept[offsets[1:] - 1] = True
     undecided = np.flatnonzero(~kept)
-    passes = 0
     while len(undecided):
-        passes += 1
         anchors = np.flatnonzero(kept)
         span = np.searchsorted(anchors, undecided)
-        start, end = anchors[span - 1], anchors[span]
-        distance = _distances(points[undecided], points[start], points[end])
+        places = [points[:, at] for at in (undecided, anchors[span - 1], anchors[span])]
+        squared = _squared_distance(*places, along)
         worst = np.zeros(len(anchors))
-        np.maximum.at(worst, span, distance)
-        too_far = worst[span] > tolerance
-        if passes % _PASSES_PER_HALVING:
-            splits = np.flatnonzero(too_far & (distance == worst[span]))
-        else:
-            splits = np.flatnonzero(too_far & (undecided == (start + end) // 2))
+        np.maximum.at(worst, span, squared)
+        too_far = worst[span] > tolerance**2
+        splits = np.flatnonzero(too_far & (squared == worst[span]))
         _, first_of_span = np.unique(span[splits], return_index=True)
         kept[undecided[splits[first_of_span]]] = True
         undecided = undecided[too_far & ~kept[undecided]]
     return kept
 
 
-def _distances(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    offset, segment = point - start, end - start
-    along = np.divide(offset, segment, out=np.zeros_like(offset), where=segment != 0).real
-    return np.abs(offset - along.clip(0, 1) * segment)
+def _squared_distance(point, start, end, along: Callable):
+    """From a point to a segment, all given as pairs of columns or of arrays."""
+    x, y, dx, dy = point[0] - start[0], point[1] - start[1], end[0] - start[0], end[1] - start[1]
+    share = along(x * dx + y * dy, dx * dx + dy * dy)
+    east, north = x - share * dx, y - share * dy
+    return east * east + north * north

@@ -136,13 +136,36 @@ def test_thinned_tracks_keep_their_course_with_few_pings(spark, folder, valid):
     assert sum(row[-1] for row in thinned) <= 1.1 * needed
 
 
-def test_a_long_zigzag_is_thinned_in_pieces(spark):
+def test_a_deep_zigzag_keeps_what_the_recursion_keeps(spark):
     zigzag = [
         {"timestamp_gps": at(n), "latitude": -22.9 + n // 5 % 2 / 100, "longitude": -43.7 + n / 4e3}
         for n in range(2000)
     ]
-    base = build_base(frame(spark, "staged_pings", pings(*zigzag)))
-    thinned = values(tracks.thinned(base, piece_pings=900))
+    thinned = values(tracks.thinned(build_base(frame(spark, "staged_pings", pings(*zigzag)))))
     [track] = checked_tracks(thinned)
     assert len(track) == 2000
-    assert sum(row[-1] for row in thinned) <= 1.1 * kept_by_recursion(track)
+    assert sum(row[-1] for row in thinned) == kept_by_recursion(track)
+
+
+def test_the_task_size_does_not_change_what_is_kept(spark):
+    waves = spark.range(600).selectExpr(
+        "string(id % 3 = 0) AS id_veiculo",
+        "TIMESTAMP_NTZ '2024-03-01' + id * INTERVAL 1 SECOND AS timestamp_gps",
+        "date(timestamp_gps) AS data_gps",
+        "-22.9 + greatest(sin(id / 60), 0) / 50 AS latitude",
+        "-43.7 + id / 4e3 AS longitude",
+    )
+    thinned = values(tracks.thinned(waves))
+    assert sum(row[-1] for row in thinned) == sum(map(kept_by_recursion, checked_tracks(thinned)))
+    assert values(tracks.thinned(waves, points_per_task=100)) == thinned
+
+
+def test_a_straight_track_larger_than_a_task_keeps_only_its_ends(spark):
+    straight = spark.range(250_000).selectExpr(
+        "'A' AS id_veiculo",
+        "TIMESTAMP_NTZ '2024-03-01' + id * INTERVAL '0.1' SECOND AS timestamp_gps",
+        "date(timestamp_gps) AS data_gps",
+        "-22.9D AS latitude",
+        "-43.7 + id / 1e6 AS longitude",
+    )
+    assert values(tracks.thinned(straight).groupBy("kept").count()) == [(False, 249_998), (True, 2)]
