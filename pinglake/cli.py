@@ -8,12 +8,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinglake.plans import incremental, jobs
+from pinglake.plans import incremental, jobs, stored, withdrawal
 from pinglake.plans.collection import collect_polls
 from pinglake.plans.staging import STRICT, Reading
 from pinglake.queries import QUERIES
 from pinglake.session import create_session
 from pinglake.sources.datasets import SCHEMAS
+from pinglake.sources.folders import file_reader
 from pinglake.sources.landing import LandingFolders
 from pinglake.sources.poll_files import read_poll_files
 from pinglake.sources.warehouse import Warehouse
@@ -72,6 +73,16 @@ class Commands:
         """Register the stored layers, with their descriptions, in the session's catalog."""
         jobs.publish_layers(self._warehouse)
 
+    def withdraw(self) -> None:
+        """Take landed files back out of the layers of a full build."""
+        ids = [(file_id,) for file_id in self._options.file_ids]
+        files = self._spark.createDataFrame(ids, "file_id bigint")
+        withdrawal.withdraw_files(self._warehouse, files)
+
+    def show(self) -> None:
+        """Show a preview, the top ten or a summary of the stored layers, without building any."""
+        stored.READS[self._options.read](self._warehouse).show()
+
     def stream_feed(self) -> None:
         """Batch polls as they arrive, land each batch and keep all layers current."""
         polls, every = self._polls(as_stream=True), self._options.every
@@ -128,8 +139,7 @@ class Commands:
         return self._table("staged_pings", self._options.staged, as_stream)
 
     def _table(self, name: str, path: str, as_stream: bool) -> DataFrame:
-        reader = self._spark.readStream if as_stream else self._spark.read
-        return reader.schema(SCHEMAS[name]).parquet(path)
+        return file_reader(self._spark, as_stream).schema(SCHEMAS[name]).parquet(path)
 
 
 def _settings(parser: argparse.ArgumentParser) -> None:
@@ -178,6 +188,14 @@ def _load_no(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--load-no", type=int, required=True, help="number to store with the rows")
 
 
+def _file_ids(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("file_ids", type=int, nargs="+", metavar="FILE_ID", help="as in staging")
+
+
+def _read(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("read", choices=stored.READS)
+
+
 def _cadence(parser: argparse.ArgumentParser) -> None:
     cadence = parser.add_mutually_exclusive_group()
     cadence.add_argument("--every", default=DEFAULT_CADENCE, help="cadence (default: %(default)s)")
@@ -205,6 +223,8 @@ _OPTIONS = {
     Commands.process: (_polls, _landing, _warehouse, _reading),
     Commands.check: (_warehouse,),
     Commands.publish: (_warehouse,),
+    Commands.withdraw: (_warehouse, _file_ids),
+    Commands.show: (_warehouse, _read),
     Commands.stream_feed: (_polls, _landing, _warehouse, _cadence, _reading),
     Commands.stream_windows: (_polls, _warehouse, _cadence),
     Commands.stream_files: (_landing, _warehouse, _cadence, _reading),

@@ -1,9 +1,11 @@
-"""The batch jobs that a scheduler starts. A step that fails raises, which stops the later ones."""
+"""The batch jobs that a scheduler starts. A step that fails stops the later ones."""
 
 import logging
-from collections.abc import Iterable
-from datetime import date, datetime
+from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pinglake.functions.times import timestamp_literal
 from pinglake.operators.checks import run_checks
 from pinglake.operators.rows import union_all
 from pinglake.plans import incremental, tables
-from pinglake.plans.base import BY_PLACE_IN_FILES, build_base
+from pinglake.plans.base import BY_PLACE_IN_FILES, build_base, with_finite_numbers
 from pinglake.plans.collection import collect_polls
 from pinglake.plans.metrics import build_metrics
 from pinglake.plans.staging import STRICT, Reading, stage_files
@@ -24,12 +26,15 @@ from pinglake.sources.landing import (
     last_run_start,
     run_day,
 )
-from pinglake.sources.warehouse import Table, Warehouse, distinct_partitions
+from pinglake.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 LAYERS = (tables.STAGING, tables.BASE, tables.METRICS)
 
+# How each layer is built from the one before it, or staging from typed pings.
+BUILDERS = (with_finite_numbers, build_base, build_metrics)
+
 
 def load_staging(
     landing: LandingZone,
@@ -71,6 +76,35 @@ def build_layers(
     return warehouse.replace(tables.METRICS, build_metrics(base))
 
 
+def refresh_layers(
+    staged: DataFrame,
+    warehouse: Warehouse,
+    builders: Sequence[Callable[[DataFrame], DataFrame]] = BUILDERS,
+) -> dict[str, str]:
+    """Replace the layers in order, each from the stored one before, and report on each.
+
+    A layer is `replaced`, `failed`, or `skipped` after a failure. The latter two stay as they were.
+    """
+    statuses = {table.layer: "skipped" for table in LAYERS}
+    rows = staged
+    for table, build in zip((tables.STAGING.plus(tables.RECORD_ID), *LAYERS[1:]), builders):
+        try:
+            rows = warehouse.replace(table, build(rows))
+        except (Py4JJavaError, PySparkException) as error:
+            log.error("%s failed and keeps its old rows: %.500s", table.layer, error)
+            return statuses | {table.layer: "failed"}
+        statuses[table.layer] = "replaced"
+    return statuses
+
+
+def run_models(staged: DataFrame, warehouse: Warehouse) -> None:
+    """One run over typed pings: replace staging and base, and upsert the newer metrics."""
+    warehouse.replace(tables.STAGING, with_finite_numbers(staged))
+    base = warehouse.replace(tables.BASE, build_base(staged))
+    threshold = incremental.newest_capture(warehouse, tables.METRICS)
+    incremental.upsert_newer_groups(warehouse, tables.METRICS, build_metrics(base), threshold)
+
+
 def run_daily(
     landing: LandingZone, warehouse: Warehouse, started_at: datetime, reading: Reading = STRICT
 ) -> None:
@@ -90,9 +124,8 @@ def catch_up_daily_runs(
     """Make each day's last run, for the folders after the one that last changed the metrics."""
     warehouse.recover(tables.METRICS_BY_FOLDER)
     done = warehouse.read(tables.METRICS_BY_FOLDER).agg(F.max("folder_date")).first()[0]
-    for day in map(date.fromisoformat, distinct_partitions(landing.files(), folder_date())):
-        if done is None or day > done:
-            run_daily(landing, warehouse, last_run_start(day), reading)
+    for day, folder in landing.by_day(after=done):
+        run_daily(folder, warehouse, last_run_start(day), reading)
     return warehouse.read(tables.METRICS_BY_FOLDER)
 
 

@@ -5,15 +5,17 @@ from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pinglake.operators.rows import in_period
-from pinglake.plans import base, collection, incremental, jobs, staging, tables
+from pinglake.operators.rows import in_period, union_all
+from pinglake.plans import base, collection, incremental, jobs, staging, stored, tables, withdrawal
 from pinglake.plans.inputs import read_base
 from pinglake.plans.metrics import build_metrics
 from pinglake.plans.register import merge_register
 from pinglake.schema import LANDING_COLUMNS
-from pinglake.session import scratch_folder
+from pinglake.session import materialize, scratch_folder
 from pinglake.sources import csv_records, feed
+from pinglake.sources.catalog import published_partitions
 from pinglake.sources.datasets import read_dataset, read_for_parsing
 from pinglake.sources.landing import LandingArchive, LandingFolders
 from pinglake.sources.warehouse import Warehouse
@@ -34,6 +36,12 @@ def _loads(spark: SparkSession, data_dir: str) -> Iterator[tuple[int, DataFrame]
         yield load_no, in_period(staged, "loaded_at", start, end)
 
 
+def _stored_layers(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    jobs.run_models(read_dataset(spark, data_dir, "staged_pings"), warehouse)
+    return warehouse
+
+
 def poll_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every poll. Failed and malformed polls are put in quarantine."""
     polls = read_dataset(spark, data_dir, "feed_polls")
@@ -164,8 +172,32 @@ def fleet_register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and publish the three layers, and list their columns as the catalog has them."""
-    staged, warehouse = read_dataset(spark, data_dir, "staged_pings"), Warehouse.scratch(spark)
-    warehouse.replace(tables.STAGING, staged)
-    pings = warehouse.replace(tables.BASE, base.build_base(staged))
-    warehouse.replace(tables.METRICS, build_metrics(pings))
-    return jobs.publish_layers(warehouse)
+    return jobs.publish_layers(_stored_layers(spark, data_dir))
+
+
+def staging_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three layers, then open them as a reader and show any ten rows of staging."""
+    return stored.staging_preview(Warehouse(spark, _stored_layers(spark, data_dir).root))
+
+
+def catalog_after_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers by table name see of each layer and day after each of three runs."""
+    staged = read_dataset(spark, data_dir, "staged_pings")
+    warehouse, reports = Warehouse.scratch(spark, publishing=True), []
+    figures = F.count("*").alias("stored_rows"), F.max("etl_update_date").alias("latest_etl")
+    for run_no, end in enumerate((*LOAD_CUTS, None), start=1):
+        jobs.run_models(in_period(staged, "loaded_at", None, end), warehouse)
+        seen = union_all(published_partitions(spark, table, *figures) for table in jobs.LAYERS)
+        reports.append(materialize(seen.select(F.lit(run_no).alias("run_no"), "*")))
+    return union_all(reports)
+
+
+def layers_file_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics table of a full build, after withdrawing the files with a wrong header."""
+    archive, warehouse = _archive(spark, data_dir), Warehouse.scratch(spark)
+    group = F.struct(*tables.METRICS_KEY).alias("group")
+    built = jobs.build_layers(archive, warehouse)
+    before = materialize(built.select(group, F.col("total_registros").alias("pings_before")))
+    withdrawal.withdraw_files(warehouse, withdrawal.files_with_wrong_header(archive.files()))
+    after = warehouse.read(tables.METRICS).select("*", group)
+    return after.join(before, "group", "left").drop("group").fillna(0, ["pings_before"])

@@ -8,10 +8,20 @@ from pinglake.plans.inputs import read_base
 from pinglake.plans.metrics import build_metrics
 from pinglake.plans.queries import metrics_incremental_upsert
 from pinglake.quality import drift, raw, staged, trusted
+from pinglake.schema import REQUIRED_FIELDS
+from pinglake.session import materialize
 from pinglake.sources.csv_records import budget_report
 from pinglake.sources.datasets import read_dataset, read_for_parsing
 from pinglake.sources.warehouse import Warehouse
 
+# The base columns that its checks and the metrics read.
+_CHECKED_OR_MEASURED = (
+    *REQUIRED_FIELDS,
+    *tables.MEANS.values(),
+    *("data_gps", "linha", "periodo_dia", "coordenadas_validas", "categoria_velocidade"),
+    *("capacidade_total", "etl_update_date"),
+)
+
 
 def csv_bad_record_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good, ragged and bad CSV records per landing folder, against the budget."""
@@ -68,7 +78,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared checks of staging, base and metrics."""
     pings = read_dataset(spark, data_dir, "staged_pings")
-    base = build_base(pings)
+    base = materialize(build_base(pings).select(*_CHECKED_OR_MEASURED))
     rows = (with_finite_numbers(pings), base, build_metrics(base))
     return jobs.check_layers(zip(jobs.LAYERS, rows))
 

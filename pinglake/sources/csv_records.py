@@ -106,8 +106,9 @@ def budget_report(files: DataFrame, budget: int = BAD_RECORD_BUDGET) -> DataFram
 
 
 def enforce_budget(files: DataFrame, budget: int = BAD_RECORD_BUDGET) -> None:
-    """Raise if any folder has more bad records than the budget."""
-    per_folder = files.groupBy(_folder()).agg(F.sum(bad_record_count()).alias("bad_records"))
+    """Raise if any folder has more bad records than the budget; a column may have counted them."""
+    counts = F.col("bad_records") if "bad_records" in files.columns else bad_record_count()
+    per_folder = files.groupBy(_folder()).agg(F.sum(counts).alias("bad_records"))
     worst = per_folder.orderBy(F.desc("bad_records")).first()
     if worst and worst.bad_records > budget:
         raise BadRecordBudgetExceeded(

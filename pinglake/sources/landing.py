@@ -14,6 +14,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinglake.session import scratch_folder
+from pinglake.sources.csv_records import bad_record_count
 from pinglake.sources.folders import Folder
 
 # A run reads the folder of its start's date at this fixed offset, whatever the season.
@@ -59,6 +61,19 @@ class LandingArchive:
             return self.rows
         return self.rows.where(F.col("file_path").startswith(f"{folder_name(day)}/"))
 
+    def by_day(self, after: date | None = None) -> Iterator[tuple[date, "LandingArchive"]]:
+        """Each later folder's date and files. One pass splits them and counts `bad_records`."""
+        spark, files = self.rows.sparkSession, self.rows.withColumn("day", folder_date())
+        copy = Folder(spark, scratch_folder(spark, "archive"))
+        files = files.where(F.col("day") > F.lit((after or date.min).isoformat()).cast("date"))
+        files = files.withColumn("bad_records", bad_record_count())
+        files.write.partitionBy("day").parquet(copy.uri)
+        reader = spark.read.schema(files.drop("day").schema)
+        for name in copy.names():
+            if name.startswith("day="):
+                day = date.fromisoformat(name.removeprefix("day="))
+                yield day, LandingArchive(reader.parquet(f"{copy.uri}/{name}"))
+
 
 @dataclass(frozen=True)
 class LandingFolders:
@@ -72,6 +87,11 @@ class LandingFolders:
         folder = Folder(self.spark, f"{self.root}/{folder_name(day) if day else _PREFIX}")
         return _as_landed_files(folder.texts("*.csv"))
 
+    def by_day(self, after: date | None = None) -> Iterator[tuple[date, "LandingFolders"]]:
+        """Each later folder's date, with this zone, which reads only the folder asked for."""
+        days = self.files().select(folder_date()).dropna().distinct().collect()
+        return ((day, self) for (day,) in sorted(days) if day > (after or date.min))
+
     def stream(self) -> DataFrame:
         """The files of all folders, each once, as they land."""
         folder = Folder(self.spark, f"{self.root}/{_PREFIX}")
@@ -114,13 +134,17 @@ def _arrow_location(hadoop_uri: str) -> str:
     return {"file": rest, "s3a": f"s3:{rest}"}.get(scheme, hadoop_uri)
 
 
-def _as_landed_files(listing: DataFrame) -> DataFrame:
-    """A file's id is the batch id that ends its name, or else a hash of its path."""
-    path = F.substring_index("path", "/", -5)
+def file_id(path: Column) -> Column:
+    """A landed file's id: the batch id that ends its name, or else a hash of its path."""
+    path = F.substring_index(path, "/", -5)
     batch_id = F.regexp_extract(path, r"_batch(-?\d+)\.csv\z", 1).try_cast("bigint")
+    return F.coalesce(batch_id, F.xxhash64(path)).alias("file_id")
+
+
+def _as_landed_files(listing: DataFrame) -> DataFrame:
     return listing.select(
-        F.coalesce(batch_id, F.xxhash64(path)).alias("file_id"),
-        path.alias("file_path"),
+        file_id(F.col("path")),
+        F.substring_index("path", "/", -5).alias("file_path"),
         F.col("modified_at").alias("landed_at"),
         F.col("text").alias("csv_text"),
     )

@@ -31,11 +31,17 @@ def staged(spark, tmp_path) -> list[str]:
     return ["--staged", path]
 
 
-def test_process_check_and_publish(spark, poll_files, folders, warehouse):
+def test_process_check_publish_show_and_withdraw(spark, poll_files, folders, warehouse, capsys):
     assert main(["process", *poll_files, *folders]) == 0
     assert main(["check", "--warehouse", warehouse.root]) == 0
     assert main(["publish", "--warehouse", warehouse.root]) == 0
     assert values(spark.table("trusted_processed.service_metrics"), "total_registros") == [20]
+    for read, rows in {"staging_preview": 10, "base_preview": 10, "metrics_top10": 1}.items():
+        main(["show", read, "--warehouse", warehouse.root])
+        assert sum("2024-03-01" in line for line in capsys.readouterr().out.splitlines()) == rows
+    file_id = warehouse.read(tables.STAGING_FROM_FILES).first().file_id
+    main(["withdraw", "--warehouse", warehouse.root, str(file_id)])
+    assert values(spark.table("trusted_processed.service_metrics"), "total_registros") == [10]
 
 
 @pytest.mark.parametrize(

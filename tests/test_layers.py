@@ -1,16 +1,28 @@
 """The jobs from polls to metrics, on real files and hand-worked rows. Bad values are made up."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from pinglake.plans import collection, jobs, queries, tables
-from pinglake.plans.base import preview
+from pinglake.plans import collection, jobs, queries, tables, withdrawal
+from pinglake.plans.base import build_base, preview
 from pinglake.plans.staging import Reading
 from pinglake.sources.csv_records import HEADER, BadRecordBudgetExceeded
 from pinglake.sources.landing import last_run_start, run_day
-from tests.support import NOON, files_under, frame, land_file, pings, poll, rows_of, values
+from tests.support import (
+    NOON,
+    files_under,
+    frame,
+    land_file,
+    pings,
+    poll,
+    rows_of,
+    values,
+    write_data,
+)
 
 SUNDAY, MONDAY = date(2024, 1, 7), date(2024, 1, 8)
 
@@ -164,3 +176,53 @@ def test_the_catalog_lists_every_column_of_the_three_layers(spark, odd_dir):
     ]
     assert values(listed.where("is_partition"), "column_name") == ["data", "data_gps"]
     assert all(map(all, values(listed, "table_name", "table_comment", "column_comment")))
+
+
+def test_the_staging_preview_shows_stored_rows(spark, odd_dir):
+    shown = queries.staging_preview(spark, odd_dir)
+    staged = [tuple(row[name] for name in shown.columns) for row in rows_of(odd_dir, "finite_pings")]
+    rows = Counter(values(shown))
+    assert rows.total() == 10 and rows <= Counter(staged)
+
+
+def test_each_run_shows_its_days_in_the_catalog(spark, tmp_path):
+    times = [datetime(2024, 2, 27), datetime(2024, 3, 1), datetime(2024, 3, 2)]
+    folder = write_data(tmp_path, staged_pings=pings(*[{"timestamp_gps": time} for time in times]))
+    expected = [(run, "staging", None, run, 16) for run in (1, 2, 3)] + [
+        (run, layer, time.date(), 1, columns)
+        for run in (1, 2, 3)
+        for layer, columns in (("trusted_base", 25), ("trusted_processed", 22))
+        for time in times[:run]
+    ]
+    seen = queries.catalog_after_runs(spark, folder).drop("latest_etl", "table_name", "table_comment")
+    assert Counter(values(seen)) == Counter(expected)
+
+
+def test_a_failed_layer_keeps_its_rows_and_stops_the_later_ones(spark, warehouse):
+    def failing(staged):
+        return build_base(staged).withColumn("linha", F.raise_error("made to fail"))
+
+    jobs.refresh_layers(frame(spark, "staged_pings", pings({})), warehouse)
+    more = frame(spark, "staged_pings", pings({}, {"id_veiculo": "B", "linha": 20}))
+    statuses = jobs.refresh_layers(more, warehouse, [jobs.BUILDERS[0], failing, jobs.BUILDERS[2]])
+    assert list(statuses.values()) == ["replaced", "failed", "skipped"]
+    assert [warehouse.read(table).count() for table in jobs.LAYERS] == [2, 1, 1]
+
+
+def test_a_withdrawn_version_gives_way_and_other_days_stay_as_stored(landing, warehouse):
+    def record(day: int, line: int, captured: str) -> str:
+        return f"\nv,{line},-22.9,-43.2,2024-01-0{day}T09:00:00-03:00{',' * 11}2024-01-09T{captured}"
+
+    good = HEADER + record(6, 1, "10:00:00") + record(7, 1, "10:00:00")
+    faulty = HEADER.upper() + record(7, 2, "11:00:00") + record(8, 2, "11:00:00")
+    land_file(landing, "2024/01/09/good.csv", good, LANDED_AT)
+    land_file(landing, "2024/01/09/faulty.csv", faulty, LANDED_AT)
+    assert values(jobs.build_layers(landing, warehouse), "linha") == [1, 2, 2]
+    untouched = {name for name in files_under(warehouse.root) if "2024-01-06" in name}
+
+    withdrawal.withdraw_files(warehouse, withdrawal.files_with_wrong_header(landing.files()))
+    metrics, after = warehouse.read(tables.METRICS), files_under(warehouse.root)
+    assert values(metrics, "data", "linha") == [(date(2024, 1, 6), 1), (SUNDAY, 1)]
+    assert [warehouse.read(table).count() for table in jobs.LAYERS] == [2, 2, 2]
+    withdrawal.withdraw_files(warehouse, withdrawal.files_with_wrong_header(landing.files()))
+    assert untouched < after == files_under(warehouse.root)

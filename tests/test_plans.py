@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pinglake.operators.ordered import with_previous
-from pinglake.operators.rows import on_days
+from pinglake.operators.rows import on_days, union_all
 from pinglake.operators.runs import Runs
 from pinglake.plans import tables
 from pinglake.plans.inputs import read_base
@@ -14,6 +14,7 @@ from pinglake.plans.metrics import build_metrics
 from pinglake.queries import QUERIES
 from pinglake.session import setting
 from pinglake.sources.datasets import read_dataset
+from pinglake.sources.landing import LandingArchive
 from tests.support import files_under, values
 
 
@@ -59,13 +60,33 @@ def test_the_days_of_an_incremental_run_reach_the_scan(spark, data_dir, plan_of)
     assert chosen.count() == plainly.count() > 0
 
 
-@pytest.mark.parametrize("name", ["poll_flatten", "csv_realign_by_header", "safe_typing"])
+@pytest.mark.parametrize("name", ["csv_realign_by_header", "safe_typing"])
 def test_parsing_needs_neither_python_nor_a_shuffle(spark, data_dir, plan_of, name):
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1k"):
         plan = plan_of(QUERIES[name](spark, data_dir))
     assert not re.search("Exchange|Python|Pandas|Arrow", plan)
 
 
+def test_polls_are_not_shuffled_and_only_irregular_bodies_reach_python(spark, data_dir, plan_of):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1k"):
+        plan = plan_of(QUERIES["poll_flatten"](spark, data_dir))
+    assert "Exchange" not in plan
+    assert plan.count("Python") == plan.count("ArrowEvalPython [flattened(CASE WHEN") == 1
+
+
+def test_the_checks_share_one_deduplication(spark, data_dir, plan_of):
+    plan = plan_of(QUERIES["layer_checks"](spark, data_dir))
+    assert "Window" not in plan and plan.count("staged_pings.parquet") == 1
+
+
+def test_each_daily_run_reads_only_its_own_part_of_an_archive(spark, data_dir):
+    files = read_dataset(spark, data_dir, "landing_files")
+    parts = dict(LandingArchive(files).by_day())
+    for day, part in parts.items():
+        assert all(f"day={day}/" in name for name in part.files(day).inputFiles())
+    assert union_all(part.files(day) for day, part in parts.items()).count() == files.count()
+
+
 @pytest.mark.parametrize("name", ["vehicle_trips", "speed_episodes", "tracker_faults"])
 def test_tracks_read_the_pings_once(spark, data_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
