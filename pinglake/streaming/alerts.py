@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pinglake.functions.times import seconds, timestamp_literal, window_number
 from pinglake.operators.rows import in_period
-from pinglake.sources.warehouse import Table, Warehouse, column
-from pinglake.streaming.fresh_feed import FRESH_PINGS
+from pinglake.sources.warehouse import Table, Warehouse, column, distinct_partitions
+from pinglake.streaming.fresh_feed import FRESH_PINGS, pings_since
 from pinglake.streaming.runtime import DEFAULT_CADENCE, start_handler
 
 SILENCE_SECONDS = 600
@@ -60,13 +60,7 @@ def silence_alerts(warehouse: Warehouse) -> DataFrame:
 def _revise(warehouse: Warehouse, since: datetime) -> None:
     """Recompute what pings from this time on can change. Silences that ended before it stay."""
     warehouse.recover(SILENCES)
-
-    def recent_days(table: Table) -> list[str]:
-        return [day for day in warehouse.partitions(table) if day >= since.date().isoformat()]
-
-    feed_days = recent_days(FRESH_PINGS)
-    pings = in_period(warehouse.read(FRESH_PINGS, feed_days), "timestamp_gps", since, None)
-    pings = pings.withColumnRenamed("timestamp_gps", "last_seen")
+    pings = pings_since(warehouse, since).withColumnRenamed("timestamp_gps", "last_seen")
 
     def revised(stored: DataFrame) -> DataFrame:
         older = in_period(stored, "last_seen", None, since)
@@ -76,8 +70,9 @@ def _revise(warehouse: Warehouse, since: datetime) -> None:
         now = pings.agg(F.max("last_seen")).scalar()
         return older.where(is_settled).unionByName(_silences(track, now))
 
-    days = {*feed_days, *recent_days(SILENCES), _STILL_SILENT}
-    warehouse.revise_partitions(SILENCES, days, revised)
+    feed_days = distinct_partitions(pings, F.col("last_seen").cast("date"))
+    stored_days = [day for day in warehouse.partitions(SILENCES) if day >= since.date().isoformat()]
+    warehouse.revise_partitions(SILENCES, {*feed_days, *stored_days, _STILL_SILENT}, revised)
 
 
 def _silences(track: DataFrame, now: Column) -> DataFrame:

@@ -1,4 +1,10 @@
-"""The feed that the live monitors read: each timely, valid ping once, as it first arrived."""
+"""The feed that the live monitors read: each timely, valid ping once, as it first arrived.
+
+Each increment is one folder, written aside and moved into the table whole. A monitor thus never
+sees an increment's later pings without its earlier ones, which its watermark would then discard.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +14,7 @@ from pinglake.functions.times import seconds, to_event_time
 from pinglake.operators.rows import in_period
 from pinglake.plans import base, tables
 from pinglake.schema import PING_KEY
-from pinglake.sources.warehouse import Table, Warehouse
+from pinglake.sources.warehouse import Table, Warehouse, column
 from pinglake.streaming.runtime import DEFAULT_CADENCE, start_handler
 
 # A ping is timely if it was taken at most this long before or after it was loaded.
@@ -27,21 +33,30 @@ FRESH_PINGS = Table(
         tables.RECORD_ID,
         *tables.BASE.pick("linha", "latitude", "longitude", "velocidade", "ignicao"),
         tables.LOADED_AT,
-        *tables.BASE.pick("data_gps"),
+        column("increment", "string", "Latest GPS time and number of the writing micro-batch."),
     ),
-    partition_by="data_gps",
+    partition_by="increment",
 )
 
 # The staged columns that the feed reads.
-INPUT_COLUMNS = tuple(name for name in FRESH_PINGS.column_names if name != "data_gps")
+INPUT_COLUMNS = tuple(name for name in FRESH_PINGS.column_names if name != "increment")
 
 
 def fresh_rows(staged: DataFrame) -> DataFrame:
     """The timely staged rows that have a vehicle and lie in the service area."""
     is_timely = F.abs(F.col("loaded_at") - F.col("timestamp_gps")) <= seconds(TIMELY_SECONDS)
     fresh = staged.where(F.col("id_veiculo").isNotNull() & base.in_service_area() & is_timely)
-    dated = fresh.withColumn("data_gps", F.col("timestamp_gps").cast("date"))
-    return base.with_finite_numbers(dated.select(*FRESH_PINGS.column_names))
+    return base.with_finite_numbers(fresh.select(*INPUT_COLUMNS))
+
+
+def pings_since(warehouse: Warehouse, time: datetime) -> DataFrame:
+    """The feed's pings from a GPS time on. Increments that end before it are not opened."""
+    recent = [name for name in warehouse.partitions(FRESH_PINGS) if name >= _stamp(time)]
+    return in_period(warehouse.read(FRESH_PINGS, recent), "timestamp_gps", time, None)
+
+
+def _stamp(time: datetime) -> str:
+    return time.isoformat(timespec="seconds").replace(":", "")
 
 
 def start_fresh_feed(
@@ -53,15 +68,15 @@ def start_fresh_feed(
     picked explicitly and checked against the feed's recent end, which also makes a retry harmless.
     """
 
-    def handle(arrivals: DataFrame, _: int) -> None:
+    def handle(arrivals: DataFrame, number: int) -> None:
         fresh = fresh_rows(arrivals)
-        earliest = dict(fresh.groupBy("data_gps").agg(F.min("timestamp_gps")).collect())
-        if not earliest:
+        earliest, latest = fresh.agg(F.min("timestamp_gps"), F.max("timestamp_gps")).first()
+        if earliest is None:
             return
-        same_days = warehouse.read(FRESH_PINGS, [day.isoformat() for day in earliest])
-        known = in_period(same_days, "timestamp_gps", min(earliest.values()), None)
         first = base.one_per_ping(fresh, ["loaded_at", "record_id"])
-        warehouse.append(FRESH_PINGS, first.join(known, list(PING_KEY), "left_anti"))
+        new = first.join(pings_since(warehouse, earliest), list(PING_KEY), "left_anti")
+        increment = F.lit(f"{_stamp(latest)}_{number}")
+        warehouse.replace_partitions(FRESH_PINGS, new.withColumn("increment", increment))
 
     return start_handler(staged, handle, warehouse, FRESH_PINGS.name, every)
 

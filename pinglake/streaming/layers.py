@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinglake.plans import base, collection, tables
-from pinglake.plans.incremental import apply_load
 from pinglake.plans.staging import STRICT, Reading, stage_files
 from pinglake.session import cached
 from pinglake.sources import feed
 from pinglake.sources.csv_records import bad_record_count
-from pinglake.sources.landing import LandingFolders
+from pinglake.sources.landing import LandingFolders, file_id
 from pinglake.sources.warehouse import Table, Warehouse, column
-from pinglake.streaming.runtime import DEFAULT_CADENCE, by_increment, start_handler, write_increment
+from pinglake.streaming.hourly_merge import apply_increment
+from pinglake.streaming.runtime import (
+    DEFAULT_CADENCE,
+    by_increment,
+    files_of_increment,
+    start_handler,
+    write_increment,
+)
 
 STAGING = by_increment(tables.STAGING_FROM_FILES)
 LOADED_PINGS = replace(STAGING, name="loaded_pings")
@@ -84,7 +90,7 @@ def start_feed_service(
             with cached(collection.batch_files(waiting, outcomes)) as files:
                 landing.land(files)
                 staged = write_increment(warehouse, STAGING, stage_files(files, reading), increment)
-        apply_load(warehouse, staged, increment, base.BY_PLACE_IN_FILES)
+        apply_increment(warehouse, staged, increment, base.BY_PLACE_IN_FILES)
 
     return start_handler(polls, handle, warehouse, "feed_service", every)
 
@@ -96,6 +102,7 @@ def start_file_loader(
     reading: Reading = STRICT,
 ) -> StreamingQuery:
     """Append each landed file to staging once, whatever its folder, and note it in the ledger."""
+    job = "file_loader"
 
     def handle(arrivals: DataFrame, increment: int) -> None:
         staged = write_increment(warehouse, LOADED_PINGS, stage_files(arrivals, reading), increment)
@@ -105,14 +112,19 @@ def start_file_loader(
             F.min("etl_update_date").alias("first_capture"),
             F.max("etl_update_date").alias("last_capture"),
         )
+        # A file of zero bytes gives no row, so it is known only from what the stream listed.
+        listed = files_of_increment(warehouse, job, increment).where("endswith(path, '.csv')")
         entries = (
             arrivals.select("file_id", bad_record_count().alias("bad_records"))
+            .union(listed.select(file_id(F.col("path")), F.lit(0)))
+            .groupBy("file_id")
+            .agg(F.sum("bad_records").alias("bad_records"))
             .join(stored, "file_id", "left")
             .fillna(0, ["staged_rows", "complete_rows"])
         )
         write_increment(warehouse, LEDGER, entries, increment)
 
-    return start_handler(files, handle, warehouse, "file_loader", every)
+    return start_handler(files, handle, warehouse, job, every)
 
 
 def start_metrics_service(
@@ -124,6 +136,6 @@ def start_metrics_service(
     """
 
     def handle(arrivals: DataFrame, increment: int) -> None:
-        apply_load(warehouse, arrivals, increment)
+        apply_increment(warehouse, arrivals, increment)
 
     return start_handler(staged, handle, warehouse, "metrics_service", every)

@@ -85,7 +85,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fresh_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely, valid ping once, as it first arrived."""
-    return _run_on_fresh_feed(spark, data_dir).read(fresh_feed.FRESH_PINGS).drop("data_gps")
+    return _run_on_fresh_feed(spark, data_dir).read(fresh_feed.FRESH_PINGS).drop("increment")
 
 
 def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:

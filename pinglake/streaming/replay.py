@@ -1,19 +1,20 @@
 """A stored table as a stream, for running the streaming jobs over history."""
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.operators.rows import in_period
+from pinglake.functions.times import timestamp_literal
 from pinglake.session import scratch_folder
+from pinglake.sources.folders import Folder, file_reader
 
 MIN_INCREMENTS = 3
 
 # Larger tables get more increments, which bounds the state that one micro-batch can add.
-ROWS_PER_INCREMENT = 2_000_000_000
+BYTES_PER_INCREMENT = 200_000_000_000
 
 
 def replay(
@@ -21,13 +22,33 @@ def replay(
 ) -> Iterator[DataFrame]:
     """Deliver all rows, unchanged and in order of arrival, in increments of about equal size.
 
-    After each delivery this yields the stream, for the caller to run its jobs on.
+    One pass writes a folder per increment, and these are moved into the stream one at a time. After
+    each delivery this yields the stream, for the caller to run its jobs on.
     """
     spark = table.sparkSession
-    increments = max(min_increments, math.ceil(table.count() / ROWS_PER_INCREMENT))
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(table.columns)
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    increments = max(min_increments, math.ceil(size / BYTES_PER_INCREMENT))
     fractions = [n / increments for n in range(increments)]
-    starts = table.agg(F.percentile_approx(arrival, fractions)).first()[0] or []
-    inbox = scratch_folder(spark, "inbox")
-    for start, end in pairwise([None, *sorted(set(starts))[1:], None]):
-        in_period(table, arrival, start, end).write.mode("append").parquet(inbox)
-        yield spark.readStream.schema(table.schema).parquet(inbox)
+    starts = sorted(set(table.agg(F.percentile_approx(arrival, fractions)).first()[0] or []))
+
+    waiting, inbox = scratch_folder(spark, "history"), Folder(spark, scratch_folder(spark, "inbox"))
+    numbers = range(max(len(starts), 1))
+    numbered = table.withColumn("delivery", _delivery(F.col(arrival), starts, numbers))
+    numbered.write.partitionBy("delivery").parquet(waiting)
+    inbox.create()
+    reader = file_reader(spark, as_stream=True).option("recursiveFileLookup", "true")
+    for number in numbers:
+        if (delivery := Folder(spark, f"{waiting}/delivery={number}")).exists():
+            delivery.move_into(inbox)
+        yield reader.schema(table.schema).parquet(inbox.uri)
+
+
+def _delivery(time: Column, starts: Sequence[datetime], numbers: range) -> Column:
+    """Which of the numbered increments a time falls in, by bisection."""
+    if len(numbers) == 1:
+        return F.lit(numbers[0])
+    early, late = numbers[: len(numbers) // 2], numbers[len(numbers) // 2 :]
+    is_late = time >= timestamp_literal(starts[late[0]])
+    return F.when(is_late, _delivery(time, starts, late)).otherwise(_delivery(time, starts, early))

@@ -4,6 +4,7 @@ Every `start_...` function takes a cadence, `every`. With None, the job works of
 and stops, which suits a scheduler; started again, it goes on from its checkpoint.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -13,11 +14,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pinglake.operators.rows import no_rows
+from pinglake.session import setting
 from pinglake.sources.folders import Folder
 from pinglake.sources.warehouse import Table, Warehouse, column
 
 DEFAULT_CADENCE = "1 minute"
 
+# State lies in RocksDB, off the executors' heap, and a micro-batch uploads only what it changed.
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A stream copies the session's settings as it starts, so threads take turns at changing them.
+_STARTING = threading.Lock()
+
 
 def by_increment(table: Table) -> Table:
     """The table with one partition per micro-batch, so that a retry replaces its own rows."""
@@ -36,11 +46,27 @@ def checkpoint_of(warehouse: Warehouse, job: str) -> str:
     return f"{warehouse.root}/_checkpoints/{job}"
 
 
-def _scheduled(
+def files_of_increment(warehouse: Warehouse, job: str, increment: int) -> DataFrame:
+    """The `path` of each file that a job's only source gave to a micro-batch, from its log."""
+    spark = warehouse.spark
+    log = Folder(spark, f"{checkpoint_of(warehouse, job)}/sources/0")
+    names = filter(log.has, [str(increment), f"{increment}.compact"])
+    entries = spark.read.json([f"{log.uri}/{name}" for name in names], "path string, batchId bigint")
+    decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    return entries.where(F.col("batchId") == increment).select(decoded.alias("path"))
+
+
+def _start(
     writer: DataStreamWriter, warehouse: Warehouse, job: str, every: str | None
-) -> DataStreamWriter:
+) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_of(warehouse, job))
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with (
+        _STARTING,
+        setting(warehouse.spark, _STATE_STORE_SETTING, _ROCKSDB),
+        setting(warehouse.spark, _CHANGELOG_SETTING, "true"),
+    ):
+        return writer.start()
 
 
 def start_handler(
@@ -51,7 +77,7 @@ def start_handler(
     every: str | None,
 ) -> StreamingQuery:
     """Call `handle` with each micro-batch and its number. After a stop, the last may come again."""
-    return _scheduled(stream.writeStream.foreachBatch(handle), warehouse, job, every).start()
+    return _start(stream.writeStream.foreachBatch(handle), warehouse, job, every)
 
 
 def start_replacing(
@@ -60,7 +86,7 @@ def start_replacing(
     """Keep a table equal to a streaming aggregation. The job has the table's name."""
     writer = aggregates.writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda rows, _: warehouse.replace(table, rows))
-    return _scheduled(writer, warehouse, table.name, every).start()
+    return _start(writer, warehouse, table.name, every)
 
 
 def start_appending(
@@ -70,7 +96,8 @@ def start_appending(
     writer = stream.select(*table.column_names).writeStream.format("parquet")
     if table.partition_by:
         writer = writer.partitionBy(table.partition_by)
-    return _scheduled(writer, warehouse, table.name, every).start(warehouse.path(table))
+    warehouse.declare(table)
+    return _start(writer.option("path", warehouse.path(table)), warehouse, table.name, every)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -100,10 +127,17 @@ def open_groups(
     if len(state.schema["value"].dataType) == len(schema):
         keys = []
     value = StructType([field for field in schema if field.name not in keys]).toNullable()
+    key, held = state.schema["key"].dataType, state.schema["value"].dataType
+    if _types(held) != _types(value) or (keys and set(keys) != set(key.names)):
+        raise ValueError(f"the state of {table.name} has another layout: {state.schema.toDDL()}")
     named = state.withColumn("value", F.col("value").cast(value))
     return named.select(*[f"key.{name}" for name in keys], "value.*")
 
 
+def _types(fields: StructType) -> list[str]:
+    return [field.dataType.simpleString() for field in fields]
+
+
 def finished_and_open(finished: DataFrame, still_open: DataFrame, time: str) -> DataFrame:
     """Both kinds of windows, each once even if the job finished some after its state was read."""
     finished_until = finished.agg(F.max(time)).scalar()

@@ -97,16 +97,19 @@ def land_file(landing: LandingFolders, name: str, text: str, landed_at: datetime
 @contextmanager
 def stopped_while_writing(table: Table, only: str = "false") -> Iterator[None]:
     """Stop the job in the block when it has cleared a table's partitions and stored `only` some."""
-    replace_partitions = Warehouse.replace_partitions
 
-    def write_some(warehouse, written, rows, partitions=()):
-        if warehouse.path(written) != warehouse.path(table):
-            return replace_partitions(warehouse, written, rows, partitions)
-        replace_partitions(warehouse, written, rows.where(only), partitions)
-        raise InterruptedError("stopped by the test")
+    def stopping(write):
+        def write_some(warehouse, written, rows, *partitions):
+            if warehouse.path(written) != warehouse.path(table):
+                return write(warehouse, written, rows, *partitions)
+            write(warehouse, written, rows.where(only), *partitions)
+            raise InterruptedError("stopped by the test")
+
+        return write_some
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
-        patch.setattr(Warehouse, "replace_partitions", write_some)
+        for name in ("replace_partitions", "append"):
+            patch.setattr(Warehouse, name, stopping(getattr(Warehouse, name)))
         yield
 
 

@@ -1,8 +1,10 @@
 """Streams under stops, retries and pings that arrive out of order."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pinglake.plans import tables
 from pinglake.sources.csv_records import HEADER
@@ -10,10 +12,21 @@ from pinglake.sources.datasets import SCHEMAS
 from pinglake.sources.warehouse import Warehouse
 from pinglake.streaming import alerts, layers, monitors, poll_windows
 from pinglake.streaming.fresh_feed import FRESH_PINGS, start_fresh_feed
+from pinglake.streaming.hourly_merge import apply_increment, hourly_base_table
 from pinglake.streaming.live import start_live_monitors
 from pinglake.streaming.replay import replay
-from pinglake.streaming.runtime import start_handler, wait_for
-from tests.support import NOON, at, frame, land_file, pings, poll, stopped_while_writing, values
+from pinglake.streaming.runtime import checkpoint_of, open_groups, start_handler, wait_for
+from tests.support import (
+    NOON,
+    at,
+    files_under,
+    frame,
+    land_file,
+    pings,
+    poll,
+    stopped_while_writing,
+    values,
+)
 
 
 @pytest.fixture
@@ -45,6 +58,47 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, warehouse):
     assert sum(batches, []) == list(range(12))
 
 
+def test_a_replay_reads_its_table_as_often_for_any_number_of_increments(spark, warehouse):
+    table = frame(spark, "n int, t timestamp_ntz", [(n, at(n)) for n in range(100)]).coalesce(1)
+
+    def replayed(increments: int) -> tuple[int, list]:
+        read, delivered = spark.sparkContext.accumulator(0), []
+
+        def counting(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        streams = list(replay(table.mapInArrow(counting, table.schema), "t", increments))
+        assert len(streams) == increments
+
+        def note(rows, _):
+            delivered.extend(values(rows, "n"))
+
+        wait_for(start_handler(streams[-1], note, warehouse, f"in{increments}", None))
+        return read.value, delivered
+
+    assert replayed(3) == replayed(20) == (300, list(range(100)))
+
+
+def test_an_increment_rewrites_only_the_hours_in_which_it_supersedes(spark, warehouse):
+    table = hourly_base_table()
+
+    def apply(number: int, *changes: dict) -> set[str]:
+        apply_increment(warehouse, frame(spark, "staged_pings", pings(*changes)), number)
+        return files_under(warehouse.path(table))
+
+    def hours(files: set[str]) -> list[str]:
+        return sorted(name.partition("/")[0][-2:] for name in files)
+
+    before = apply(0, *[{"timestamp_gps": at(3600 * hour)} for hour in range(4)])
+    corrected = {"timestamp_gps": at(7200), "etl_update_date": at(9000), "linha": 20}
+    after = apply(1, {}, {"timestamp_gps": at(3601)}, corrected)
+    assert (hours(before - after), hours(after - before)) == (["14"], ["13", "14"])
+    assert values(warehouse.read(tables.METRICS), "linha", "total_registros") == [(10, 4), (20, 1)]
+    assert warehouse.read(tables.BASE).count() == 5
+
+
 def test_held_polls_survive_a_stop_and_a_failed_increment(deliver, landing, warehouse):
     def serve(polls: list) -> None:
         wait_for(layers.start_feed_service(deliver("feed_polls", polls), landing, warehouse, None))
@@ -78,6 +132,15 @@ def test_files_are_staged_once_whatever_their_folder(landing, warehouse):
     assert ledger == [(0, 0), (1, 0), (2, 1)]
 
 
+def test_old_and_empty_files_each_get_one_ledger_row(landing, warehouse):
+    land_file(landing, "2024/03/01/a.csv", f"{HEADER}\nA,1", NOON)
+    wait_for(layers.start_file_loader(landing.stream(), warehouse, None))
+    land_file(landing, "2024/01/31/a copy+é%.csv", f"{HEADER}\nB,2\nC,3", at(-30 * 86_400))
+    land_file(landing, "2024/03/01/empty.csv", "", at(60))
+    wait_for(layers.start_file_loader(landing.stream(), warehouse, None))
+    assert values(warehouse.read(layers.LEDGER), "staged_rows") == [0, 1, 2]
+
+
 def test_a_window_is_written_once_no_late_poll_can_change_it(deliver, warehouse):
     def serve(*polls: tuple) -> None:
         wait_for(*poll_windows.start_poll_windows(deliver("feed_polls", polls), warehouse, None))
@@ -93,21 +156,39 @@ def test_a_window_is_written_once_no_late_poll_can_change_it(deliver, warehouse)
         ("20240301_121000", 2),
         ("20240301_122000", 4),
     ]
+    assert warehouse.describe(poll_windows.POLL_WINDOWS)["description"]
+    checkpoint = Path(checkpoint_of(warehouse, poll_windows.POLL_WINDOWS.name))
+    assert "RocksDB" in (checkpoint / "offsets" / "0").read_text()
+    with pytest.raises(ValueError, match="another layout"):
+        open_groups(warehouse, poll_windows.POLL_WINDOWS, tables.STAGING.schema, ["id_veiculo"])
 
 
 def test_the_fresh_feed_repeats_nothing_when_an_increment_is_retried(deliver, warehouse):
-    def append_and_stop(self, table, rows, append=Warehouse.append):
-        append(self, table, rows)
-        raise InterruptedError("stopped by the test")
-
     staged = deliver("staged_pings", pings(seen(0, 90), seen(0, 60), seen(-1141, 60)))
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
-        patch.setattr(Warehouse, "append", append_and_stop)
+    with stopped_while_writing(FRESH_PINGS, only="true"):
         wait_for(start_fresh_feed(staged, warehouse, None))
     wait_for(start_fresh_feed(deliver("staged_pings", pings(seen(0, 1200))), warehouse, None))
     assert values(warehouse.read(FRESH_PINGS), "record_id", "loaded_at") == [(2, at(60))]
 
 
+def test_a_monitor_sees_nothing_of_a_half_written_increment_and_then_all(deliver, warehouse):
+    def write_the_later_day(self, table, rows, write=Warehouse.replace_partitions):
+        is_later = F.dayofmonth("timestamp_gps") == 2
+        line = F.when(is_later, F.col("linha")).otherwise(F.raise_error("stopped by the test"))
+        write(self, table, rows.withColumn("linha", line))
+
+    staged = deliver("staged_pings", pings(seen(0, 10), seen(86_400, 86_410)))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(Warehouse, "replace_partitions", write_the_later_day)
+        wait_for(start_fresh_feed(staged, warehouse, None))
+    wait_for(monitors.start_sessions(warehouse, None))
+    assert monitors.sessions(warehouse).isEmpty()
+    wait_for(start_fresh_feed(staged, warehouse, None))
+    wait_for(monitors.start_sessions(warehouse, None))
+    assert len(warehouse.partitions(FRESH_PINGS)) == 1
+    assert values(monitors.sessions(warehouse), "started_at") == [NOON, at(86_400)]
+
+
 def test_a_late_ping_takes_back_an_alert_and_joins_two_sessions(deliver, warehouse):
     def monitor(*changes: dict) -> tuple[list, list]:
         wait_for(*start_live_monitors(deliver("staged_pings", pings(*changes)), warehouse, None))
