@@ -115,8 +115,8 @@ def format_chats(
 
     def layout(turn: Column) -> Column:
         lead = len(template.start) + F.length(turn["role"]) + len(template.separator)
-        trained = F.length(turn["text"]) + len(template.end) * template.train_end
-        return F.struct(F.length(rendered(turn)), lead, F.when(turn["trained"], trained).otherwise(0))
+        said = F.length(turn["text"]) + len(template.end) * template.train_end
+        return F.struct(F.length(rendered(turn)), lead, F.when(turn["trained"], said).otherwise(0))
 
     formatted = F.array_join(F.transform("turns", rendered), "")
     return (
@@ -135,7 +135,7 @@ def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     and `n_loss_tokens` are totals. Parts are digested one after the other, never all in memory.
     """
     turns = template.turns("formatted")
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(turns, lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
     loss = F.array_join(F.transform("loss_texts", template.unescaped), "")
     texts = {"turns_sha256": F.array_join(lines, ""), "loss_sha256": loss}
     counts = {
@@ -195,7 +195,8 @@ def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals.update(part["counts"])
             for name, text in part["texts"].items():
                 hashes[name].update(text.encode())
-        return {"conv_id": conv_id, **totals, **{name: of.hexdigest() for name, of in hashes.items()}}
+        finished = {name: state.hexdigest() for name, state in hashes.items()}
+        return {"conv_id": conv_id, **totals, **finished}
 
     rows = (row for batch in batches for row in batch.to_pylist())
     digests = starmap(digest, groupby(rows, itemgetter("conv_id")))

@@ -17,6 +17,8 @@ _MARKUP = re.compile(
            | [!?/][^>]*>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# No character has such a number, and Python refuses to convert one with thousands of digits.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,}")
 _NAMES = re.compile(r"""(?i)\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"""(?i)^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display\s*:\s*none""")
 
@@ -30,13 +32,13 @@ _FURNITURE_TAGS = set(
     "aside button dialog footer form iframe label menu nav object select svg template".split()
 )
 _BLOCK_TAGS = PROSE_TAGS | _LAYOUT_TAGS | _FURNITURE_TAGS
-# Words in a class, id or role that mark the same, and words that make a name describe a layout.
+# Words in a class, id or role that mark the same, and words that make a name describe the page.
 _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation "
     "newsletter notice popup promo related share sidebar sponsor sponsored subscribe".split()
 )
-_LAYOUT_WORDS = {"has", "layout", "no", "with", "without"}
+_DESCRIBING_WORDS = {"category", "has", "layout", "no", "tag", "with", "without"}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "dd": ("dd", "dt"),
@@ -110,7 +112,7 @@ def parse_page(source: str) -> tuple[Node, dict[int, str]]:
             node = Node(next(numbers), element.tag, element.label, 0, 0, inside)
         stack[-1].children.append(node)
 
-    parts = iter([*_MARKUP.split(source), None, None, None, None])
+    parts = iter([*_MARKUP.split(_OVERLONG_REFERENCE.sub("&#0", source)), None, None, None, None])
     for text, _, closes, tag, attributes in zip(*[parts] * 5):
         if text:
             pending.append(html.unescape(text))
@@ -157,7 +159,7 @@ def _names(attributes: str) -> list[list[str]]:
 def _is_marked(attributes: str) -> bool:
     """Whether the attributes hide an element or name it as furniture."""
     return bool(_HIDDEN.search(attributes)) or any(
-        _FURNITURE_WORDS.intersection(words) and _LAYOUT_WORDS.isdisjoint(words)
+        _FURNITURE_WORDS.intersection(words) and _DESCRIBING_WORDS.isdisjoint(words)
         for words in _names(attributes)
     )
 

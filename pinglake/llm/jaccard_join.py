@@ -113,7 +113,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         links = steps.store(_verified(_hub_pairs(members, similarity, steps), members, similarity))
         sided = with_sides(members.drop("shared"), links)
         rest = _expanded(_cell_pairs(sided, similarity, steps), sided, steps)
-        labelled = with_sides(sets.drop("hashes"), links.union(_verified(rest, members, similarity)))
+        links = links.union(_verified(rest, members, similarity))
+        labelled = with_sides(sets.drop("hashes"), links)
 
         leaders = labelled.groupBy("side").agg(F.min("first")["key"].alias("leader"))
         led = spread_join(labelled.select("digest", "side"), leaders, ["side"], by="digest")
@@ -178,7 +179,7 @@ def _loners(docs: DataFrame, similarity: Similarity) -> DataFrame:
         docs.select("doc_id", in_range.alias("set"))
         .select("doc_id", "set.size", F.explode("set.hashes").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("rows"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("rows"), *[F.min(name).alias(name) for name in ("doc_id", "size")])
         .where("rows = 1")
         .groupBy("doc_id", "size")
         .count()

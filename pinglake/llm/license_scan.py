@@ -158,7 +158,7 @@ def _merged_diagonals(hits: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _verified(bands: DataFrame, templates: DataFrame, rules: LicenseRules) -> DataFrame:
-    """The bands with enough votes whose words, pieced together from their hits, fit the template."""
+    """The bands with enough votes whose words, pieced together from hits, fit the template."""
     length, first, last = F.size("words"), F.col("hits")[0], F.element_at("hits", -1)
 
     def up_to_next(hit: Column, at: Column) -> Column:

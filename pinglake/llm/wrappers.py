@@ -6,7 +6,7 @@ the whole host shows which are constant, the template, and where the varying tex
 """
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
@@ -77,7 +77,7 @@ def extract_main_text(
 
 
 def induce_wrappers(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """Per `host`, a `wrapper` as JSON: its prototype, and each slot's constants and varying text."""
+    """Per `host`, a `wrapper` as JSON: its prototype, and each slot's constants and weight."""
 
     @F.arrow_udf(from_arrow_type(_OUTLINE))
     def outline(sources: pa.Array) -> pa.Array:

@@ -54,7 +54,7 @@ def components(texts: list, similarity: Similarity) -> list[tuple]:
 @pytest.mark.parametrize("similarity", [Similarity(4, 85), Similarity(), Similarity(2, 40)])
 def test_components_equal_those_of_all_pairs(spark, similarity):
     found = similarity_components(documents(spark, families()), similarity)
-    assert values(found, "doc_id", "n_shingles", "component_id") == components(families(), similarity)
+    assert values(found) == components(families(), similarity)
 
 
 def test_the_query_equals_comparing_all_pairs(spark, data_dir):

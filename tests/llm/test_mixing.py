@@ -1,5 +1,5 @@
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -68,7 +68,7 @@ def test_whole_budgets_follow_repeated_redistribution(spark):
 def rows() -> list[tuple]:
     chance = random.Random(5)
     languages, sources = ["en", "en", "de", "la", None], ["crawl"] * 5 + ["forum", "novels", None]
-    drawn = [(prose(n, n % 40), chance.choice(languages), chance.choice(sources)) for n in range(900)]
+    drawn = [(prose(n, n % 40), *map(chance.choice, (languages, sources))) for n in range(900)]
     return [(doc_id, *row) for doc_id, row in enumerate([*drawn, (None, "en", "crawl")])]
 
 
@@ -80,7 +80,7 @@ def draws(spark, rows) -> list:
 def test_each_leaf_spends_its_budget_on_a_prefix_of_its_epochs(spark, rows, draws):
     everything = mix(frame(spark, DOCS, rows), replace(RECIPE, total_tokens=10**12)).collect()
     assert len(everything) == 2 * sum(bool(text) and lang != "la" for _, text, lang, _ in rows)
-    left, expected = defaultdict(int, {(row.lang, row.source): row.leaf_budget for row in draws}), []
+    left, expected = Counter({(row.lang, row.source): row.leaf_budget for row in draws}), []
     assert sum(left.values()) == sum(len((row[1] or "").split()) for row in rows)
     for row in sorted(everything, key=lambda row: (row.epoch, row.draw_order)):
         if used := min(row.n_tokens, left[row.lang, row.source]):

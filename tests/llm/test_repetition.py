@@ -9,7 +9,8 @@ from tests.support import values
 def in_repeated_windows(words: list[str], width: int) -> int:
     windows = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
     seen = Counter(windows)
-    return len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(width)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    return len({at + ahead for at in starts for ahead in range(width)})
 
 
 def assert_measured(row: dict, text: str | None) -> None:

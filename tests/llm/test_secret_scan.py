@@ -58,7 +58,8 @@ def test_the_query_equals_scanning_every_text(spark, data_dir, tmp_path):
 
 
 def test_each_format_is_found_under_its_kind(spark):
-    rows = in_order(find_secrets(documents(spark, [f"see {text} now" for text in SAMPLES.values()])))
+    texts = [f"see {text} now" for text in SAMPLES.values()]
+    rows = in_order(find_secrets(documents(spark, texts)))
     assert [[secret["kind"] for secret in row["secrets"]] for row in rows] == [[k] for k in SAMPLES]
 
 

@@ -81,7 +81,9 @@ def test_odd_pages_are_read_as_far_as_they_go(spark):
         "": "",
         "<nav>only a menu</nav>": "",
         "a < b &amp;&#x1F600; &lt;p&gt;\n\t&nbsp;c": "a < b &😀 <p> c",
-        "<P title='>'>un<b>bro</b>ken<BR>line<!-- <p>no --><script>'</p>'</script>": "unbroken line",
+        "<P title='>'>un<b>bro</b>ken<BR>line": "unbroken line",
+        "<!-- <p>no -->yes<script>'</p>'</script>": "yes",
+        f"&#{'9' * 5000};": "\ufffd",
         "<p>shown <span hidden>a <span>b</span> c</span><a href=x>link</a><p cut": "shown link",
         "<div>" * 5000 + "deep": "deep",
         "<p>word " * 30_000: " ".join(["word"] * 30_000),
