@@ -1,8 +1,8 @@
 """The path of each line and direction, learned from its vehicles' tracks.
 
-Spark reduces all tracks to counted moves between map cells. A route's moves form a graph that the map
-bounds, and its shape is the chain of short, well-travelled moves that explains most of them. Rare
-and long moves stay in the graph, and cost more.
+Spark reduces all tracks to counted moves between map cells. A route's moves form a graph that the
+map bounds, and its shape is the chain of short, well-travelled moves that explains most of them.
+Rare and long moves stay in the graph, and cost more.
 """
 
 import math

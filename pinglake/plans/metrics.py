@@ -1,5 +1,6 @@
 """Metrics: service figures per day, line and day period."""
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ def build_metrics(base: DataFrame, report_zone: str = "UTC") -> DataFrame:
     """The metrics layer of base pings, with days and peaks as seen in `report_zone`."""
     if report_zone != "UTC":
         base = base.withColumns(calendar_columns(report_zone))
-    return roll_up(vehicle_sums(base))
+    return vehicle_sums(base).groupBy(*METRICS_KEY).agg(*_figures(F.count))
 
 
 def vehicle_sums(base: DataFrame, *finer: str) -> DataFrame:
@@ -25,8 +26,8 @@ def vehicle_sums(base: DataFrame, *finer: str) -> DataFrame:
 
 
 def roll_up(sums: DataFrame) -> DataFrame:
-    """The metrics of the pings behind `vehicle_sums`."""
-    return sums.groupBy(*METRICS_KEY).agg(*_figures())
+    """The metrics of the pings behind `vehicle_sums`, in which a vehicle may have several rows."""
+    return sums.groupBy(*METRICS_KEY).agg(*_figures(F.count_distinct))
 
 
 @cache
@@ -47,11 +48,11 @@ def _sums() -> list[Column]:
 
 
 @cache
-def _figures() -> list[Column]:
+def _figures(count_vehicles: Callable[[str], Column]) -> list[Column]:
     """The aggregates of one group, in the table's column order."""
     pings, places = F.sum("total_registros"), F.sum("places")
     figures = {
-        "qtd_veiculos": F.count_distinct("id_veiculo"),
+        "qtd_veiculos": count_vehicles("id_veiculo"),
         "total_registros": pings,
         "velocidade_minima": F.min("velocidade_minima"),
         "capacidade_media_frota": F.try_divide(places.cast("double"), F.sum("pings_with_places")),

@@ -34,7 +34,8 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame) -> None:
 
     remaining = join_lookup(staged, ids, ["file_id"], count, "left_anti")
     touched = on_days(remaining, "timestamp_gps", days.values())
-    warehouse.replace_partitions(tables.BASE, base.build_base(touched, base.BY_PLACE_IN_FILES), days)
+    pings = base.build_base(touched, base.BY_PLACE_IN_FILES)
+    warehouse.replace_partitions(tables.BASE, pings, days)
     metrics = build_metrics(warehouse.read(tables.BASE, days))
     warehouse.replace_partitions(tables.METRICS, metrics, days)
     warehouse.replace(tables.STAGING_FROM_FILES, remaining)

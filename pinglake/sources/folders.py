@@ -49,6 +49,11 @@ class Folder:
         entries = self._system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def any_file_in(self, name: str) -> str | None:
+        """The relative path of one file in a folder inside this one, if it has any."""
+        entries = self._system.listStatus(self._to_path(self._location, name))
+        return f"{name}/{entries[0].getPath().getName()}" if len(entries) else None
+
     def move_into(self, other: "Folder") -> None:
         """Move this folder, with all its files at once, into another."""
         target = self._to_path(other._location, self._location.getName())

@@ -34,8 +34,8 @@ def regular_body(body: Column) -> Column:
         return pa.array([text and _flat_body(text) for text in bodies.to_pylist()], pa.string())
 
     after_list_key = F.substring(body, F.instr(body, LIST_KEY) + 1, F.lit(2**31 - 1))
-    has_escaped_letter = body.contains("\\u00") & body.rlike(r"\\u00[4-7]")
-    is_irregular = after_list_key.contains(LIST_KEY) | has_escaped_letter | body.rlike(_NESTED_VALUE)
+    has_escape = body.contains("\\u00") & body.rlike(r"\\u00[4-7]")
+    is_irregular = after_list_key.contains(LIST_KEY) | has_escape | body.rlike(_NESTED_VALUE)
     return F.coalesce(flattened(F.when(is_irregular, body)), body)
 
 

@@ -22,7 +22,6 @@ from pinglake.sources.folders import Folder, file_reader
 DESCRIPTION_FILE = "_description.json"
 _GENERATION_FILE = "_generation.json"
 _PENDING_FILE = "pending.json"
-_OUTDATED_MARK = "_outdated"
 
 
 def column(name: str, data_type: str, description: str) -> StructField:
@@ -91,6 +90,10 @@ class Warehouse:
         names = self._folder(table).names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def has_any(self, table: Table, partitions: Collection[str]) -> bool:
+        """Whether one of these partitions is stored."""
+        return bool(_stored(self._folder(table), table, partitions))
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or none before the first write.
 
@@ -146,13 +149,12 @@ class Warehouse:
         This is for rows that a rerun can compute again without the table.
         """
         folder = self._folder_to_change(table)
-        outdated = _stored(folder, table, partitions)
-        for name in outdated:
-            folder.write_text(f"{name}/{_OUTDATED_MARK}", "")
+        # Every write names its files anew, so a partition that still has this file got no rows.
+        old_files = {name: folder.any_file_in(name) for name in _stored(folder, table, partitions)}
         writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         _save(folder, table, writer)
-        for name in outdated:
-            if folder.has(f"{name}/{_OUTDATED_MARK}"):
+        for name, old_file in old_files.items():
+            if old_file and folder.has(old_file):
                 nothing = no_rows(self.spark, table.schema).drop(table.partition_by)
                 nothing.write.mode("overwrite").parquet(f"{folder.uri}/{name}")
         self._announce(table)

@@ -40,7 +40,7 @@ HOURLY_SUMS = Table(
         ),
         _HOUR,
     ),
-    partition_by=_HOUR.name,
+    partition_by="data",
 )
 
 
@@ -65,10 +65,9 @@ def apply_increment(
     _merge(warehouse, table, arrivals, hours, tie_break)
 
     sums = vehicle_sums(warehouse.read(table, hours), _HOUR.name)
-    warehouse.replace_partitions(HOURLY_SUMS, sums, hours)
-    days = {hour.partition("T")[0] for hour in hours}
-    of_days = warehouse.read(HOURLY_SUMS, [f"{day}T{n:02}" for day in days for n in range(24)])
-    groups = roll_up(of_days).withColumn("load_no", F.lit(number))
+    days, stays = {hour.partition("T")[0] for hour in hours}, ~F.col(_HOUR.name).isin(hours)
+    warehouse.revise_partitions(HOURLY_SUMS, days, lambda old: old.where(stays).unionByName(sums))
+    groups = roll_up(warehouse.read(HOURLY_SUMS, days)).withColumn("load_no", F.lit(number))
     warehouse.replace_partitions(tables.METRICS_BY_LOAD, groups, days)
 
 
@@ -81,8 +80,12 @@ def _merge(
 ) -> None:
     warehouse.recover(table)
     order, version = base.preference(tie_break), F.struct("etl_update_date", *tie_break)
+    best = base.enrich(base.one_per_ping(arrivals, order))
+    if not warehouse.has_any(table, hours):
+        warehouse.append(table, best)
+        return
     stored = warehouse.read(table, hours).select(*PING_KEY, version.alias("stored"))
-    compared = base.enrich(base.one_per_ping(arrivals, order)).join(stored, list(PING_KEY), "left")
+    compared = best.join(stored, list(PING_KEY), "left")
     with Steps(warehouse.spark) as steps:
         changes = steps.store(compared.where(F.coalesce(version > F.col("stored"), F.lit(True))))
         supersedes = F.bool_or(F.col("stored").isNotNull())

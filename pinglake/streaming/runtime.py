@@ -51,7 +51,8 @@ def files_of_increment(warehouse: Warehouse, job: str, increment: int) -> DataFr
     spark = warehouse.spark
     log = Folder(spark, f"{checkpoint_of(warehouse, job)}/sources/0")
     names = filter(log.has, [str(increment), f"{increment}.compact"])
-    entries = spark.read.json([f"{log.uri}/{name}" for name in names], "path string, batchId bigint")
+    reader = spark.read.schema("path string, batchId bigint")
+    entries = reader.json([f"{log.uri}/{name}" for name in names])
     decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     return entries.where(F.col("batchId") == increment).select(decoded.alias("path"))
 

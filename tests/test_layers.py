@@ -180,7 +180,7 @@ def test_the_catalog_lists_every_column_of_the_three_layers(spark, odd_dir):
 
 def test_the_staging_preview_shows_stored_rows(spark, odd_dir):
     shown = queries.staging_preview(spark, odd_dir)
-    staged = [tuple(row[name] for name in shown.columns) for row in rows_of(odd_dir, "finite_pings")]
+    staged = [tuple(map(row.get, shown.columns)) for row in rows_of(odd_dir, "finite_pings")]
     rows = Counter(values(shown))
     assert rows.total() == 10 and rows <= Counter(staged)
 
@@ -194,7 +194,8 @@ def test_each_run_shows_its_days_in_the_catalog(spark, tmp_path):
         for layer, columns in (("trusted_base", 25), ("trusted_processed", 22))
         for time in times[:run]
     ]
-    seen = queries.catalog_after_runs(spark, folder).drop("latest_etl", "table_name", "table_comment")
+    seen = queries.catalog_after_runs(spark, folder)
+    seen = seen.drop("latest_etl", "table_name", "table_comment")
     assert Counter(values(seen)) == Counter(expected)
 
 
@@ -211,7 +212,8 @@ def test_a_failed_layer_keeps_its_rows_and_stops_the_later_ones(spark, warehouse
 
 def test_a_withdrawn_version_gives_way_and_other_days_stay_as_stored(landing, warehouse):
     def record(day: int, line: int, captured: str) -> str:
-        return f"\nv,{line},-22.9,-43.2,2024-01-0{day}T09:00:00-03:00{',' * 11}2024-01-09T{captured}"
+        fix = f"-22.9,-43.2,2024-01-0{day}T09:00:00-03:00"
+        return f"\nv,{line},{fix}{',' * 11}2024-01-09T{captured}"
 
     good = HEADER + record(6, 1, "10:00:00") + record(7, 1, "10:00:00")
     faulty = HEADER.upper() + record(7, 2, "11:00:00") + record(8, 2, "11:00:00")

@@ -179,6 +179,7 @@ def test_traced_routes_follow_the_timetabled_ones(spark, large_dir):
     busy = shapes.withColumns(ends | {"all": F.sum("pings").over(route)}).where("all > 100")
     stops = network[0].join(network[1], "station_id")
     by_stop = busy.drop("latitude", "longitude").join(stops, "linha")
-    passed = by_stop.groupBy("linha", "sentido", "stop_seq").agg((F.min(metres) < 300).alias("near"))
+    is_near = (F.min(metres) < 300).alias("near")
+    passed = by_stop.groupBy("linha", "sentido", "stop_seq").agg(is_near)
     covered = Counter(values(passed, "near"))
     assert covered[True] >= 0.9 * covered.total() > 0

@@ -20,7 +20,8 @@ STATIONS = [(1, "West", -22.9, -43.4), (2, "East", -22.9, -43.3)]
 
 def staged(columns: str, *rows: tuple, **tables: list) -> dict[str, list]:
     """Tables whose pings each have a time in seconds after noon, and then the named columns."""
-    changes = [{"timestamp_gps": at(time), **dict(zip(columns.split(), row))} for time, *row in rows]
+    names = columns.split()
+    changes = [{"timestamp_gps": at(time), **dict(zip(names, row))} for time, *row in rows]
     return {"staged_pings": pings(*changes), "stations": STATIONS, **tables}
 
 
@@ -80,7 +81,8 @@ CASES = {
     "vehicle_identity_groups": (
         staged(
             "id_veiculo placa",
-            *[(0, "a", "x"), (0, "c", "X "), (1, "c", "y"), (0, "B", "Y"), (0, "d", ""), (1, "a", "")],
+            *[(0, "a", "x"), (0, "c", "X "), (1, "c", "y"), (0, "B", "Y")],
+            *[(0, "d", ""), (1, "a", "")],
         ),
         "id_veiculo group_id group_codes group_plates",
         [("B", "B", 3, 2), ("a", "B", 3, 2), ("c", "B", 3, 2), ("d", "d", 1, 0)],
@@ -146,7 +148,8 @@ CASES = {
         staged("linha velocidade", (0, None, 0), (1, 10, 30)),
         "grain linha vehicles pct_stopped",
         [
-            *[(grain, None, 1, 50) for grain in ("total", "data", "periodo_dia", "data+periodo_dia")],
+            ("total", None, 1, 50),
+            *[(grain, None, 1, 50) for grain in ("data", "periodo_dia", "data+periodo_dia")],
             *[
                 (grain, *group)
                 for grain in ("linha", "data+linha", "linha+periodo_dia", "data+linha+periodo_dia")
