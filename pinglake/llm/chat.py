@@ -22,6 +22,8 @@ from tokenizers import Tokenizer
 
 from pinglake.llm.rows import or_empty
 from pinglake.llm.words import ranges
+from pinglake.operators.skew import join_lookup
+from pinglake.session import materialize
 
 _ENCODED = pa.struct(
     {
@@ -89,8 +91,8 @@ def format_chats(
 
     A row has `conv_id`, `part`, the `formatted` text, its `token_ids`, their `loss_mask`, and the
     `loss_texts` that lie under each run of masked tokens. The markers get the ids after the
-    vocabulary's own. A conversation is one row, part 0, unless its turn numbers reach
-    `turns_per_part`: then it goes on in further rows, whose tokens add up to those of the whole.
+    vocabulary's own. A conversation is one row, part 0, which `is_whole`, unless its turn numbers
+    reach `turns_per_part`: then it goes on in further rows, whose tokens add up to the whole's.
 
     A null role or text is empty, and null ids form one conversation. Turns are ordered by number,
     then role and text, and those without a number come last. A repeated row is a turn each time.
@@ -123,7 +125,7 @@ def format_chats(
         _parts(turns, template, turns_per_part)
         .withColumn("formatted", formatted)
         .withColumn("encoded", encode("formatted", F.transform("turns", layout)))
-        .select("conv_id", "part", "formatted", "encoded.*")
+        .select("conv_id", "part", "is_whole", "formatted", "encoded.*")
     )
 
 
@@ -132,12 +134,20 @@ def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
 
     `turns_sha256` covers role, line break, text and line break of each of the `n_turns`.
     `loss_sha256` covers the `loss_chars` under the mask, unescaped. `formatted_chars`, `n_tokens`
-    and `n_loss_tokens` are totals. Parts are digested one after the other, never all in memory.
+    and `n_loss_tokens` are totals. A whole conversation is digested where it lies. Only those in
+    several parts are shuffled, to be digested one part after the other, never all in memory.
     """
     turns = template.turns("formatted")
     lines = F.transform(turns, lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
     loss = F.array_join(F.transform("loss_texts", template.unescaped), "")
-    texts = {"turns_sha256": F.array_join(lines, ""), "loss_sha256": loss}
+
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.unhex(F.sha2(text, 256))).otherwise(text.cast("binary"))
+
+    texts = {
+        "turns_sha256": digest_if_whole(F.array_join(lines, "")),
+        "loss_sha256": digest_if_whole(loss),
+    }
     counts = {
         "n_turns": F.size(turns),
         "loss_chars": F.length(loss),
@@ -149,9 +159,9 @@ def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     def bundled(columns: dict[str, Column]) -> Column:
         return F.struct(*[column.alias(name) for name, column in columns.items()])
 
-    parts = chats.select("conv_id", "part", bundled(texts), bundled(counts))
+    parts = chats.select("conv_id", "part", "is_whole", bundled(texts), bundled(counts))
     return (
-        parts.toDF("conv_id", "part", "texts", "counts")
+        parts.toDF("conv_id", "part", "is_whole", "texts", "counts")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
         .mapInArrow(_digested, from_arrow_schema(_DIGESTS))
@@ -161,9 +171,9 @@ def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
 def _parts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
     """Per conversation and part, its escaped `turns` in order."""
     turns = turns.select("conv_id", "turn", "role", "text").withColumn("chat", F.struct("conv_id"))
-    numbered, loose = turns.where("turn IS NOT NULL"), turns.where("turn IS NULL")
-    last_numbers = numbered.groupBy("chat").agg(F.max("turn").alias("last"))
-    turns = numbered.unionByName(loose.join(last_numbers, "chat", "left"), allowMissingColumns=True)
+    beyond_first_part = turns.where(F.col("turn") >= turns_per_part)
+    long_chats = materialize(beyond_first_part.groupBy("chat").agg(F.max("turn").alias("last")))
+    turns = join_lookup(turns, long_chats, ["chat"], long_chats.count(), "left")
     turn = F.struct(
         F.col("turn").isNull().alias("is_loose"),
         "turn",
@@ -172,7 +182,8 @@ def _parts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> Dat
         or_empty("role").isin(*template.trained_roles).alias("trained"),
     )
     part = F.floor(F.greatest("turn", "last", F.lit(0)) / turns_per_part).alias("part")
-    return turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = turns.groupBy("conv_id", part, F.col("last").isNull().alias("is_whole"))
+    return parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 
 def _encoded(tokenizer: Tokenizer, text: str, layout: pa.StructArray) -> tuple:
@@ -192,9 +203,12 @@ def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
         hashes, totals = defaultdict(hashlib.sha256), Counter()
         for part in parts:
+            if part["is_whole"]:
+                ready = {name: value.hex() for name, value in part["texts"].items()}
+                return {"conv_id": conv_id, **part["counts"], **ready}
             totals.update(part["counts"])
             for name, text in part["texts"].items():
-                hashes[name].update(text.encode())
+                hashes[name].update(text)
         finished = {name: state.hexdigest() for name, state in hashes.items()}
         return {"conv_id": conv_id, **totals, **finished}
 
