@@ -181,7 +181,7 @@ def _parts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> Dat
         template.escaped(or_empty("text")).alias("text"),
         or_empty("role").isin(*template.trained_roles).alias("trained"),
     )
-    part = F.floor(F.greatest("turn", "last", F.lit(0)) / turns_per_part).alias("part")
+    part = F.floor(F.greatest(F.coalesce("turn", "last"), F.lit(0)) / turns_per_part).alias("part")
     parts = turns.groupBy("conv_id", part, F.col("last").isNull().alias("is_whole"))
     return parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
