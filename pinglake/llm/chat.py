@@ -5,23 +5,23 @@ binary search, which of them lie in the turns that the model is trained on.
 """
 
 import hashlib
-import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import groupby, islice, starmap
-from operator import itemgetter
-from pathlib import Path
+from operator import itemgetter, or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
-from tokenizers import Tokenizer
 
 from pinglake.llm.rows import or_empty
-from pinglake.llm.words import ranges
+from pinglake.llm.token_spans import Encoder, read_vocabulary
+from pinglake.llm.words import SLICE_BYTES, ranges, slices
 from pinglake.operators.skew import join_lookup
 from pinglake.session import materialize
 
@@ -66,19 +66,24 @@ class ChatTemplate:
     def escaped(self, text: Column) -> Column:
         controls = (self.start, self.separator, self.end, *self.reserved)
         openers = [rf"\Q{control[0]}\E(?=\Q{control[1:]}\E)" for control in controls]
-        return F.regexp_replace(text, "|".join([r"\\", *openers]), r"$0\\")
+        is_affected = reduce(or_, map(text.contains, ("\\", *controls)))
+        rewritten = F.regexp_replace(text, "|".join([r"\\", *openers]), r"$0\\")
+        return F.when(is_affected, rewritten).otherwise(text)
 
     def unescaped(self, text: Column) -> Column:
-        return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+        restored = F.regexp_replace(text, r"(?s)\\(.)", "$1")
+        return F.when(text.contains("\\"), restored).otherwise(text)
 
     def turns(self, formatted: Column | str) -> Column:
         """The original `role` and `text` of each turn in a formatted conversation."""
-        pattern = F.lit(rf"(?s)\Q{self.start}\E(.*?)\Q{self.separator}\E(.*?)\Q{self.end}\E")
 
-        def restored(group: int) -> Column:
-            return F.transform(F.regexp_extract_all(formatted, pattern, group), self.unescaped)
+        def restored(turn: Column) -> Column:
+            head = F.substring_index(turn, self.separator, 1)
+            role = F.substr(head, F.lit(len(self.start) + 1))
+            text = F.substr(turn, F.length(head) + len(self.separator) + 1)
+            return F.struct(self.unescaped(role).alias("role"), self.unescaped(text).alias("text"))
 
-        return F.arrays_zip(restored(1).alias("role"), restored(2).alias("text"))
+        return F.transform(F.array_remove(F.split(formatted, rf"\Q{self.end}\E"), ""), restored)
 
 
 def format_chats(
@@ -89,6 +94,7 @@ def format_chats(
 ) -> DataFrame:
     """Training rows from turns (`conv_id`, `turn`, `role`, `text`); other columns are ignored.
 
+    The vocabulary is a `.json` file of `tokenizers` or a `.tiktoken` file of byte-level ranks.
     A row has `conv_id`, `part`, the `formatted` text, its `token_ids`, their `loss_mask`, and the
     `loss_texts` that lie under each run of masked tokens. The markers get the ids after the
     vocabulary's own. A conversation is one row, part 0, which `is_whole`, unless its turn numbers
@@ -97,19 +103,16 @@ def format_chats(
     A null role or text is empty, and null ids form one conversation. Turns are ordered by number,
     then role and text, and those without a number come last. A repeated row is a turn each time.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    specials = [token["content"] for token in json.loads(definition)["added_tokens"]]
-    template = replace(template, reserved=(*template.reserved, *specials))
-    vocabulary = turns.sparkSession.sparkContext.broadcast(definition)
+    vocabulary = read_vocabulary(tokenizer_path)
+    template = replace(template, reserved=(*template.reserved, *vocabulary.specials()))
+    shared = turns.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf(from_arrow_type(_ENCODED))
-    def encode(texts: pa.Array, layouts: pa.Array) -> pa.Array:
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.add_special_tokens([template.start, template.separator, template.end])
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        rows = [_encoded(tokenizer, text.as_py(), at.values) for text, at in zip(texts, layouts)]
-        return pa.array(rows, _ENCODED)
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        encoder = shared.value.encoder([template.start, template.separator, template.end])
+        for texts, layouts in batches:
+            for some in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+                yield _encoded(encoder, texts[some].to_pylist(), layouts[some].flatten())
 
     def rendered(turn: Column) -> Column:
         start, separator, end = map(F.lit, (template.start, template.separator, template.end))
@@ -186,17 +189,28 @@ def _parts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> Dat
     return parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 
-def _encoded(tokenizer: Tokenizer, text: str, layout: pa.StructArray) -> tuple:
-    encoding = tokenizer.encode(text, add_special_tokens=False)
-    token_starts, token_ends = np.array(encoding.offsets).T
+def _encoded(encode: Encoder, texts: list[str], layout: pa.StructArray) -> pa.StructArray:
+    """Each text is encoded by itself; all are then laid end to end, and searched together."""
+    ids, token_starts, token_ends = zip(*map(encode, texts))
+    text_bounds, token_bounds = (np.cumsum([0, *map(len, each)]) for each in (texts, ids))
+    shift = np.repeat(text_bounds[:-1], np.diff(token_bounds))
+    token_starts, token_ends = (np.concatenate(each) + shift for each in (token_starts, token_ends))
+
     length, lead, trained = (field.to_numpy() for field in layout.flatten())
     starts = (np.cumsum(length) - length + lead)[trained > 0]
     first = np.searchsorted(token_ends, starts, "right")
     after = np.searchsorted(token_starts, starts + trained[trained > 0], "left")
-    mask = np.zeros(len(encoding), bool)
+    mask = np.zeros(token_bounds[-1], bool)
     mask[ranges(first, after - first)] = True
-    masked = [text[start:end] for start, end in zip(token_starts[first], token_ends[after - 1])]
-    return np.array(encoding.ids, np.int32), mask, masked
+    joined = "".join(texts)
+    masked = [joined[start:end] for start, end in zip(token_starts[first], token_ends[after - 1])]
+
+    columns = [
+        pa.ListArray.from_arrays(token_bounds, np.concatenate(ids)),
+        pa.ListArray.from_arrays(token_bounds, mask),
+        pa.ListArray.from_arrays(np.searchsorted(starts, text_bounds), pa.array(masked, pa.utf8())),
+    ]
+    return pa.StructArray.from_arrays(columns, fields=list(_ENCODED))
 
 
 def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,3 +75,17 @@ def test_ties_nulls_and_repeats_have_an_order_and_the_end_can_be_trained(spark,
     said = [("", ""), ("user", "b"), ("user", "b"), ("assistant", "z")]
     assert row.formatted == "".join(f"<|im_start|>{a}<|im_sep|>{b}<|im_end|>" for a, b in said)
     assert masked_text(tokenizer, row) == "z<|im_end|>"
+
+
+def test_a_rank_file_gives_the_same_rows_as_the_tokenizer_file(spark):
+    rows = frame(spark, SCHEMAS["conversations"], TURNS)
+    by_ranks = format_chats(rows, tokenizer_file("byte_bpe_50k.tiktoken"))
+    assert in_order(by_ranks, "conv_id") == in_order(formatted(spark, TURNS), "conv_id")
+
+
+def test_whole_and_divided_conversations_are_read_back_side_by_side(spark):
+    turns = [turn for turn in TURNS if turn[1] <= turn[0] % 5] + [(4, None, "assistant", "last")]
+    divided = formatted(spark, turns, turns_per_part=2)
+    assert {row.is_whole for row in divided.collect()} == {True, False}
+    expected = in_order(read_back(formatted(spark, turns)), "conv_id")
+    assert in_order(read_back(divided), "conv_id") == expected
