@@ -1,7 +1,8 @@
 """Connected components and shortest paths.
 
-Both work by repeated joins, with lineage cut after every pass. Both count their edges, and hand a
-graph that is, or has become, small enough for one task to a plain in-memory search.
+Both work by repeated joins, salted so that no task gets all of a hub or of a giant component, with
+lineage cut after every pass. Both count their edges, and hand a graph that is, or has become, small
+enough for one task to a plain in-memory search.
 """
 
 import heapq
@@ -15,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pinglake.operators.skew import spread_join
 from pinglake.session import Steps, materialize
 
 # Tasks get this module's helpers with their code, so executors need not install the package.
@@ -59,18 +61,19 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         while edges.count() > edges_per_task:
             parents = steps.store(_lowest_neighbours(edges, seed=len(merges)))
             merges.append(parents)
-            merged = edges
-            for end in ("a", "b"):
-                merged = merged.join(parents.toDF(end, "parent"), end).drop(end)
-                merged = merged.withColumnRenamed("parent", end)
-            superseded, edges = edges, steps.store(_simple(merged))
-            steps.free(superseded)
+            for end, other in (("a", "b"), ("b", "a")):
+                moved = spread_join(edges, parents.toDF(end, "parent"), [end], by=other)
+                moved = moved.select(F.col("parent").alias(end), other)
+                superseded = edges
+                edges = steps.store(moved.distinct() if end == "a" else _simple(moved))
+                steps.free(superseded)
 
         labels = _label_small_graph(edges)
         for parents in reversed(merges):
             above = steps.store(labels).toDF("parent", "component")
             component = F.coalesce("component", "parent").alias("component")
-            labels = parents.join(above, "parent", "left").select("node", component)
+            labels = spread_join(parents, above, ["parent"], by="node", how="left")
+            labels = labels.select("node", component)
         return materialize(labels)
 
 
@@ -173,7 +176,7 @@ def _relax_until_stable(links: DataFrame) -> DataFrame:
             improved = paths.where("is_new")
             if improved.isEmpty():
                 return materialize(paths.drop("is_new"))
-            extended = improved.join(onward, "target").selectExpr(
+            extended = spread_join(improved, onward, ["target"], by="source").selectExpr(
                 "source", "next AS target", "cost + step AS cost", "links + 1 AS links", "is_new"
             )
             offers = paths.withColumn("is_new", F.lit(False)).unionByName(extended)

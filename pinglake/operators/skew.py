@@ -17,6 +17,26 @@ LOOKUP_COPIES = 64
 HOT_ROWS = 10_000
 MAX_HOT_GROUPS = 100_000
 
+_LEAST_SPLITS = 256
+
+
+def key_splits(rows: DataFrame) -> int:
+    """Into how many parts a key is cut: enough to reach every task of a shuffle."""
+    return max(_LEAST_SPLITS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which one key may hold any share of `rows`.
+
+    Rows are salted by a hash of the column `by`. A lookup entry is copied only to the salts that
+    its key has rows for, so rare keys cost no copies. `rows` is read twice, once for its keys.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(by), key_splits(rows)))
+    copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
 
 def join_lookup(
     facts: DataFrame,
