@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.llm.rows import packed, row_hash, row_key, spread_join, unpacked
+from pinglake.llm.rows import packed, row_hash, row_key, unpacked
 from pinglake.llm.shingles import shingle_set
 from pinglake.operators.graphs import connected_components
 from pinglake.operators.rows import keep_first
-from pinglake.operators.skew import with_group_totals
+from pinglake.operators.skew import spread_join, with_group_totals
 from pinglake.session import Steps, intermediate_steps, materialize
 
 

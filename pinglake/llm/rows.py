@@ -1,4 +1,4 @@
-"""Carrying input rows through an operator, and joins and sums that split hot keys."""
+"""Carrying input rows through an operator, and running sums that split hot keys."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinglake.operators.ordered import so_far
-
-_LEAST_SPLITS = 256
+from pinglake.operators.skew import key_splits
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -38,31 +37,13 @@ def row_hash() -> Column:
     return F.xxhash64(F.col("row").cast("string"))
 
 
-def _splits(rows: DataFrame) -> int:
-    """Into how many parts a key is cut: enough to reach every task of a shuffle."""
-    return max(_LEAST_SPLITS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join in which one key may hold any share of `rows`.
-
-    Rows are salted by a hash of the column `by`. A lookup entry is copied only to the salts that
-    its key has rows for, so rare keys cost no copies. `rows` is read twice, once for its keys.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(by), _splits(rows)))
-    copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
-
-
 def with_total_before(rows: DataFrame, key: str, order: Sequence[str], amount: str) -> DataFrame:
     """Add `before`: the sum of `amount` over the rows of the same `key` that come earlier.
 
     The order starts with a 64-bit hash, and the key is not null. Each key is cut into ranges of
     the hash, and only the sums of its ranges meet in one task.
     """
-    range_bits = (_splits(rows) - 1).bit_length()
+    range_bits = (key_splits(rows) - 1).bit_length()
     ranged = rows.withColumn("hash_range", F.shiftright(order[0], 64 - range_bits))
 
     def earlier(window: Window) -> Column:

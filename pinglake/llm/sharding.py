@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.llm.rows import or_empty, packed, row_hash, spread_join, unpacked, with_total_before
+from pinglake.llm.rows import or_empty, packed, row_hash, unpacked, with_total_before
+from pinglake.operators.skew import spread_join
 from pinglake.session import Steps, intermediate_steps, materialize
 
 # What a stored row takes beside its text.
