@@ -77,13 +77,18 @@ class Folder:
         finally:
             stream.close()
 
-    def texts(self, pattern: str, as_stream: bool = False) -> DataFrame:
+    def texts(
+        self, pattern: str, as_stream: bool = False, batch_bytes: int | None = None
+    ) -> DataFrame:
         """The matching files at any depth, as `path`, `modified_at` and whole UTF-8 `text`.
 
-        A stream gives each file once, when it appears. Spark gives no row for a file of zero bytes.
+        A stream gives each file once, when it appears. With `batch_bytes`, it works off a backlog
+        in micro-batches of that size, oldest files first. A file of zero bytes gives no row.
         """
         reader = file_reader(self._spark, as_stream).format("binaryFile").schema(_LISTING_SCHEMA)
         reader = reader.options(recursiveFileLookup="true", pathGlobFilter=pattern)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         if as_stream:
             self.create()
         return reader.load(self.uri if self.exists() else []).select(

@@ -21,6 +21,9 @@ from pinglake.sources.folders import Folder
 # A run reads the folder of its start's date at this fixed offset, whatever the season.
 RUN_DAY_OFFSET = timedelta(hours=-3)
 
+# After a pause, a stream takes so much text per micro-batch, and a failure repeats no more.
+BATCH_BYTES = 200_000_000_000
+
 _PREFIX = "staging"
 
 
@@ -92,10 +95,10 @@ class LandingFolders:
         days = self.files().select(folder_date()).dropna().distinct().collect()
         return ((day, self) for (day,) in sorted(days) if day > (after or date.min))
 
-    def stream(self) -> DataFrame:
-        """The files of all folders, each once, as they land."""
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The files of all folders, each once, as they land, up to `batch_bytes` at a time."""
         folder = Folder(self.spark, f"{self.root}/{_PREFIX}")
-        return _as_landed_files(folder.texts("*.csv", as_stream=True))
+        return _as_landed_files(folder.texts("*.csv", as_stream=True, batch_bytes=batch_bytes))
 
     def land(self, files: DataFrame) -> int:
         """Write each row's `csv_text` to its `file_path` and return how many files were new.

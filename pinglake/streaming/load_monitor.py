@@ -10,7 +10,7 @@ from pinglake.plans.base import with_finite_numbers
 from pinglake.plans.tables import STAGING
 from pinglake.sources.warehouse import Table, Warehouse, column
 from pinglake.streaming.fresh_feed import TIMELY_SECONDS
-from pinglake.streaming.runtime import DEFAULT_CADENCE, start_replacing
+from pinglake.streaming.runtime import DEFAULT_CADENCE, start_upserting
 
 # The staged columns that the monitor reads.
 INPUT_COLUMNS = ("loaded_at", *(check.column for check in STAGING.checks))
@@ -28,7 +28,9 @@ LOAD_HOURS = Table(
         ),
         column("failing_rows", "bigint", "Rows that fail at least one check."),
         column("late_rows", "bigint", "Rows loaded over twenty minutes after their capture."),
+        column("load_day", "string", "UTC date of the hour; `unknown` for rows without a time."),
     ),
+    partition_by="load_day",
 )
 
 
@@ -47,4 +49,6 @@ def start_load_monitor(
             F.count_if(is_late).alias("late_rows"),
         )
     )
-    return start_replacing(hours, warehouse, LOAD_HOURS, every)
+    day = F.coalesce(F.col("load_hour").cast("date").cast("string"), F.lit("unknown"))
+    hours = hours.withColumn("load_day", day)
+    return start_upserting(hours, warehouse, LOAD_HOURS, "load_hour", every)

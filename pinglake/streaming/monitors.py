@@ -28,7 +28,9 @@ FLEET_BOARD = Table(
     columns=(
         *FRESH_PINGS.pick("id_veiculo", *_LATEST),
         column("pings", "bigint", "All pings of the vehicle so far."),
+        column("last_day", "date", "UTC date of the latest ping."),
     ),
+    partition_by="last_day",
 )
 LINE_SPEEDS = Table(
     layer="live",
@@ -59,14 +61,18 @@ SESSIONS = Table(
 
 
 def start_fleet_board(warehouse: Warehouse, every: str | None = DEFAULT_CADENCE) -> StreamingQuery:
-    """Keep one current row per vehicle. The state is as large as the fleet, and no larger."""
+    """Keep one current row per vehicle. The state is as large as the fleet, and no larger.
+
+    Rows lie under their last day, so vehicles that have left the service are not written again.
+    """
     board = (
         warehouse.read_stream(FRESH_PINGS)
         .groupBy("id_veiculo")
         .agg(F.max(F.struct(*_LATEST)).alias("latest"), F.count("*").alias("pings"))
         .select("id_veiculo", "latest.*", "pings")
+        .withColumn("last_day", F.col("timestamp_gps").cast("date"))
     )
-    return runtime.start_replacing(board, warehouse, FLEET_BOARD, every)
+    return runtime.start_upserting(board, warehouse, FLEET_BOARD, "id_veiculo", every)
 
 
 def start_line_speeds(warehouse: Warehouse, every: str | None = DEFAULT_CADENCE) -> StreamingQuery:

@@ -80,7 +80,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     for staged in _replay(spark, data_dir, "staged_pings", load_monitor.INPUT_COLUMNS):
         wait_for(load_monitor.start_load_monitor(staged, warehouse, every=None))
-    return warehouse.read(load_monitor.LOAD_HOURS)
+    return warehouse.read(load_monitor.LOAD_HOURS).drop("load_day")
 
 
 def stream_fresh_pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def stream_fresh_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known position and state of every vehicle."""
     warehouse = _run_on_fresh_feed(spark, data_dir, monitors.start_fleet_board)
-    return warehouse.read(monitors.FLEET_BOARD)
+    return warehouse.read(monitors.FLEET_BOARD).drop("last_day")
 
 
 def stream_line_speed(spark: SparkSession, data_dir: str) -> DataFrame:

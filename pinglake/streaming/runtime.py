@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from pinglake.operators.rows import no_rows
-from pinglake.session import setting
+from pinglake.operators.rows import no_rows, upsert
+from pinglake.session import Steps, setting
 from pinglake.sources.folders import Folder
-from pinglake.sources.warehouse import Table, Warehouse, column
+from pinglake.sources.warehouse import Table, Warehouse, column, distinct_partitions
 
 DEFAULT_CADENCE = "1 minute"
 
@@ -81,12 +81,24 @@ def start_handler(
     return _start(stream.writeStream.foreachBatch(handle), warehouse, job, every)
 
 
-def start_replacing(
-    aggregates: DataFrame, warehouse: Warehouse, table: Table, every: str | None
+def start_upserting(
+    aggregates: DataFrame, warehouse: Warehouse, table: Table, key: str, every: str | None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation. The job has the table's name."""
-    writer = aggregates.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda rows, _: warehouse.replace(table, rows))
+    """Keep a partitioned table equal to a streaming aggregation. The job has the table's name.
+
+    A micro-batch rewrites only the partitions that its changed groups enter or leave. Each group
+    comes with its totals so far, so a retry changes nothing.
+    """
+
+    def handle(groups: DataFrame, _: int) -> None:
+        warehouse.recover(table)
+        with Steps(warehouse.spark) as steps:
+            changed = steps.store(groups)
+            outdated = warehouse.read(table).join(changed, key, "left_semi")
+            touched = distinct_partitions(changed.unionByName(outdated), F.col(table.partition_by))
+            warehouse.revise_partitions(table, touched, lambda old: upsert(old, changed, [key]))
+
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(handle)
     return _start(writer, warehouse, table.name, every)
 
 

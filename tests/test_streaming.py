@@ -10,7 +10,7 @@ from pinglake.plans import tables
 from pinglake.sources.csv_records import HEADER
 from pinglake.sources.datasets import SCHEMAS
 from pinglake.sources.warehouse import Warehouse
-from pinglake.streaming import alerts, layers, monitors, poll_windows
+from pinglake.streaming import alerts, layers, load_monitor, monitors, poll_windows
 from pinglake.streaming.fresh_feed import FRESH_PINGS, start_fresh_feed
 from pinglake.streaming.hourly_merge import apply_increment, hourly_base_table
 from pinglake.streaming.live import start_live_monitors
@@ -141,6 +141,51 @@ def test_old_and_empty_files_each_get_one_ledger_row(landing, warehouse):
     assert values(warehouse.read(layers.LEDGER), "staged_rows") == [0, 1, 2]
 
 
+def test_a_backlog_of_files_is_loaded_in_bounded_steps_from_the_oldest(landing, warehouse):
+    for age, code in enumerate("ABCDE"):
+        land_file(landing, f"2024/03/01/{code}.csv", f"{HEADER}\n{code},1", at(-age))
+    wait_for(layers.start_file_loader(landing.stream(2 * len(HEADER) + 10), warehouse, None))
+    loaded = values(warehouse.read(layers.LOADED_PINGS), "increment", "id_veiculo")
+    assert loaded == [(0, "D"), (0, "E"), (1, "B"), (1, "C"), (2, "A")]
+    assert values(warehouse.read(layers.LEDGER), "staged_rows") == [1] * 5
+
+
+def test_the_load_monitor_writes_only_changed_days_and_survives_a_stop(deliver, warehouse):
+    table = load_monitor.LOAD_HOURS
+
+    def count(*changes: dict) -> None:
+        staged = deliver("staged_pings", pings(*changes))
+        wait_for(load_monitor.start_load_monitor(staged, warehouse, None))
+
+    count(seen(0, 0), seen(0, 86_400), seen(0, 90_000), {"loaded_at": None})
+    first_day = f"{warehouse.path(table)}/load_day=2024-03-01"
+    before = files_under(first_day)
+    with stopped_while_writing(table):
+        count(seen(0, 86_401))
+    count({"loaded_at": None})
+    assert before and files_under(first_day) == before
+    hours = values(warehouse.read(table), "load_hour", "rows_loaded")
+    assert hours == [(None, 2), (NOON, 1), (at(86_400), 2), (at(90_000), 1)]
+
+
+def test_the_board_moves_a_vehicle_to_its_new_day_and_leaves_silent_ones(deliver, warehouse):
+    table = monitors.FLEET_BOARD
+
+    def show(*changes: dict) -> None:
+        wait_for(start_fresh_feed(deliver("staged_pings", pings(*changes)), warehouse, None))
+        wait_for(monitors.start_fleet_board(warehouse, None))
+
+    show(seen(0, 0, id_veiculo="retired"), seen(86_400, 86_400))
+    first_day = f"{warehouse.path(table)}/last_day=2024-03-01"
+    before = files_under(first_day)
+    with stopped_while_writing(table):
+        show(seen(172_800, 172_800))
+    wait_for(monitors.start_fleet_board(warehouse, None))
+    assert before and files_under(first_day) == before
+    board = values(warehouse.read(table), "id_veiculo", "timestamp_gps", "pings")
+    assert board == [("A", at(172_800), 2), ("retired", NOON, 1)]
+
+
 def test_a_window_is_written_once_no_late_poll_can_change_it(deliver, warehouse):
     def serve(*polls: tuple) -> None:
         wait_for(*poll_windows.start_poll_windows(deliver("feed_polls", polls), warehouse, None))
