@@ -15,6 +15,10 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run or micro-batch generates more than the 100 classes that Spark keeps by default, and an
+    # isolated stream cannot reuse those of the last one. Either way all would be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
             # Even a few rows are processed by tasks, and not folded into the plan.
             "spark.sql.execution.arrow.localRelationThreshold": "0",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
