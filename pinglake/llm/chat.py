@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pinglake.llm.rows import or_empty
 from pinglake.llm.token_spans import Encoder, read_vocabulary
 from pinglake.llm.words import SLICE_BYTES, ranges, slices
+from pinglake.operators.ordered import with_positions
 from pinglake.operators.skew import join_lookup
 from pinglake.session import materialize
 
@@ -91,14 +92,17 @@ def format_chats(
     tokenizer_path: str,
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = 4096,
+    bytes_per_part: int = 4 * 2**20,
 ) -> DataFrame:
     """Training rows from turns (`conv_id`, `turn`, `role`, `text`); other columns are ignored.
 
-    The vocabulary is a `.json` file of `tokenizers` or a `.tiktoken` file of byte-level ranks.
-    A row has `conv_id`, `part`, the `formatted` text, its `token_ids`, their `loss_mask`, and the
-    `loss_texts` that lie under each run of masked tokens. The markers get the ids after the
-    vocabulary's own. A conversation is one row, part 0, which `is_whole`, unless its turn numbers
-    reach `turns_per_part`: then it goes on in further rows, whose tokens add up to the whole's.
+    The vocabulary is a `.json` file of `tokenizers` or a `.tiktoken` file of byte-level ranks, and
+    the markers get the ids after its own. A row has `conv_id`, `part`, the `formatted` text, its
+    `token_ids`, their `loss_mask`, and the `loss_texts` that lie under each run of masked tokens.
+
+    A conversation is one row, part 0, which `is_whole`, unless it is too large: each turn takes its
+    bytes out of `bytes_per_part`, and at least one in `turns_per_part` of them. It is then cut
+    between turns into parts with rising numbers, whose tokens add up to those of the whole.
 
     A null role or text is empty, and null ids form one conversation. Turns are ordered by number,
     then role and text, and those without a number come last. A repeated row is a turn each time.
@@ -125,7 +129,7 @@ def format_chats(
 
     formatted = F.array_join(F.transform("turns", rendered), "")
     return (
-        _parts(turns, template, turns_per_part)
+        _parts(turns, template, turns_per_part, bytes_per_part)
         .withColumn("formatted", formatted)
         .withColumn("encoded", encode("formatted", F.transform("turns", layout)))
         .select("conv_id", "part", "is_whole", "formatted", "encoded.*")
@@ -171,22 +175,35 @@ def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     )
 
 
-def _parts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+def _parts(
+    turns: DataFrame, template: ChatTemplate, turns_per_part: int, bytes_per_part: int
+) -> DataFrame:
     """Per conversation and part, its escaped `turns` in order."""
-    turns = turns.select("conv_id", "turn", "role", "text").withColumn("chat", F.struct("conv_id"))
-    beyond_first_part = turns.where(F.col("turn") >= turns_per_part)
-    long_chats = materialize(beyond_first_part.groupBy("chat").agg(F.max("turn").alias("last")))
-    turns = join_lookup(turns, long_chats, ["chat"], long_chats.count(), "left")
+    least = max(1, bytes_per_part // turns_per_part)
+    room = least * turns_per_part
+    size = F.greatest(F.octet_length(F.concat_ws("", "role", "text")), F.lit(least))
     turn = F.struct(
         F.col("turn").isNull().alias("is_loose"),
-        "turn",
+        F.col("turn").alias("number"),
         template.escaped(or_empty("role")).alias("role"),
         template.escaped(or_empty("text")).alias("text"),
         or_empty("role").isin(*template.trained_roles).alias("trained"),
     )
-    part = F.floor(F.greatest(F.coalesce("turn", "last"), F.lit(0)) / turns_per_part).alias("part")
-    parts = turns.groupBy("conv_id", part, F.col("last").isNull().alias("is_whole"))
-    return parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    turns = turns.select("conv_id", F.struct("conv_id"), size, turn)
+    turns = turns.toDF("conv_id", "chat", "size", "turn")
+    sizes = turns.groupBy("conv_id").agg(F.sum("size").alias("size"))
+    large = materialize(sizes.where(F.col("size") > room).select(F.struct("conv_id").alias("chat")))
+    entries = large.count()
+    whole = join_lookup(turns, large, ["chat"], entries, "left_anti")
+    parts = whole.withColumns({"part": F.lit(0).cast("bigint"), "is_whole": F.lit(True)})
+    if entries:
+        stretch = F.struct("turn.is_loose", F.floor(F.col("turn.number") / turns_per_part))
+        cut = join_lookup(turns, large, ["chat"], entries)
+        cut = with_positions(cut, ["conv_id"], ["turn"], stretch, weight=F.col("size"))
+        cut = cut.withColumns({"part": F.floor(F.col("position") / room), "is_whole": F.lit(False)})
+        parts = parts.unionByName(cut.select(*parts.columns))
+    in_order = F.sort_array(F.collect_list("turn"))
+    return parts.groupBy("conv_id", "part", "is_whole").agg(in_order.alias("turns"))
 
 
 def _encoded(encode: Encoder, texts: list[str], layout: pa.StructArray) -> pa.StructArray:

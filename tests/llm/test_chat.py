@@ -89,3 +89,16 @@ def test_whole_and_divided_conversations_are_read_back_side_by_side(spark):
     assert {row.is_whole for row in divided.collect()} == {True, False}
     expected = in_order(read_back(formatted(spark, turns)), "conv_id")
     assert in_order(read_back(divided), "conv_id") == expected
+
+
+@pytest.mark.parametrize("limit", [{"turns_per_part": 10}, {"bytes_per_part": 8192}])
+def test_no_row_grows_with_tied_missing_or_far_apart_turn_numbers(spark, limit):
+    turns = [(None, 5, "assistant", "same " * 200)] * 40
+    turns += [(1, None, "assistant", f"{n} " * 500) for n in range(40)]
+    turns += [(2, 10**12 * n, "assistant", "few") for n in range(3)]
+    divided = formatted(spark, turns, **limit)
+    rows = divided.collect()
+    assert max(len(row.loss_texts) for row in rows) <= 10
+    assert [row.conv_id for row in rows if row.is_whole] == [2]
+    expected = in_order(read_back(formatted(spark, turns)), "conv_id")
+    assert in_order(read_back(divided), "conv_id") == expected
