@@ -1,9 +1,9 @@
 """Finding license notices, also reworded ones, by diagonal voting.
 
-The hash of every word k-gram of the corpus is joined to its positions in the templates. A hit votes
-for its diagonal: its place in the document less its place in the template. An inserted or missing
-word shifts the later votes to a neighbouring diagonal, so those are merged, and each span is then
-verified by its edit distance in words. Only hits are shuffled, and all of it is built-in Spark.
+The rolling hash of every word k-gram of the corpus is joined to its positions in the templates. A
+hit votes for its diagonal: its place in the document less its place in the template. An inserted or
+missing word shifts the later votes to a neighbouring diagonal, so those are merged, and each span
+is then verified by its edit distance in words. Only hits are shuffled, and all is built-in Spark.
 """
 
 from collections.abc import Sequence
@@ -72,14 +72,26 @@ def _words(text: Column) -> Column:
 
 
 def _grams(texts: DataFrame, widths: Sequence[int], first: int = 0) -> DataFrame:
-    """A row for each `position` in `words` and each `width`, with the hash of that `gram`."""
+    """A row for each `position` in `words` and each `width`, with the hash of that `gram`.
+
+    It is the cyclic polynomial of the words' hashes (Cohen, "Recursive hashing functions for
+    n-grams", 1997). Each word is hashed once. The closed form needs no state from the row before.
+    """
+
+    def term(ahead: int, turns: int) -> Column:
+        word = F.get("hashes", F.col("position") + ahead)
+        return F.shiftleft(word, turns).bitwiseOR(F.shiftrightunsigned(word, 64 - turns))
 
     def gram(width: int) -> Column:
-        words = [F.get("words", F.col("position") + ahead) for ahead in range(width)]
-        return F.struct(F.lit(width).alias("width"), F.xxhash64(F.lit(width), *words).alias("gram"))
+        value = F.lit(width).cast("bigint")
+        for ahead in range(width):
+            value = value.bitwiseXOR(term(ahead, width - 1 - ahead))
+        return F.struct(F.lit(width).alias("width"), value.alias("gram"))
 
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     positions = F.explode(F.sequence(F.lit(first), F.size("words") - 1)).alias("position")
-    return texts.select("*", positions).select("*", F.inline(F.array(*map(gram, widths))))
+    grams = F.inline(F.array(*map(gram, widths)))
+    return hashed.select("*", positions).select(*texts.columns, "position", grams)
 
 
 def _templates(spark: SparkSession, rules: LicenseRules) -> DataFrame:
