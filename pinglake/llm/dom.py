@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from itertools import count
 from typing import NamedTuple
@@ -32,7 +32,9 @@ _FURNITURE_TAGS = set(
     "aside button dialog footer form iframe label menu nav object select svg template".split()
 )
 _BLOCK_TAGS = PROSE_TAGS | _LAYOUT_TAGS | _FURNITURE_TAGS
-# Words in a class, id or role that mark the same, and words that make a name describe the page.
+# Elements that announce a page's main text.
+_LANDMARK_TAGS = {"article", "h1", "main"}
+# Words in a class, id or role that mark furniture, and words that make a name describe the page.
 _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation "
@@ -80,6 +82,9 @@ class _Element:
     label: str = ""
     is_furniture: bool = False
     in_article: bool = False
+    # The number of its start tag, and the characters outside links that the page has before it.
+    place: int = -1
+    chars_before: int = 0
     children: list[Node] = field(default_factory=list)
 
 
@@ -88,16 +93,30 @@ def parse_page(source: str) -> tuple[Node, dict[int, str]]:
 
     Blocks that the markup itself declares to be furniture, such as menus, forms and comments, stay
     in the tree but have no text and no weight.
+
+    Some sites wrap a whole page in a form, or name its wrapper after the sidebar. So if no landmark
+    lies outside furniture, an element around a headline, a paragraph and most of the page's text is
+    a frame, and is read like any other block.
     """
+    tree, texts, frames = _parsed(source, frames=())
+    if frames:
+        tree, texts, _ = _parsed(source, frames)
+    return tree, texts
+
+
+def _parsed(source: str, frames: Collection[int]) -> tuple[Node, dict[int, str], set[int]]:
+    """The tree and texts given the places of some frames, and the places of those it finds."""
     numbers, texts, stack = count(), {}, [_Element("html")]
     pending, link_chars, in_link = [], 0, False
+    chars, latest_start, enclosed, has_landmark = 0, {"h1": -1, "p": -1}, {}, False
 
     def end_text() -> None:
-        nonlocal link_chars
+        nonlocal chars, link_chars
         if text := " ".join("".join(pending).split()):
-            number, weight = next(numbers), 0
+            number, weight, unlinked = next(numbers), 0, max(0, len(text) - link_chars)
+            chars += unlinked
             if not stack[-1].is_furniture:
-                texts[number], weight = text, max(0, len(text) - link_chars)
+                texts[number], weight = text, unlinked
             digest = xxhash.xxh3_64_intdigest(text.encode()) >> 1 | 1
             stack[-1].children.append(Node(number, "", "", digest, weight, []))
         pending.clear()
@@ -105,6 +124,8 @@ def parse_page(source: str) -> tuple[Node, dict[int, str]]:
 
     def end_element() -> None:
         element = stack.pop()
+        if element.is_furniture and min(latest_start["h1"], latest_start["p"]) > element.place:
+            enclosed[element.place] = chars - element.chars_before
         inside = element.children
         if len(inside) == 1 and not inside[0].tag:
             node = Node(inside[0].number, element.tag, element.label, *inside[0][3:])
@@ -113,7 +134,7 @@ def parse_page(source: str) -> tuple[Node, dict[int, str]]:
         stack[-1].children.append(node)
 
     parts = iter([*_MARKUP.split(_OVERLONG_REFERENCE.sub("&#0", source)), None, None, None, None])
-    for text, _, closes, tag, attributes in zip(*[parts] * 5):
+    for place, (text, _, closes, tag, attributes) in enumerate(zip(*[parts] * 5)):
         if text:
             pending.append(html.unescape(text))
             link_chars += in_link * len(text)
@@ -134,20 +155,23 @@ def parse_page(source: str) -> tuple[Node, dict[int, str]]:
             end_text()
             while stack[-1].tag == "p" or stack[-1].tag in _ENDED_BY.get(tag, ()):
                 end_element()
-            element = _opened(tag, attributes, stack[-1])
+            element = _opened(tag, attributes, stack[-1], is_frame=place in frames)
+            element.place, element.chars_before, latest_start[tag] = place, chars, place
+            has_landmark |= tag in _LANDMARK_TAGS and not element.is_furniture
             if len(stack) > _MAX_DEPTH:
                 end_element()
             if not attributes.endswith("/"):
                 stack.append(element)
         elif tag in ("a", "span") and len(stack) <= _MAX_DEPTH:
-            if stack[-1].tag == "span" == tag or _is_marked(attributes):
+            if place not in frames and (stack[-1].tag == "span" == tag or _is_marked(attributes)):
                 end_text()
-                stack.append(_Element(tag, is_furniture=True))
+                stack.append(_Element(tag, is_furniture=True, place=place, chars_before=chars))
 
     end_text()
     while len(stack) > 1:
         end_element()
-    return Node(next(numbers), "html", "", 0, 0, stack[0].children), texts
+    found = {place for place, size in enclosed.items() if 2 * size > chars and not has_landmark}
+    return Node(next(numbers), "html", "", 0, 0, stack[0].children), texts, found
 
 
 def _names(attributes: str) -> list[list[str]]:
@@ -164,13 +188,13 @@ def _is_marked(attributes: str) -> bool:
     )
 
 
-def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
+def _opened(tag: str, attributes: str, parent: _Element, is_frame: bool) -> _Element:
     words = [word for name in _names(attributes) for word in name] if attributes else []
     is_furniture = (
         (parent.is_furniture and tag != "main")
-        or tag in _FURNITURE_TAGS
+        or (not is_frame and tag in _FURNITURE_TAGS)
         or ("header" in (tag, *words) and not parent.in_article)
-        or (bool(attributes) and _is_marked(attributes))
+        or (not is_frame and bool(attributes) and _is_marked(attributes))
     )
     return _Element(tag, " ".join(words), is_furniture, parent.in_article or tag == "article")
 

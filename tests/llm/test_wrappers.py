@@ -93,6 +93,26 @@ def test_odd_pages_are_read_as_far_as_they_go(spark):
         assert extracted(spark, pages) == list(cases.values())
 
 
+def test_a_frame_around_the_page_is_not_furniture(spark):
+    story = "<h1>Title</h1><p>The whole of the story</p>"
+    around = f"<nav>Menu</nav><article>{story}<form>Email</form></article><aside>Side</aside>"
+    framed = [
+        f"<form id=page>{around}</form>",
+        f"<a href=#top>Skip</a><form><div class=content-sidebar-wrap>{around}</div></form>",
+        f"<article class='post comments-open'>{story}<div class=comments>First!</div></article>",
+        f"<nav><a href=/>Never closed</a><article>{story}</article>",
+    ]
+    notice = f"<div class=cookie-notice><h1>Cookies</h1><p>{prose('notice', 50)}</p></div>"
+    cases = dict.fromkeys(framed, "Title The whole of the story") | {
+        f"{notice}<article>Brief</article>": "Brief",
+        f"{notice}<article></article>": "",
+        f"{notice}<p>{prose('story', 60)}": prose("story", 60),
+        "<header><h1>Site</h1><p>A page without a story</p></header>": "",
+    }
+    pages = [(n, f"http://alone{n}.example/", source) for n, source in enumerate(cases)]
+    assert extracted(spark, pages) == list(cases.values())
+
+
 def test_matching_keeps_order_and_follows_constant_text():
     page, texts = parse_page("<div><p>a<p>b<p>end</div><ul><li>x</ul><h2>y</h2>")
     other, other_texts = parse_page("<h2>z</h2><div><p>c<p>end<p>d</div>")
