@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from pinglake.llm.rows import or_empty
+from pinglake.llm.rows import or_empty, with_ranged_positions
 from pinglake.llm.token_spans import Encoder, read_vocabulary
 from pinglake.llm.words import SLICE_BYTES, ranges, slices
-from pinglake.operators.ordered import with_positions
 from pinglake.operators.skew import join_lookup
 from pinglake.session import materialize
 
@@ -197,9 +196,8 @@ def _parts(
     whole = join_lookup(turns, large, ["chat"], entries, "left_anti")
     parts = whole.withColumns({"part": F.lit(0).cast("bigint"), "is_whole": F.lit(True)})
     if entries:
-        stretch = F.struct("turn.is_loose", F.floor(F.col("turn.number") / turns_per_part))
         cut = join_lookup(turns, large, ["chat"], entries)
-        cut = with_positions(cut, ["conv_id"], ["turn"], stretch, weight=F.col("size"))
+        cut = with_ranged_positions(cut, "conv_id", "turn", weight=F.col("size"))
         cut = cut.withColumns({"part": F.floor(F.col("position") / room), "is_whole": F.lit(False)})
         parts = parts.unionByName(cut.select(*parts.columns))
     in_order = F.sort_array(F.collect_list("turn"))

@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.operators.ordered import so_far
+from pinglake.operators.ordered import so_far, with_positions
 from pinglake.operators.skew import key_splits
+from pinglake.session import Steps, materialize, setting
+
+# Spark finds the bounds of ranges from a sample of sort keys, which can hold texts. A small one
+# will do, since only the sizes of tasks depend on it.
+_RANGE_SAMPLE = "spark.sql.execution.rangeExchange.sampleSizePerPartition", "10"
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -58,3 +63,20 @@ def with_total_before(rows: DataFrame, key: str, order: Sequence[str], amount: s
     in_range = earlier(Window.partitionBy(key, "hash_range").orderBy(*order))
     joined = ranged.join(starts, [key, "hash_range"])
     return joined.withColumn("before", F.col("before") + in_range).drop("hash_range")
+
+
+def with_ranged_positions(
+    rows: DataFrame, key: str, order: str, weight: Column | None = None
+) -> DataFrame:
+    """Add `position`: the number, or `weight`, of the rows of the same `key` that come earlier.
+
+    Any share of the rows may have one key and tie in the order; tied rows come in any order. Serial
+    numbers let Spark cut even those into a numbered `range` per task. Both numbers are stored, so a
+    repeated task finds them unchanged. That costs two writes, so this is for the rows of hot keys.
+    """
+    with Steps(rows.sparkSession) as steps, setting(rows.sparkSession, *_RANGE_SAMPLE):
+        numbered = steps.store(rows.withColumn("serial", F.monotonically_increasing_id()))
+        ranged = numbered.repartitionByRange(key, order, "serial")
+        ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
+    placed = with_positions(ranged, [key], [order, "serial"], F.col("range"), weight)
+    return placed.drop("serial", "total")

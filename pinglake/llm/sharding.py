@@ -14,8 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.llm.rows import or_empty, packed, row_hash, unpacked, with_total_before
-from pinglake.operators.skew import spread_join
+from pinglake.llm.rows import (
+    or_empty,
+    packed,
+    row_hash,
+    unpacked,
+    with_ranged_positions,
+    with_total_before,
+)
+from pinglake.operators.skew import HOT_ROWS, MAX_HOT_GROUPS, spread_join
 from pinglake.session import Steps, intermediate_steps, materialize
 
 # What a stored row takes beside its text.
@@ -34,7 +41,8 @@ def assign_shards(docs: DataFrame, shards: int, groups_per_shard: int = 128) ->
     a null id. Slots have no gaps and follow a hash, which scatters copies over their shard.
 
     A task differences about `groups_per_shard` groups for each shard. The result does not depend on
-    the order or split of the rows, and the texts are shuffled once.
+    the order or split of the rows. The texts are shuffled once, except in floods of rows with one
+    id and text, which are spread over many tasks.
     """
     if shards < 1 or groups_per_shard < 1:
         raise ValueError("shards and groups_per_shard must be at least 1")
@@ -53,10 +61,8 @@ def assign_shards(docs: DataFrame, shards: int, groups_per_shard: int = 128) ->
         numbered = with_total_before(keys, "shard", ["place", "key"], "count")
         slots = materialize(numbered.select("key", "shard", "before", "count"))
 
-    repeats_by_value = F.when(F.col("count") > 1, row_hash())
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy(repeats_by_value)) - 1
-    slot = (F.col("before") + repeat).alias("slot")
-    return unpacked(rows.join(slots.hint("shuffle_hash"), "key"), "size", "shard", slot)
+    slot = (F.col("before") + F.col("position")).alias("slot")
+    return unpacked(_with_key_slots(rows, slots), "size", "shard", slot)
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
@@ -102,6 +108,26 @@ def largest_differencing(sizes: Sequence[int], loads: Sequence[int]) -> list[int
     return joined[shards:]
 
 
+def _with_key_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each row with the entry of its `key`, and its `position` among the rows that share it."""
+
+    def in_one_task_per_key(some: DataFrame) -> DataFrame:
+        by_value = Window.partitionBy("key").orderBy(F.when(F.col("count") > 1, row_hash()))
+        joined = some.join(slots.hint("shuffle_hash"), "key")
+        return joined.withColumn("position", F.row_number().over(by_value) - 1)
+
+    all_rows, largest = slots.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    limit = max(HOT_ROWS, all_rows // MAX_HOT_GROUPS)
+    if largest <= limit:
+        return in_one_task_per_key(rows)
+
+    # Fewer than MAX_HOT_GROUPS keys can exceed the limit.
+    hot = F.broadcast(slots.where(F.col("count") > limit))
+    floods = rows.join(hot, "key").withColumn("value", row_hash())
+    others = in_one_task_per_key(rows.join(hot, "key", "left_anti"))
+    return others.unionByName(with_ranged_positions(floods, "key", "value").select(*others.columns))
+
+
 def _placed(groups: DataFrame, shards: int, groups_per_task: int, steps: Steps) -> DataFrame:
     """Groups (`digest`, `bytes`) with their `shard`."""
     count, total = groups.agg(F.count("*"), F.sum("bytes")).first()

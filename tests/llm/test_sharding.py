@@ -3,9 +3,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from pinglake.llm import sharding
 from pinglake.llm.queries import shard_places
 from pinglake.llm.sharding import assign_shards, largest_differencing, write_shards
+from pinglake.session import setting
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, stored_rows
 from tests.support import frame, values
 
@@ -60,6 +63,19 @@ def test_a_group_beyond_a_fair_share_fills_a_shard_alone(spark):
     assert checked_loads(found, [row["text"] for row in found]) == [600, 600, 600, 6000]
 
 
+def test_a_flood_of_one_id_and_text_is_spread_and_gets_the_same_slots(spark, monkeypatch):
+    rows = [(None, None, f"src{n % 3}") for n in range(12_000)]
+    rows += [(n % 40, f"{n % 80}", None) for n in range(100)]
+    docs = frame(spark, "doc_id bigint, text string, source string", rows)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        sharded = assign_shards(docs, 4)
+        found = sharded.withColumn("task", F.spark_partition_id()).toArrow().to_pylist()
+    checked_loads(found, [row["text"] for row in found])
+    assert len({row["task"] for row in found if row["text"] is None}) > 3
+    monkeypatch.setattr(sharding, "HOT_ROWS", len(rows))
+    assert values(sharded) == values(assign_shards(docs, 4))
+
+
 def test_the_query_places_every_document(spark, data_dir):
     docs = sorted(stored_rows(data_dir, "documents"), key=lambda row: row["doc_id"])
     rows, texts = in_order(shard_places(spark, data_dir)), [doc["text"] for doc in docs]
