@@ -41,6 +41,9 @@ class Table:
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     checks: tuple[Check, ...] = ()
+    # Whether a write deals each partition over files by the first cluster column. Readers can then
+    # skip whole files, but a table that takes many small writes would get many small files.
+    clusters_files: bool = True
 
     @property
     def schema(self) -> StructType:
@@ -258,7 +261,8 @@ def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     rows = rows.select(*map(_described, table.columns))
     partition = [table.partition_by] if table.partition_by else []
     if partition:
-        rows = rows.hint("rebalance", *partition, *table.cluster_by[:1])
+        dealt_by = table.cluster_by[:1] if table.clusters_files else ()
+        rows = rows.hint("rebalance", *partition, *dealt_by)
     if table.cluster_by:
         rows = rows.sortWithinPartitions(*partition, *table.cluster_by)
     return rows.write.partitionBy(*partition).option("partitionOverwriteMode", "static")

@@ -45,8 +45,9 @@ HOURLY_SUMS = Table(
 
 
 def hourly_base_table(tie_break: Sequence[str] = base.BY_RECORD_ID) -> Table:
-    """The base table as the streams keep it."""
-    return replace(merged_base_table(tie_break).plus(_HOUR), partition_by=_HOUR.name)
+    """The base table as the streams keep it. A write splits an hour only if it is large."""
+    table = merged_base_table(tie_break).plus(_HOUR)
+    return replace(table, partition_by=_HOUR.name, clusters_files=False)
 
 
 def apply_increment(

@@ -15,6 +15,7 @@ from pinglake.queries import QUERIES
 from pinglake.session import setting
 from pinglake.sources.datasets import read_dataset
 from pinglake.sources.landing import LandingArchive
+from pinglake.streaming.hourly_merge import hourly_base_table
 from tests.support import files_under, values
 
 
@@ -118,3 +119,14 @@ def test_a_large_day_and_line_is_written_by_several_tasks(spark, warehouse, hot_
     with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"):
         warehouse.replace(tables.BASE, rows.to(tables.BASE.schema))
     assert len(files_under(warehouse.path(tables.BASE))) > 1
+
+
+def test_a_streamed_hour_gets_one_file_unless_it_is_large(spark, warehouse, hot_pings):
+    table = hourly_base_table()
+    rows = hot_pings.withColumn("gps_hour", F.lit("2024-03-01T00")).to(table.schema)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        warehouse.replace(table, rows)
+    assert len(files_under(warehouse.path(table))) == 1
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"):
+        warehouse.replace(table, rows)
+    assert len(files_under(warehouse.path(table))) > 1
