@@ -7,7 +7,7 @@ the texts that its trigram query selects, or on all of them if it has no mandato
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,13 +26,15 @@ class Rule:
     """A kind of secret: that `group` of each match of `pattern`, if it has `min_length` characters.
 
     Matches are taken from the left without overlap, also those that then prove too short. Classes
-    such as \\w and the flag (?i) cover ASCII only.
+    such as \\w and the flag (?i) cover ASCII only. With `spans_match`, the reported span is the
+    whole match, such as a name with its value; the group is still what is measured and redacted.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    spans_match: bool = False
 
 
 # Assigned values, cloud access key ids and long hexadecimal strings.
@@ -42,6 +44,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        spans_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
@@ -81,7 +84,8 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + FORMAT_
     def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
         return pa.array(map(_redacted, texts.to_pylist(), secrets.to_pylist()), pa.string())
 
-    return docs.withColumn("text", redact("text", _secrets(rules)))
+    values_only = [replace(rule, spans_match=False) for rule in rules]
+    return docs.withColumn("text", redact("text", _secrets(values_only)))
 
 
 def _secrets(rules: Sequence[Rule]) -> Column:
@@ -97,7 +101,8 @@ def _secrets(rules: Sequence[Rule]) -> Column:
                 for match in pattern.finditer(strings[number]):
                     start, end = match.span(rule.group)
                     if end - start >= rule.min_length:
-                        found[number].append((rule.kind, start, end))
+                        span = match.span() if rule.spans_match else (start, end)
+                        found[number].append((rule.kind, *span))
         return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], _SPANS)
 
     return text_function(scan, from_arrow_type(_SPANS).simpleString())("text")

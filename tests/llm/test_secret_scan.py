@@ -29,11 +29,16 @@ FRAGMENTS = [
 def base_spans(text: str) -> list[str]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = {
-        ("assign", 6): [match.span(2) for match in re.finditer(assign, text, re.A | re.I)],
-        ("access", 20): [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text)],
-        ("hex", 24): [match.span() for match in re.finditer("[0-9a-f]+", text)],
+        ("assign", 2, 6): re.finditer(assign, text, re.A | re.I),
+        ("access", 0, 20): re.finditer("AKIA[A-Z0-9]+", text),
+        ("hex", 0, 24): re.finditer("[0-9a-f]+", text),
     }
-    spans = [(kind, a, b) for (kind, least), of in found.items() for a, b in of if b - a >= least]
+    spans = [
+        (kind, *match.span())
+        for (kind, group, least), matches in found.items()
+        for match in matches
+        if len(match[group]) >= least
+    ]
     return [f"{kind}:{a}:{b}" for kind, a, b in sorted(spans, key=lambda span: span[1])]
 
 
@@ -57,6 +62,12 @@ def test_the_query_equals_scanning_every_text(spark, data_dir, tmp_path):
     assert all(any(row[f"n_{kind}"] for row in rows) for kind in ("assign", "access", "hex"))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_measured(spark, tmp_path):
+    texts = [f'😀 token = "{"a" * 24}"', "password=12345", "API_KEY:123456"]
+    rows = in_order(secret_spans(spark, write_corpus(tmp_path, documents=list(enumerate(texts)))))
+    assert [row["spans"] for row in rows] == ["assign:2:35,hex:11:35", "", "assign:0:14"]
+
+
 def test_each_format_is_found_under_its_kind(spark):
     texts = [f"see {text} now" for text in SAMPLES.values()]
     rows = in_order(find_secrets(documents(spark, texts)))
