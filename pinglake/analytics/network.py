@@ -188,6 +188,15 @@ def off_route(pings: DataFrame, line_stops: DataFrame, stations: DataFrame) -> D
     return measured.groupBy(*shown).agg(F.min(metres).alias("distance_m"))
 
 
+def with_segments_nearby(pings: DataFrame, segments: DataFrame, *route: str) -> DataFrame:
+    """Each ping with the segments of its route that may lie within `OFF_ROUTE_M`, by map cell."""
+    by_cell = materialize(
+        _in_cells(segments, F.col("start"), F.col("end"), OFF_ROUTE_M, _ROUTE_GRID)
+    )
+    located = pings.select("*", *geo.grid_cell(_ROUTE_GRID))
+    return join_lookup(located, by_cell, [*route, *_CELL], by_cell.count()).drop(*_CELL)
+
+
 def _in_cells(
     rows: DataFrame, start: Column, end: Column, reach_m: float, cells_per_degree: int
 ) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinglake.analytics.network import OFF_ROUTE_M, visits
+from pinglake.analytics.network import OFF_ROUTE_M, visits, with_segments_nearby
 from pinglake.analytics.tracks import in_service, trips
 from pinglake.functions import geo
 from pinglake.functions.times import window_number
 from pinglake.operators.ordered import so_far, with_previous
-from pinglake.operators.rows import with_column_once
 from pinglake.operators.skew import join_lookup
 from pinglake.schema import PING_KEY
 from pinglake.session import materialize
@@ -71,11 +70,10 @@ def trip_completion(pings: DataFrame, line_stops: DataFrame, stations: DataFrame
 def stop_times(pings: DataFrame, line_stops: DataFrame, stations: DataFrame) -> DataFrame:
     """When each trip first passed each stop, at constant speed between its pings on the route."""
     pings = _stored_tracks(pings)
-    routes, entries = _routes(line_stops, stations), line_stops.count() * len(DIRECTIONS)
-    located = _with_progress(join_lookup(in_service(pings), routes, _ROUTE, entries))
+    stops, entries = _route_stops(line_stops, stations), line_stops.count() * len(DIRECTIONS)
     periods = _by_minute(trips(pings).drop(*_ROUTE), "started_at", "ended_at")
     in_trips = (
-        located.withColumn("minute", window_number(F.col("timestamp_gps"), 60))
+        _with_progress(in_service(pings), stops)
         .join(periods, ["id_veiculo", "minute"])
         .where("timestamp_gps BETWEEN started_at AND ended_at")
         .select(*PING_KEY, "trip_no", *_ROUTE, "progress")
@@ -85,13 +83,13 @@ def stop_times(pings: DataFrame, line_stops: DataFrame, stations: DataFrame) ->
     left_at = F.col("previous.timestamp_gps")
     steps = with_previous(in_trips, ["id_veiculo"], "timestamp_gps")
     steps = steps.where("previous.trip_no = trip_no").where(end - start >= MIN_PROGRESS_M)
-    reach = start - STOP_REACH_M, end + STOP_REACH_M
-    share = (F.least(F.greatest("stop.progress", start), end) - start) / (end - start)
+    mark = F.col("mark")
+    in_reach = mark.between(start - STOP_REACH_M, end + STOP_REACH_M)
+    passes = in_reach & (end - start < F.col("route_length") / 2)
+    share = (F.least(F.greatest(mark, start), end) - start) / (end - start)
     return (
-        join_lookup(steps, routes, _ROUTE, entries)
-        .where(end - start < F.element_at("stops", -1)["progress"] / 2)
-        .withColumn("stop", F.explode(F.filter("stops", lambda at: at["progress"].between(*reach))))
-        .groupBy(*_TRIP, *_ROUTE, "stop.stop_seq", "stop.station_id")
+        join_lookup(steps, stops, _ROUTE, entries, where=passes)
+        .groupBy(*_TRIP, *_ROUTE, "stop_seq", "station_id")
         .agg(F.min(left_at + (F.col("timestamp_gps") - left_at) * share).alias("passed_at"))
     )
 
@@ -135,35 +133,44 @@ def _common_subsequence(plan: Column, seen: Column) -> Column:
     return F.array_max(F.aggregate(F.transform(seen, places), nothing, after))
 
 
-def _routes(line_stops: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per line and direction, its known `stops` in order, each with the segment that it starts."""
-    along = Window.partitionBy(*_ROUTE).orderBy("order")
-    stop = F.struct("order", "stop_seq", "station_id", "start", "end", "length", "progress")
+def _route_stops(line_stops: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each known stop of a route, with the segment that it starts and its progress as `mark`."""
+    route = Window.partitionBy(*_ROUTE)
+    along = route.orderBy("order")
     return materialize(
         _directed_stops(line_stops)
         .join(stations, "station_id")
-        .withColumn("start", geo.position())
+        .select(*_ROUTE, "order", "stop_seq", "station_id", geo.position().alias("start"))
         .withColumn("end", F.coalesce(F.lead("start").over(along), "start"))
         .withColumn("length", geo.flat_distance_m(F.col("start"), F.col("end")))
         .withColumn("arrival", F.lag("length", default=0.0).over(along))
-        .withColumn("progress", F.sum("arrival").over(so_far(along)))
-        .groupBy(*_ROUTE)
-        .agg(F.sort_array(F.collect_list(stop)).alias("stops"))
+        .withColumn("mark", F.sum("arrival").over(so_far(along)))
+        .withColumn("route_length", F.max("mark").over(route))
     )
 
 
-def _with_progress(pings: DataFrame) -> DataFrame:
-    """The pings near their route's `stops`, with the least `progress` of its nearest points."""
+def _with_progress(pings: DataFrame, stops: DataFrame) -> DataFrame:
+    """The pings near their route, with their `minute` and the least `progress` of nearest points.
 
-    def measured(stop: Column) -> Column:
-        segment = geo.position(), stop["start"], stop["end"]
-        progress = stop["progress"] + geo.share_along_segment(*segment) * stop["length"]
-        return F.struct(geo.distance_to_segment_m(*segment).alias("off"), progress.alias("at"))
-
-    nearest = F.filter("measures", lambda measure: measure["off"] <= F.col("off") + _TIE_M)
+    A ping is measured only against the segments around it, however long its route is. The choice
+    among them shares its shuffle with a later join by vehicle and minute.
+    """
+    segment = geo.position(), F.col("start"), F.col("end")
+    ping = ["id_veiculo", "minute", "timestamp_gps"]
+    segments = stops.select(*_ROUTE, "start", "end", "length", "mark")
     return (
-        with_column_once(pings, "measures", F.transform("stops", measured))
-        .transform(with_column_once, "off", F.array_min("measures.off"))
-        .where(F.col("off") <= OFF_ROUTE_M)
-        .select(*PING_KEY, *_ROUTE, F.array_min(nearest["at"]).alias("progress"))
+        with_segments_nearby(pings, segments, *_ROUTE)
+        .select(
+            *PING_KEY,
+            *_ROUTE,
+            window_number(F.col("timestamp_gps"), 60).alias("minute"),
+            geo.distance_to_segment_m(*segment).alias("off"),
+            (F.col("mark") + geo.share_along_segment(*segment) * F.col("length")).alias("progress"),
+        )
+        .where(F.col("off") <= OFF_ROUTE_M + _TIE_M)
+        .repartition("id_veiculo", "minute")
+        .withColumn("nearest", F.min("off").over(Window.partitionBy(*reversed(ping))))
+        .where((F.col("nearest") <= OFF_ROUTE_M) & (F.col("off") <= F.col("nearest") + _TIE_M))
+        .groupBy(*ping, *_ROUTE)
+        .agg(F.min("progress").alias("progress"))
     )

@@ -14,6 +14,7 @@ from pinglake.functions.text import normalise
 from pinglake.functions.times import seconds_between, window_number, window_start
 from pinglake.operators.ordered import with_previous
 from pinglake.operators.polylines import POINTS_PER_TASK, with_kept
+from pinglake.operators.rows import with_column_once
 from pinglake.operators.runs import Runs, earliest
 from pinglake.schema import PING_KEY
 
@@ -66,7 +67,7 @@ def daily_usage(pings: DataFrame) -> DataFrame:
 
 def in_service(pings: DataFrame) -> DataFrame:
     """The pings that name a line and a direction, the direction in normal spelling."""
-    directed = pings.withColumn("sentido", normalise(F.col("sentido")))
+    directed = with_column_once(pings, "sentido", normalise(F.col("sentido")))
     return directed.dropna(subset=["linha", "sentido"])
 
 

@@ -10,7 +10,8 @@ from operator import itemgetter
 import pytest
 
 from pinglake.analytics import queries
-from tests.support import rows_of, run_sql, values
+from pinglake.analytics.timetable import stop_times
+from tests.support import at, frame, pings, rows_of, run_sql, values
 
 
 @pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
@@ -104,6 +105,24 @@ def test_stops_are_passed_at_constant_speed_between_pings(spark, folder):
         assert abs(passed_at - expected[tuple(stop)]) < timedelta(seconds=1), stop
 
 
+def test_a_long_route_is_not_walked_for_every_ping(spark, capsys):
+    stations = frame(spark, "stations", [(n, "stop", -22.9, -43.7 + n / 1000) for n in range(500)])
+    stops = frame(spark, "line_stops", [(10, n + 1, n) for n in range(500)])
+    on_route = {"linha": 10, "sentido": "ida", "latitude": -22.9005}
+    track = pings(
+        {"timestamp_gps": at(0), "longitude": -43.5005, **on_route},
+        {"timestamp_gps": at(60), "longitude": -43.4985, **on_route},
+    )
+    passed = stop_times(frame(spark, "staged_pings", track), stops, stations)
+    found = values(passed, "station_id", "passed_at")
+    assert [(n, round((time - at(0)).total_seconds())) for n, time in found] == [
+        (200, 15),
+        (201, 45),
+    ]
+    passed.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+
+
 def test_minutes_are_filled_in_only_within_a_signal(spark, folder):
     expected = {}
     for vehicle, track in tracks_of(folder).items():
