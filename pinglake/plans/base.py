@@ -87,9 +87,12 @@ def preference(tie_break: Sequence[str] = BY_RECORD_ID) -> list[Column]:
     return [F.desc_nulls_last(name) for name in ("etl_update_date", *tie_break)]
 
 
-def one_per_ping(versions: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Each ping's first version in an order. Time leads the key, as it is the quicker to sort."""
-    return keep_first(versions, ["timestamp_gps", "id_veiculo"], order)
+def one_per_ping(versions: DataFrame, order: Sequence[Column | str], *dealt_by: str) -> DataFrame:
+    """Each ping's first version in an order. Time leads the key, as it is the quicker to sort.
+
+    Rows that were `dealt_by` columns in which a ping's versions agree are not shuffled again.
+    """
+    return keep_first(versions, ["timestamp_gps", "id_veiculo", *dealt_by], order)
 
 
 def latest_versions(staged: DataFrame, tie_break: Sequence[str] = BY_RECORD_ID) -> DataFrame:

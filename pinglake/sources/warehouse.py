@@ -44,6 +44,8 @@ class Table:
     # Whether a write deals each partition over files by the first cluster column. Readers can then
     # skip whole files, but a table that takes many small writes would get many small files.
     clusters_files: bool = True
+    # Whether a write shuffles the rows by partition. A job that has done so itself turns it off.
+    rebalances: bool = True
 
     @property
     def schema(self) -> StructType:
@@ -260,7 +262,7 @@ def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     """A writer of few, large, sorted files. Rebalancing splits a large day or line over tasks."""
     rows = rows.select(*map(_described, table.columns))
     partition = [table.partition_by] if table.partition_by else []
-    if partition:
+    if partition and table.rebalances:
         dealt_by = table.cluster_by[:1] if table.clusters_files else ()
         rows = rows.hint("rebalance", *partition, *dealt_by)
     if table.cluster_by:

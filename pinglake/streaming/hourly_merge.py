@@ -3,9 +3,13 @@
 The base table has a folder per hour. New pings are appended, and only an hour in which a version is
 superseded is rewritten. Each hour also has its sums per line and vehicle, and a day's metrics are
 rolled up from those, so an increment neither reads nor writes the pings of any other hour.
+
+Whole pings are shuffled once per increment: the task that picks their best versions writes them.
 """
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -14,12 +18,15 @@ from pyspark.sql.types import StructField
 
 from pinglake.functions.rounding import MEAN_PARTS
 from pinglake.functions.times import iso_text
+from pinglake.operators.skew import BROADCAST_ENTRIES
 from pinglake.plans import base, tables
 from pinglake.plans.incremental import merged_base_table
 from pinglake.plans.metrics import roll_up, vehicle_sums
 from pinglake.schema import PING_KEY, SPEED_CATEGORIES
-from pinglake.session import Steps
-from pinglake.sources.warehouse import Table, Warehouse, column, distinct_partitions
+from pinglake.sources.warehouse import Table, Warehouse, column
+
+# An hour with more pings is dealt over several tasks, so that each sorts its share in memory.
+PINGS_PER_SHARE = 200_000
 
 _HOUR = column("gps_hour", "string", "UTC date and hour of the fix, like 2024-03-01T07.")
 
@@ -60,11 +67,12 @@ def apply_increment(
     table = hourly_base_table(tie_break)
     hour = F.substring_index(iso_text(F.col("timestamp_gps")), ":", 1)
     arrivals = base.complete_pings(staged).withColumns({_HOUR.name: hour, "load_no": F.lit(number)})
-    hours = distinct_partitions(arrivals, F.col(_HOUR.name))
-    if not hours:
+    arrived = _pings_per_hour(arrivals)
+    if not arrived:
         return
-    _merge(warehouse, table, arrivals, hours, tie_break)
+    _merge(warehouse, table, arrivals, arrived, tie_break)
 
+    hours = sorted(arrived)
     sums = vehicle_sums(warehouse.read(table, hours), _HOUR.name)
     days, stays = {hour.partition("T")[0] for hour in hours}, ~F.col(_HOUR.name).isin(hours)
     warehouse.revise_partitions(HOURLY_SUMS, days, lambda old: old.where(stays).unionByName(sums))
@@ -72,31 +80,76 @@ def apply_increment(
     warehouse.replace_partitions(tables.METRICS_BY_LOAD, groups, days)
 
 
+def _pings_per_hour(pings: DataFrame) -> Counter[str]:
+    return Counter(dict(pings.groupBy(_HOUR.name).count().collect()))
+
+
 def _merge(
     warehouse: Warehouse,
     table: Table,
     arrivals: DataFrame,
-    hours: list[str],
+    arrived: Counter[str],
     tie_break: Sequence[str],
 ) -> None:
     warehouse.recover(table)
-    order, version = base.preference(tie_break), F.struct("etl_update_date", *tie_break)
-    best = base.enrich(base.one_per_ping(arrivals, order))
-    if not warehouse.has_any(table, hours):
-        warehouse.append(table, best)
-        return
-    stored = warehouse.read(table, hours).select(*PING_KEY, version.alias("stored"))
-    compared = best.join(stored, list(PING_KEY), "left")
-    with Steps(warehouse.spark) as steps:
-        changes = steps.store(compared.where(F.coalesce(version > F.col("stored"), F.lit(True))))
-        supersedes = F.bool_or(F.col("stored").isNotNull())
-        changed = dict(changes.groupBy(_HOUR.name).agg(supersedes).collect())
-        revised = [hour for hour, is_revised in changed.items() if is_revised]
-        changes, in_revised = changes.select(*table.column_names), F.col(_HOUR.name).isin(revised)
-
-        def best_versions(before: DataFrame) -> DataFrame:
-            return base.one_per_ping(before.unionByName(changes.where(in_revised)), order)
-
-        warehouse.revise_partitions(table, revised, best_versions)
-        if len(revised) < len(changed):
-            warehouse.append(table, changes.where(~in_revised))
+    hour, as_dealt = F.col(_HOUR.name), replace(table, rebalances=False)
+    if max(arrived.values()) > PINGS_PER_SHARE:
+        arrivals = _without_floods(arrivals, tie_break)
+    # Derived columns are left out of the shuffle and computed after it.
+    fields = [name for name in table.column_names if name in arrivals.columns]
+    stored = warehouse.read(table, sorted(arrived))
+    held = _pings_per_hour(stored)
+    sizes, revised = arrived + held, []
+    if held:
+        late, late_count = arrivals.where(hour.isin(*held)), sum(arrived[name] for name in held)
+        revised = _hours_superseded(stored, late, late_count, tie_break)
+
+    def best_versions(before: DataFrame, hours: list[str]) -> DataFrame:
+        new = arrivals.select(*fields, F.lit(True).alias("is_new"))
+        both = new.unionByName(before.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        dealt = _dealt(both.where(hour.isin(hours)), {name: sizes[name] for name in hours})
+        order = [*base.preference(tie_break), "is_new"]
+        return base.enrich(base.one_per_ping(dealt, order, "share"))
+
+    warehouse.revise_partitions(
+        as_dealt, revised, lambda before: best_versions(before.select(*fields), revised)
+    )
+    if extended := sorted(arrived.keys() - revised):
+        known = stored.select(*PING_KEY, "etl_update_date", *tie_break, hour)
+        warehouse.append(as_dealt, best_versions(known, extended).where("is_new"))
+
+
+def _without_floods(arrivals: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+    """The arrivals, with only best versions in hours where those of one ping could fill a share."""
+    instants = arrivals.groupBy(_HOUR.name, "timestamp_gps").count()
+    flooded = list(_pings_per_hour(instants.where(F.col("count") > PINGS_PER_SHARE)))
+    if not flooded:
+        return arrivals
+    is_flooded = F.col(_HOUR.name).isin(flooded)
+    best = base.one_per_ping(arrivals.where(is_flooded), base.preference(tie_break))
+    return arrivals.where(~is_flooded).unionByName(best)
+
+
+def _hours_superseded(
+    stored: DataFrame, late: DataFrame, late_count: int, tie_break: Sequence[str]
+) -> list[str]:
+    """The hours in which a late ping beats a stored one, found from keys and versions alone."""
+    version = F.struct("etl_update_date", *tie_break)
+    rivals = base.one_per_ping(late, base.preference(tie_break))
+    rivals = rivals.select(*PING_KEY, version.alias("rival"))
+    if late_count <= BROADCAST_ENTRIES:
+        rivals = F.broadcast(rivals)
+    beaten = stored.join(rivals, list(PING_KEY)).where(F.col("rival") > version)
+    return sorted(_pings_per_hour(beaten))
+
+
+def _dealt(pings: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """The pings, shuffled by `share`: a whole hour, or some of the pings of a large one."""
+    large = [name for name, size in sizes.items() if size > PINGS_PER_SHARE]
+    parts = math.ceil(max(sizes.values()) / PINGS_PER_SHARE)
+    part = F.when(F.col(_HOUR.name).isin(large), F.pmod(F.xxhash64(*PING_KEY), F.lit(parts)))
+    # Hashing gives some tasks several shares, so there are twice as many tasks as full shares.
+    tasks = math.ceil(2 * sum(sizes.values()) / PINGS_PER_SHARE)
+    cores = pings.sparkSession.sparkContext.defaultParallelism
+    shared = pings.withColumn("share", F.xxhash64(_HOUR.name, part))
+    return shared.repartition(max(tasks, min(cores, len(sizes))), "share")

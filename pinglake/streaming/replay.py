@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.functions.times import timestamp_literal
-from pinglake.session import scratch_folder
+from pinglake.session import scratch_folder, setting
 from pinglake.sources.folders import Folder, file_reader
 
 MIN_INCREMENTS = 3
@@ -16,6 +16,9 @@ MIN_INCREMENTS = 3
 # Larger tables get more increments, which bounds the state that one micro-batch can add.
 BYTES_PER_INCREMENT = 200_000_000_000
 
+# With a file open per increment, a task need not sort its rows, and spill them, before writing.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", str(MIN_INCREMENTS + 1)
+
 
 def replay(
     table: DataFrame, arrival: str, min_increments: int = MIN_INCREMENTS
@@ -36,7 +39,8 @@ def replay(
     waiting, inbox = scratch_folder(spark, "history"), Folder(spark, scratch_folder(spark, "inbox"))
     numbers = range(max(len(starts), 1))
     numbered = table.withColumn("delivery", _delivery(F.col(arrival), starts, numbers))
-    numbered.write.partitionBy("delivery").parquet(waiting)
+    with setting(spark, *_OPEN_FILES):
+        numbered.write.partitionBy("delivery").parquet(waiting)
     inbox.create()
     reader = file_reader(spark, as_stream=True).option("recursiveFileLookup", "true")
     for number in numbers:
