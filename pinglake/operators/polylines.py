@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,19 @@ from pyspark.sql import functions as F
 
 from pinglake.operators.rows import union_all
 from pinglake.operators.skew import join_lookup
-from pinglake.session import Steps, materialize
+from pinglake.session import Steps, materialize, setting
 
 # Tasks get this module's helpers with their code, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTS_PER_TASK = 100_000
 
+# A row holds a whole span, so a count of rows does not bound what Python gets at once.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+# Working arrays take some hundred bytes per point, so lines are thinned about so many at a time.
+_POINTS_AT_ONCE = 20_000
+
 _SPAN = ["line", "span"]
 
 
@@ -30,7 +37,7 @@ def with_kept(
     `points_per_task` is split at its farthest point by aggregating over many tasks, until its parts
     fit in one. Both ways do the same arithmetic, so that size has no effect on the result.
     """
-    with Steps(points.sparkSession) as steps:
+    with Steps(points.sparkSession) as steps, setting(points.sparkSession, *_BATCH_BYTES):
         # A span is named by the point that it shares with the one before, or null for the first.
         first_span = F.struct(F.lit(None).cast(points.schema["point"].dataType).alias("after"))
         rows, decided = steps.store(points.withColumn("span", first_span)), []
@@ -90,6 +97,16 @@ def _thinned_in_tasks(rows: DataFrame, tolerance: float) -> DataFrame:
 
 
 def _thin(points: np.ndarray, offsets: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which points of the lines between the offsets are kept, a few whole lines at a time."""
+    _, firsts = np.unique(offsets[:-1] // _POINTS_AT_ONCE, return_index=True)
+    kept = np.zeros(offsets[-1], dtype=bool)
+    for first, last in pairwise([*firsts, len(offsets) - 1]):
+        part = slice(offsets[first], offsets[last])
+        kept[part] = _thin_lines(points[:, part], offsets[first : last + 1] - part.start, tolerance)
+    return kept
+
+
+def _thin_lines(points: np.ndarray, offsets: np.ndarray, tolerance: float) -> np.ndarray:
     """Split every open span of every line at its farthest point, one level per pass."""
 
     def along(dot: np.ndarray, length: np.ndarray) -> np.ndarray:
