@@ -57,7 +57,8 @@ def batch_files(polls: DataFrame, outcomes: DataFrame) -> DataFrame:
     members = outcomes.where(F.col("outcome") == "batched")
     batched = polls.join(members.select("poll_id", "batch_id", "batch_start"), "poll_id")
     latest_poll = [F.desc("timestamp_captura"), F.desc("poll_id")]
-    pings = flatten_polls(batched.repartition("batch_id"))
+    # Parsing hides any earlier partitioning from Spark; after it, one shuffle serves all the rest.
+    pings = flatten_polls(batched).repartition("batch_id")
     records = keep_first(pings, ["batch_id", *PING_KEY], latest_poll).withColumns(
         {
             "place": F.struct("timestamp_captura", "poll_id", "pos"),

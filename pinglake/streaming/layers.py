@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pinglake.plans import base, collection, tables
 from pinglake.plans.staging import STRICT, Reading, stage_files
-from pinglake.session import cached
+from pinglake.session import Steps, cached
 from pinglake.sources import feed
 from pinglake.sources.csv_records import bad_record_count
 from pinglake.sources.landing import LandingFolders, file_id
@@ -26,6 +26,9 @@ STAGING = by_increment(tables.STAGING_FROM_FILES)
 LOADED_PINGS = replace(STAGING, name="loaded_pings")
 REJECTED_POLLS = by_increment(tables.REJECTED_POLLS)
 
+# An increment is a single partition, so a shuffle by partition would gather it in few tasks.
+_STAGING_AS_PARSED = replace(STAGING, rebalances=False)
+
 LEDGER = by_increment(
     Table(
         layer="staging",
@@ -80,21 +83,29 @@ def start_feed_service(
     """
 
     def handle(arrivals: DataFrame, increment: int) -> None:
-        with cached(feed.poll_statuses(arrivals)) as statuses:
+        with cached(feed.poll_statuses(_evenly(arrivals))) as statuses:
             write_increment(warehouse, REJECTED_POLLS, feed.rejected_polls(statuses), increment)
             inherited = warehouse.read(held_polls_after(increment - 1))
             waiting = inherited.unionByName(statuses, allowMissingColumns=True)
             outcomes = warehouse.replace(_POLL_OUTCOMES, collection.batch_polls(waiting))
             pending = outcomes.where(F.col("outcome") == "pending")
             warehouse.replace(held_polls_after(increment), waiting.join(pending, "poll_id", "semi"))
-            with cached(collection.batch_files(waiting, outcomes)) as files:
+            with Steps(warehouse.spark) as steps:
+                files = steps.store(collection.batch_files(waiting, outcomes))
                 landing.land(files)
-                staged = write_increment(warehouse, STAGING, stage_files(files, reading), increment)
+                records = stage_files(files, reading)
+                staged = write_increment(warehouse, _STAGING_AS_PARSED, records, increment)
         apply_increment(warehouse, staged, increment, base.BY_PLACE_IN_FILES)
 
     return start_handler(polls, handle, warehouse, "feed_service", every)
 
 
+def _evenly(polls: DataFrame) -> DataFrame:
+    """An equal share for every core. Bodies compress so well that files say little of the work."""
+    cores = polls.sparkSession.sparkContext.defaultParallelism
+    return polls.repartition(cores * (polls.rdd.getNumPartitions() // cores + 1), "poll_id")
+
+
 def start_file_loader(
     files: DataFrame,
     warehouse: Warehouse,

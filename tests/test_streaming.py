@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pinglake.plans import tables
@@ -115,6 +116,23 @@ def test_held_polls_survive_a_stop_and_a_failed_increment(deliver, landing, ware
     assert values(warehouse.read(layers.REJECTED_POLLS), "poll_id", "reason") == [(99, "timeout")]
 
 
+def test_pings_are_shuffled_once_from_their_polls_to_staging(
+    deliver, landing, warehouse, monkeypatch, capsys
+):
+    def explained(writer, path, write=DataFrameWriter.parquet):
+        if "csv_text" in writer._df.columns or path == warehouse.path(layers.STAGING):
+            writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    polls = deliver("feed_polls", [poll(n, 60 * n) for n in range(10)])
+    wait_for(layers.start_feed_service(polls, landing, warehouse, None))
+    plans = capsys.readouterr().out
+    assert plans.count("Exchange hashpartitioning(batch_id") == 1
+    assert "REBALANCE" not in plans
+    assert warehouse.read(layers.STAGING).count() == 10
+
+
 def test_files_are_staged_once_whatever_their_folder(landing, warehouse):
     def load() -> None:
         wait_for(layers.start_file_loader(landing.stream(), warehouse, None))
